@@ -16,7 +16,9 @@ from txnrisk.functions import amount_bucket, amount_bucket_order, pct, round_rat
 from txnrisk.operators.measures import measures_by
 from txnrisk.schema import AMOUNT_BUCKETS, BUCKET_LABELS, HEATMAP_TYPE_ORDER, TRANSACTION_TYPES
 
-SEGMENT_ORDER = [F.col("fraud_rate_pct").desc(), F.col("type_name"), F.col("amount_bucket_sort_order")]
+def segment_order():
+    """Highest rate first, ties by type name, then by bucket order."""
+    return [F.col("fraud_rate_pct").desc(), F.col("type_name"), F.col("amount_bucket_sort_order")]
 
 
 def amount_buckets(canonical: DataFrame) -> DataFrame:
@@ -203,7 +205,7 @@ def top_risk_segments(segments: DataFrame, limit: int = 5, min_transactions: int
     """Highest-rate segments with at least ``min_transactions`` rows, ranked from 1."""
     if limit < 1 or min_transactions < 1:
         raise ValueError("limit and min_transactions must be at least 1")
-    top = segments.filter(F.col("total_transactions") >= min_transactions).orderBy(*SEGMENT_ORDER).limit(limit)
+    top = segments.filter(F.col("total_transactions") >= min_transactions).orderBy(*segment_order()).limit(limit)
     return _ranked(top)
 
 
@@ -214,7 +216,7 @@ def segments_by_rate(segments: DataFrame) -> DataFrame:
 
 def _ranked(segments: DataFrame) -> DataFrame:
     # Segments number at most 25, so a global window is cheap here.
-    return segments.select(F.row_number().over(Window.orderBy(*SEGMENT_ORDER)).cast("int").alias("rank"), *segments.columns)
+    return segments.select(F.row_number().over(Window.orderBy(*segment_order())).cast("int").alias("rank"), *segments.columns)
 
 
 def segment_shares(segments: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.operators import overview, sampling, segments, star, validation, velocity
+from txnrisk.plans import feed_load
+from txnrisk.runtime import fresh_dir
 from txnrisk.schema import DEFAULT_SAMPLE_RATE
 from txnrisk.sources import feed
 
@@ -45,6 +47,15 @@ def velocity_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- feed validation -------------------------------------------------------------------------
 
 
+def validate_feed(spark, tables_dir):
+    """Validate the feed, write the canonical table and quarantine, and return the canonical rows."""
+    out = fresh_dir(spark, "validated-feed")
+    canonical_path, _ = feed_load.write_validated_feed(
+        feed.read_feed_file(spark, tables_dir), feed.read_txn_raw(spark, tables_dir), out
+    )
+    return feed_load.read_canonical(spark, canonical_path)
+
+
 def audit_file_headers(spark, tables_dir):
     return validation.audit_file_headers(feed.read_feed_file(spark, tables_dir))
 
