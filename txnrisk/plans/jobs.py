@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnrisk.operators import overview, sampling, segments, star, validation, velocity
+from txnrisk.operators import overview, quality, sampling, segments, star, storage, validation, velocity
 from txnrisk.plans import feed_load
 from txnrisk.runtime import fresh_dir
 from txnrisk.schema import DEFAULT_SAMPLE_RATE
@@ -263,3 +263,31 @@ def approx_distinct_counterparties(spark, tables_dir):
 
 def approx_active_senders_by_step(spark, tables_dir):
     return velocity.approx_active_senders_by_step(canonical_rows(spark, tables_dir))
+
+
+# --- data quality ------------------------------------------------------------------------------
+
+
+def constraint_audit(spark, tables_dir):
+    return quality.constraint_audit(feed.read_txn_raw(spark, tables_dir))
+
+
+def replayed_deliveries(spark, tables_dir):
+    return quality.replayed_deliveries(feed.read_feed_file(spark, tables_dir), feed.read_txn_raw(spark, tables_dir))
+
+
+def late_rows_by_file(spark, tables_dir):
+    feed_file = feed.read_feed_file(spark, tables_dir)
+    accepted = validation.audit_file_headers(feed_file).filter("accepted")
+    return quality.late_rows_by_file(accepted, canonical_rows(spark, tables_dir, keep_file_id=True))
+
+
+# --- warehouse listing -------------------------------------------------------------------------
+
+
+def table_footprint(spark, tables_dir, cap_mb: int = 500):
+    return storage.table_footprint(feed.read_store_listing(spark, tables_dir), cap_mb)
+
+
+def latest_complete_versions(spark, tables_dir):
+    return storage.latest_complete_versions(feed.read_store_listing(spark, tables_dir))

@@ -72,6 +72,11 @@ REFERENCE_QUERIES = [
     "inbound_account_profile",
     "top_receiving_accounts",
     "fraud_rate_by_account_type",
+    "constraint_audit",
+    "replayed_deliveries",
+    "late_rows_by_file",
+    "table_footprint",
+    "latest_complete_versions",
 ]
 
 
@@ -102,4 +107,7 @@ def reference_sql(name: str) -> str:
     if not order:
         return body
     ctes = ",\n".join(f"{rel} AS (\n{sql_text(RELATIONS[rel]).strip()}\n)" for rel in order)
-    return f"WITH {ctes}\n{body}"
+    code = "\n".join(line for line in body.splitlines() if not line.lstrip().startswith("--")).strip()
+    if code[:5].upper() == "WITH ":
+        return f"WITH {ctes},\n{code[5:]}"
+    return f"WITH {ctes}\n{code}"
