@@ -77,13 +77,16 @@ def classify_accounts(canonical: DataFrame) -> DataFrame:
     return ids.select("account_id", account_type(F.col("account_id")).alias("account_type"))
 
 
-def build_account_dimension(kept: DataFrame, start: int = 1) -> DataFrame:
+def build_account_dimension(kept: DataFrame, start: int = 1, exclude: DataFrame | None = None) -> DataFrame:
     """Accounts of the kept rows keyed ``start``.. in first-seen order, sender before receiver.
 
     First sight is a ``min`` per account, combined map-side, so a hot account costs one row
-    per task before the shuffle.
+    per task before the shuffle.  IDs in ``exclude`` (an ``account_id`` frame of accounts
+    already keyed) are left out.
     """
     first = _account_slots(kept).groupBy("account_id").agg(F.min("pos").alias("first_pos"))
+    if exclude is not None:
+        first = first.join(exclude.select("account_id"), "account_id", "left_anti")
     keyed = dense_number(first, "first_pos", "account_key", start)
     return keyed.select("account_key", "account_id", account_type(F.col("account_id")).alias("account_type"))
 

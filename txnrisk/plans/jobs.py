@@ -8,9 +8,10 @@ session's ``spark.checkpoint.dir``.  Parameters keep their documented defaults.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txnrisk.operators import overview, quality, sampling, segments, star, storage, validation, velocity
-from txnrisk.plans import feed_load
+from txnrisk.plans import feed_load, findings, load, refresh, star_store, warehouse
 from txnrisk.runtime import fresh_dir
 from txnrisk.schema import DEFAULT_SAMPLE_RATE
 from txnrisk.sources import feed
@@ -291,3 +292,85 @@ def table_footprint(spark, tables_dir, cap_mb: int = 500):
 
 def latest_complete_versions(spark, tables_dir):
     return storage.latest_complete_versions(feed.read_store_listing(spark, tables_dir))
+
+
+# --- stored star schema ----------------------------------------------------------------------
+
+
+def _loaded_star(spark, tables_dir, rate: float = DEFAULT_SAMPLE_RATE) -> str:
+    root = fresh_dir(spark, "star")
+    load.load_star_schema(spark, feed.read_feed_file(spark, tables_dir), feed.read_txn_raw(spark, tables_dir), root, rate)
+    return root
+
+
+def load_star_schema(spark, tables_dir, rate: float = DEFAULT_SAMPLE_RATE, reset: bool = False):
+    """Load the sample into a new star and return the written fact."""
+    root = fresh_dir(spark, "star")
+    return load.load_star_schema(
+        spark, feed.read_feed_file(spark, tables_dir), feed.read_txn_raw(spark, tables_dir), root, rate, reset
+    )
+
+
+def incremental_star_load(spark, tables_dir, rate: float = DEFAULT_SAMPLE_RATE, batches: int = 3):
+    """Append the feed to a new star in consecutive file batches, each submitted twice."""
+    root = fresh_dir(spark, "star")
+    return load.load_in_batches(
+        spark, feed.read_feed_file(spark, tables_dir), feed.read_txn_raw(spark, tables_dir), root, batches, rate
+    )
+
+
+def verify_load(spark, tables_dir, expected_min_rows: int = 0):
+    root = _loaded_star(spark, tables_dir)
+    return quality.verify_load(
+        star_store.read_fact(spark, root), star_store.read_accounts(spark, root), star_store.read_types(spark, root), expected_min_rows
+    )
+
+
+def orphan_fact_rows(spark, tables_dir):
+    root = _loaded_star(spark, tables_dir)
+    return quality.orphan_fact_rows(star_store.read_fact(spark, root), star_store.read_accounts(spark, root))
+
+
+def refresh_aggregates(spark, tables_dir, names: list[str] | None = None):
+    """Load the whole feed (rate 1) and refresh the hourly, segment and velocity tables."""
+    root = _loaded_star(spark, tables_dir, rate=1.0)
+    return refresh.refresh_aggregates(spark, root, f"{root}/warehouse", names)
+
+
+def key_audit(spark, tables_dir):
+    root = _loaded_star(spark, tables_dir, rate=1.0)
+    out = f"{root}/warehouse"
+    refresh.refresh_aggregates(spark, root, out)
+    return quality.key_audit(
+        star_store.read_accounts(spark, root),
+        star_store.read_types(spark, root),
+        star_store.read_fact(spark, root),
+        refresh.read_aggregate(spark, out, "hourly"),
+        refresh.read_aggregate(spark, out, "segment"),
+        refresh.read_aggregate(spark, out, "velocity"),
+    )
+
+
+def refresh_aggregate_versioned(spark, tables_dir, name: str = "velocity", keep_previous: bool = True):
+    """Publish one aggregate as the version after the highest folder in the warehouse listing."""
+    root = _loaded_star(spark, tables_dir, rate=1.0)
+    table = refresh.AGGREGATES[name]
+    listing = feed.read_store_listing(spark, tables_dir)
+    top = (
+        listing.select(F.regexp_extract("file_path", rf"^warehouse/{table}/v=([0-9]+)/", 1).alias("v"))
+        .filter(F.col("v") != "")
+        .agg(F.max(F.col("v").cast("int")))
+        .first()[0]
+    )
+    out = f"{root}/warehouse"
+    version, rows = refresh.refresh_aggregate(spark, root, out, name, keep_previous, (top or 0) + 1 if keep_previous else None)
+    marker = f"{out}/{table}/v={version:04d}/_SUCCESS" if version else f"{out}/{table}/current/_SUCCESS"
+    return spark.createDataFrame(
+        [(table, version, rows, warehouse.exists(spark, marker))],
+        "table_name string, new_version int, rows_written bigint, complete boolean",
+    )
+
+
+def findings_run(spark, tables_dir, rate: float = DEFAULT_SAMPLE_RATE):
+    """The seven findings result sets over the stored sample and the warehouse listing."""
+    return findings.findings_run(kept_rows(spark, tables_dir, rate), feed.read_store_listing(spark, tables_dir))

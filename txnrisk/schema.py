@@ -149,3 +149,20 @@ FACT_COLUMNS = [
     "is_fraud",
     "is_flagged_fraud",
 ]
+
+FACT_SCHEMA = StructType(
+    [
+        StructField("transaction_key", LongType()),
+        StructField("step", IntegerType()),
+        StructField("transaction_type_key", ShortType()),
+        StructField("amount", MONEY),
+        StructField("orig_account_key", LongType()),
+        StructField("old_balance_orig", MONEY),
+        StructField("new_balance_orig", MONEY),
+        StructField("dest_account_key", LongType()),
+        StructField("old_balance_dest", MONEY),
+        StructField("new_balance_dest", MONEY),
+        StructField("is_fraud", BooleanType()),
+        StructField("is_flagged_fraud", BooleanType()),
+    ]
+)
