@@ -10,7 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.operators import overview, quality, sampling, segments, star, storage, validation, velocity
+from txnrisk.operators import (
+    graph,
+    overview,
+    patterns,
+    quality,
+    rules,
+    sampling,
+    segments,
+    star,
+    storage,
+    validation,
+    velocity,
+)
 from txnrisk.plans import feed_load, findings, load, refresh, star_store, warehouse
 from txnrisk.runtime import fresh_dir
 from txnrisk.schema import DEFAULT_SAMPLE_RATE
@@ -374,3 +386,30 @@ def refresh_aggregate_versioned(spark, tables_dir, name: str = "velocity", keep_
 def findings_run(spark, tables_dir, rate: float = DEFAULT_SAMPLE_RATE):
     """The seven findings result sets over the stored sample and the warehouse listing."""
     return findings.findings_run(kept_rows(spark, tables_dir, rate), feed.read_store_listing(spark, tables_dir))
+
+
+# --- rules, patterns and the money-flow graph ---------------------------------------------------
+
+
+def rule_backtest(spark, tables_dir):
+    return rules.rule_backtest(canonical_rows(spark, tables_dir), feed.read_rule_catalog(spark, tables_dir))
+
+
+def fan_in_then_cash_out(spark, tables_dir, window_steps: int = 24, min_inbound: int = 2):
+    return patterns.fan_in_then_cash_out(canonical_rows(spark, tables_dir), window_steps, min_inbound)
+
+
+def transfer_cash_out_chains(spark, tables_dir, max_lag: int = 0):
+    return patterns.transfer_cash_out_chains(canonical_rows(spark, tables_dir), max_lag)
+
+
+def amount_outlier_for_account(spark, tables_dir, min_history: int = 3, factor: float = 10):
+    return patterns.amount_outlier_for_account(canonical_rows(spark, tables_dir), min_history, factor)
+
+
+def account_components(spark, tables_dir):
+    return graph.account_components(canonical_rows(spark, tables_dir))
+
+
+def fraud_exposure_hops(spark, tables_dir, max_hops: int = 2):
+    return graph.fraud_exposure_hops(canonical_rows(spark, tables_dir), max_hops)

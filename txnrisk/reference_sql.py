@@ -77,6 +77,11 @@ REFERENCE_QUERIES = [
     "late_rows_by_file",
     "table_footprint",
     "latest_complete_versions",
+    "rule_backtest",
+    "fan_in_then_cash_out",
+    "transfer_cash_out_chains",
+    "amount_outlier_for_account",
+    "fraud_exposure_hops",
 ]
 
 
@@ -108,6 +113,8 @@ def reference_sql(name: str) -> str:
         return body
     ctes = ",\n".join(f"{rel} AS (\n{sql_text(RELATIONS[rel]).strip()}\n)" for rel in order)
     code = "\n".join(line for line in body.splitlines() if not line.lstrip().startswith("--")).strip()
+    if code[:15].upper() == "WITH RECURSIVE ":
+        return f"WITH RECURSIVE {ctes},\n{code[15:]}"
     if code[:5].upper() == "WITH ":
         return f"WITH {ctes},\n{code[5:]}"
     return f"WITH {ctes}\n{code}"
