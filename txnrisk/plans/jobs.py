@@ -27,6 +27,7 @@ from txnrisk.plans import feed_load, findings, load, refresh, star_store, wareho
 from txnrisk.runtime import fresh_dir
 from txnrisk.schema import DEFAULT_SAMPLE_RATE
 from txnrisk.sources import feed
+from txnrisk.streaming import feed_stream
 
 
 def canonical_rows(spark: SparkSession, tables_dir: str, keep_file_id: bool = False) -> DataFrame:
@@ -413,3 +414,33 @@ def account_components(spark, tables_dir):
 
 def fraud_exposure_hops(spark, tables_dir, max_hops: int = 2):
     return graph.fraud_exposure_hops(canonical_rows(spark, tables_dir), max_hops)
+
+
+# --- streaming -------------------------------------------------------------------------------
+
+
+def _streamed(spark, tables_dir) -> str:
+    """Stream the raw feed through validation into a new deployment folder."""
+    base = fresh_dir(spark, "stream")
+    feed_stream.stream_validate_feed(spark, tables_dir, feed.read_feed_file(spark, tables_dir), base, file_glob="txn_raw.parquet")
+    return base
+
+
+def stream_validate_feed(spark, tables_dir):
+    return feed_stream.read_canonical_sink(spark, _streamed(spark, tables_dir))
+
+
+def stream_hourly_summary(spark, tables_dir):
+    return feed_stream.stream_hourly_summary(spark, _streamed(spark, tables_dir))
+
+
+def stream_segment_rates(spark, tables_dir):
+    return feed_stream.stream_segment_rates(spark, _streamed(spark, tables_dir))
+
+
+def stream_account_velocity(spark, tables_dir):
+    return feed_stream.stream_account_velocity(spark, _streamed(spark, tables_dir))
+
+
+def stream_rule_alerts(spark, tables_dir):
+    return feed_stream.stream_rule_alerts(spark, _streamed(spark, tables_dir), feed.read_rule_catalog(spark, tables_dir))

@@ -1,6 +1,6 @@
 """Reference SQL for DuckDB that states what several jobs return, used to test them.
 
-Each ``.sql`` file beside the operators computes one result over the landed tables
+Each ``.sql`` file beside the operators (or the streaming jobs) computes one result over the landed tables
 (``feed_file``, ``txn_raw``, ...), registered as views under their own names.  A first line
 ``-- uses: a, b`` names shared relations (canonical rows, hourly summary, segments, ...) that
 are prepended as common table expressions.
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
-SQL_DIR = Path(__file__).parent / "operators"
+SQL_DIRS = [Path(__file__).parent / "operators", Path(__file__).parent / "streaming"]
 
 # Shared relations and the file that defines each.
 RELATIONS = {
@@ -82,11 +82,20 @@ REFERENCE_QUERIES = [
     "transfer_cash_out_chains",
     "amount_outlier_for_account",
     "fraud_exposure_hops",
+    "stream_validate_feed",
+    "stream_hourly_summary",
+    "stream_segment_rates",
+    "stream_account_velocity",
+    "stream_rule_alerts",
 ]
 
 
 def sql_text(name: str) -> str:
-    return (SQL_DIR / f"{name}.sql").read_text()
+    for folder in SQL_DIRS:
+        path = folder / f"{name}.sql"
+        if path.exists():
+            return path.read_text()
+    raise FileNotFoundError(f"no reference SQL named {name}")
 
 
 def _uses(text: str) -> list[str]:
