@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from txnrisk.operators import (
     graph,
+    model,
     overview,
     patterns,
     quality,
+    quantiles,
     rules,
     sampling,
     segments,
@@ -444,3 +446,14 @@ def stream_account_velocity(spark, tables_dir):
 
 def stream_rule_alerts(spark, tables_dir):
     return feed_stream.stream_rule_alerts(spark, _streamed(spark, tables_dir), feed.read_rule_catalog(spark, tables_dir))
+
+
+# --- estimates and models ----------------------------------------------------------------------
+
+
+def quantile_amount_buckets(spark, tables_dir):
+    return quantiles.quantile_amount_buckets(canonical_rows(spark, tables_dir))
+
+
+def train_fraud_classifier(spark, tables_dir):
+    return model.train_fraud_classifier(canonical_rows(spark, tables_dir))
