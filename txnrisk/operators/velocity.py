@@ -195,22 +195,31 @@ def fraud_rate_by_account_type(canonical: DataFrame) -> DataFrame:
     return measures_by(canonical, [account_type(F.col("orig_account_id")).alias("account_type")])
 
 
-def approx_distinct_counterparties(canonical: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per sender: exact row count and a HyperLogLog++ estimate of distinct receivers.
+def _sketch_count(col: str, lg_k: int):
+    """Distinct-count estimate from a DataSketches HLL sketch, rounded, never below 1.
 
-    One aggregation keyed by sender with mergeable sketches, so no (sender, receiver) shuffle;
-    the estimate is never below 1.
+    The sketch keeps exact coupons while a group is small and switches to ``2^lg_k``
+    registers only when it grows, so small groups come out (nearly) exact and large ones
+    within about ``1.04 / sqrt(2^lg_k)`` relative error.  Sketches merge map-side.
+    """
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k))
+    return F.greatest(F.round(estimate), F.lit(1)).cast("long")
+
+
+def approx_distinct_counterparties(canonical: DataFrame, lg_k: int = 12) -> DataFrame:
+    """Per sender: exact row count and a sketch estimate of distinct receivers.
+
+    One aggregation keyed by sender with mergeable sketches, so no (sender, receiver) shuffle.
     """
     return canonical.groupBy(F.col("orig_account_id").alias("account_id")).agg(
         F.count(F.lit(1)).alias("total_transactions"),
-        F.greatest(F.approx_count_distinct("dest_account_id", rsd), F.lit(1)).cast("long").alias("approx_counterparties"),
+        _sketch_count("dest_account_id", lg_k).alias("approx_counterparties"),
     )
 
 
-def approx_active_senders_by_step(canonical: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Per step: exact row count and a HyperLogLog++ estimate of distinct senders."""
+def approx_active_senders_by_step(canonical: DataFrame, lg_k: int = 16) -> DataFrame:
+    """Per step: exact row count and a sketch estimate of distinct senders."""
     return canonical.groupBy("step").agg(
         F.count(F.lit(1)).alias("total_transactions"),
-        F.greatest(F.approx_count_distinct("orig_account_id", rsd), F.lit(1)).cast("long").alias("approx_senders"),
+        _sketch_count("orig_account_id", lg_k).alias("approx_senders"),
     )
-
