@@ -87,6 +87,12 @@ REFERENCE_QUERIES = [
     "stream_segment_rates",
     "stream_account_velocity",
     "stream_rule_alerts",
+    "load_star_schema",
+    "incremental_star_load",
+    "verify_load",
+    "orphan_fact_rows",
+    "key_audit",
+    "refresh_aggregate_versioned",
 ]
 
 
