@@ -1,8 +1,8 @@
 """The money-flow graph: connected components and hop distance from fraud senders.
 
-Both are iterative joins over an edge table.  Each round's result is checkpointed to the
-shared checkpoint folder, so the plan stays short and a lost executor recomputes one round,
-not the whole history.
+Both are iterative joins over an edge table.  Each round's result is written as a table in
+the shared work folder and read back, so the plan stays short and a lost executor recomputes
+one round, not the whole history; a round's table is deleted once the next one is written.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.runtime import checkpoint
+from txnrisk.runtime import checkpoint, discard, stage
 
 MAX_ROUNDS = 64
 
@@ -30,7 +30,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Link every neighbour larger than a node to the smallest member of its neighbourhood."""
     adj = _both_ways(edges)
     low = adj.groupBy("u").agg(F.min("v").alias("_m")).select("u", F.least("u", "_m").alias("m"))
-    return adj.filter(F.col("v") > F.col("u")).join(low, "u").select(F.col("v").alias("a"), F.col("m").alias("b")).distinct()
+    # Duplicates are left for the small-star round, which ends with one distinct.
+    return adj.filter(F.col("v") > F.col("u")).join(low, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -42,6 +43,17 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return leaves.unionByName(centres).distinct()
 
 
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when every edge joins a leaf to its only centre and no centre is also a leaf.
+
+    Star rounds keep every edge pointing from a larger to a smaller node and keep the
+    components, so a star forest means each component is one star around its minimum.
+    """
+    two_centres = edges.groupBy("a").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    chained = edges.select(F.col("b").alias("a")).join(edges.select("a"), "a", "left_semi")
+    return two_centres.isEmpty() and chained.isEmpty()
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component) for every node, the component named by its smallest node.
 
@@ -49,12 +61,19 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     MapReduce and Beyond", 2014) turn every component into a star around its minimum in a
     logarithmic number of rounds.  ``edges`` has columns (a, b); direction is ignored.
     """
-    current = checkpoint(edges.filter(F.col("a") != F.col("b")).select(F.least("a", "b").alias("b"), F.greatest("a", "b").alias("a")).select("a", "b").distinct())
+    current = checkpoint(
+        edges.filter(F.col("a") != F.col("b"))
+        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+        .distinct()
+    )
+    spark = edges.sparkSession
+    previous = None
     for _ in range(MAX_ROUNDS):
-        nxt = checkpoint(_small_star(_large_star(current)))
-        changed = not nxt.exceptAll(current).isEmpty() or not current.exceptAll(nxt).isEmpty()
-        current = nxt
-        if not changed:
+        current, path = stage(_small_star(_large_star(current)), "components")
+        if previous is not None:
+            discard(spark, previous)
+        previous = path
+        if _is_star_forest(current):
             break
     else:
         raise RuntimeError("connected components did not converge")

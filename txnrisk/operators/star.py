@@ -14,18 +14,22 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions import account_type
-from txnrisk.runtime import broadcast_if_small
+from txnrisk.runtime import broadcast_if_small, checkpoint
 from txnrisk.schema import TRANSACTION_TYPES
 
 MAX_BLOCKS = 1 << 20
 MIN_BLOCK_WIDTH = 1 << 16
 
 
-def dense_number(df: DataFrame, order_col: str, key_name: str, start: int = 1) -> DataFrame:
+def dense_number(df: DataFrame, order_col: str, key_name: str, start: int = 1, materialize: bool = True) -> DataFrame:
     """Add ``key_name`` numbering rows ``start``, ``start + 1``, ... by a unique ``order_col``.
 
-    The result does not depend on partitioning.  One small action reads the column's range.
+    The result does not depend on partitioning.  The input is read three times (range, block
+    sizes, numbering), so by default it is first checkpointed to the shared folder; pass
+    ``materialize=False`` for an input that is already a stored table.
     """
+    if materialize:
+        df = checkpoint(df)
     lo, hi = df.agg(F.min(order_col), F.max(order_col)).first()
     if lo is None:
         return df.withColumn(key_name, F.lit(None).cast("long"))

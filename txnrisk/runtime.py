@@ -31,10 +31,28 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{work_root(spark)}/txnrisk/{purpose}-{uuid.uuid4().hex}"
 
 
+def stage(df: DataFrame, purpose: str = "stage") -> tuple[DataFrame, str]:
+    """Write ``df`` once as Parquet in the shared work folder and read it back.
+
+    This cuts the lineage like a checkpoint but computes the plan only once, keeps the data
+    columnar for the passes that follow, and survives lost executors.  Returns the new frame
+    and its folder, which the caller may ``discard`` once it is no longer read.
+    """
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), path
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Cut the lineage of an iterative plan with a reliable checkpoint in the shared folder."""
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """``stage`` without keeping the folder name."""
+    return stage(df)[0]
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a folder this library staged earlier in the same run."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
