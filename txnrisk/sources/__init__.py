@@ -8,6 +8,7 @@ from txnrisk.sources.feed import (
     read_txn_raw,
     source_prefix,
     table_path,
+    table_scan,
 )
 from txnrisk.sources.csv import csv_scan, header_audit
 
@@ -21,4 +22,5 @@ __all__ = [
     "read_txn_raw",
     "source_prefix",
     "table_path",
+    "table_scan",
 ]

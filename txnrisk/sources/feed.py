@@ -61,3 +61,9 @@ def source_prefix(txn_raw: DataFrame, limit: int | None = None) -> DataFrame:
     if limit < 0:
         raise ValueError("limit must be 0, None or positive")
     return txn_raw.orderBy(F.col("row_no")).limit(limit)
+
+
+def table_scan(spark: SparkSession, root: str, name: str, columns: list[str] | None = None) -> DataFrame:
+    """Chosen columns of a table stored as Parquet under ``root``; only those columns are read."""
+    df = spark.read.parquet(f"{root.rstrip('/')}/{name}")
+    return df.select(*columns) if columns else df
