@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.operators import quality, sampling, star, validation
 from txnrisk.plans import star_store, warehouse
+from txnrisk.runtime import discard
 from txnrisk.schema import CANONICAL_SCHEMA, DEFAULT_SAMPLE_RATE
 
 
@@ -29,6 +30,11 @@ def _stage(df: DataFrame, root: str, load_id: str, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _drop_staging(spark: SparkSession, root: str, load_id: str) -> None:
+    """Remove the staged rows this load wrote, once its commit record exists."""
+    discard(spark, f"{root}/_staging/load={load_id}")
+
+
 def _accepted_rows(feed_file: DataFrame, txn_raw: DataFrame) -> DataFrame:
     """Canonical rows with the name of their feed file."""
     names = feed_file.select("file_id", "file_name")
@@ -39,8 +45,7 @@ def _accepted_rows(feed_file: DataFrame, txn_raw: DataFrame) -> DataFrame:
 def _ensure_types(spark: SparkSession, root: str) -> DataFrame:
     types = star_store.read_types(spark, root)
     if types.isEmpty():
-        seeded = star.seed_transaction_types(spark)
-        seeded.coalesce(1).write.mode("overwrite").parquet(f"{root}/dim_transaction_type")
+        star_store.write_types(star.seed_transaction_types(spark), root)
         types = star_store.read_types(spark, root)
     return types
 
@@ -74,6 +79,7 @@ def load_star_schema(
     star_store.write_part(fact, root, "fact_transactions", load_id)
     star_store.write_part(kept.select("file_name").distinct(), root, "_files", load_id)
     star_store.commit_load(spark, root, load_id, seq, reset=True)
+    _drop_staging(spark, root, load_id)
     return _verified_fact(spark, root, expected_min_rows)
 
 
@@ -123,6 +129,7 @@ def incremental_star_load(
     star_store.write_part(fact, root, "fact_transactions", load_id)
     star_store.write_part(kept.select("file_name").distinct(), root, "_files", load_id)
     star_store.commit_load(spark, root, load_id, seq, reset=False)
+    _drop_staging(spark, root, load_id)
     return _verified_fact(spark, root, 0)
 
 

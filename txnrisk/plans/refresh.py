@@ -128,8 +128,9 @@ def refresh_aggregate(
     """Recompute one aggregate; return (new version or None, rows written).
 
     With ``keep_previous`` the result goes to a new version folder (one above the highest
-    existing folder unless ``next_version`` is given); otherwise the table's ``current``
-    folder is replaced in place and readers wait for the rewrite.
+    existing folder unless ``next_version`` is given).  Otherwise it is written in place to the
+    table's ``current`` folder, which readers wait for; this library never deletes files it did
+    not write in the same run, so an existing ``current`` folder makes the refresh fail.
     """
     if name not in AGGREGATES:
         raise ValueError(f"unknown aggregate {name!r}")
@@ -141,7 +142,7 @@ def refresh_aggregate(
     else:
         version = None
         path = f"{table_dir}/current"
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
     rows = spark.read.parquet(path).count()
     return version, rows
 

@@ -2,7 +2,7 @@
 
 Layout under a star root::
 
-    dim_transaction_type/            the five types (kept across resets)
+    dim_transaction_type/v=<n>/      the five types (kept across resets)
     dim_account/load=<id>/           accounts first keyed by one load
     fact_transactions/load=<id>/     fact rows written by one load
     _files/load=<id>/                names of the feed files the load covered, one row each
@@ -78,11 +78,24 @@ def read_fact(spark: SparkSession, root: str) -> DataFrame:
     return _read_parts(spark, root, "fact_transactions", FACT_SCHEMA, _committed_ids(spark, root))
 
 
+def _type_versions(spark: SparkSession, root: str) -> list[int]:
+    names = warehouse.child_names(spark, f"{root}/dim_transaction_type")
+    return sorted(int(n[2:]) for n in names if n.startswith("v=") and n[2:].isdigit())
+
+
 def read_types(spark: SparkSession, root: str) -> DataFrame:
-    path = f"{root}/dim_transaction_type"
-    if not warehouse.exists(spark, f"{path}/_SUCCESS"):
-        return spark.createDataFrame([], DIM_TRANSACTION_TYPE_SCHEMA)
-    return spark.read.schema(DIM_TRANSACTION_TYPE_SCHEMA).parquet(path)
+    """The newest complete version of the type dimension (empty when none was written)."""
+    for v in reversed(_type_versions(spark, root)):
+        path = f"{root}/dim_transaction_type/v={v:04d}"
+        if warehouse.exists(spark, f"{path}/_SUCCESS"):
+            return spark.read.schema(DIM_TRANSACTION_TYPE_SCHEMA).parquet(path)
+    return spark.createDataFrame([], DIM_TRANSACTION_TYPE_SCHEMA)
+
+
+def write_types(types: DataFrame, root: str) -> None:
+    """Publish the type dimension as a new version; earlier versions stay untouched."""
+    version = max(_type_versions(types.sparkSession, root), default=0) + 1
+    types.coalesce(1).write.mode("errorifexists").parquet(f"{root}/dim_transaction_type/v={version:04d}")
 
 
 def loaded_file_names(spark: SparkSession, root: str) -> DataFrame:

@@ -23,3 +23,10 @@ def child_names(spark: SparkSession, path: str, dirs_only: bool = True) -> list[
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory() or not dirs_only]
+
+
+def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching a glob ``pattern`` that hold a ``_SUCCESS`` marker."""
+    fs, p = _fs_path(spark, f"{pattern}/_SUCCESS")
+    found = fs.globStatus(p)
+    return [str(s.getPath().getParent()) for s in (found or [])]
