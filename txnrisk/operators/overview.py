@@ -133,3 +133,8 @@ def flag_precision_recall(canonical: DataFrame) -> DataFrame:
         F.when(tp + fp > 0, pct(tp, tp + fp, 4)).alias("precision_pct"),
         F.when(tp + fn > 0, pct(tp, tp + fn, 4)).alias("recall_pct"),
     )
+
+
+def hourly_type_summary(canonical: DataFrame) -> DataFrame:
+    """Shared measures per (step, type) present: the hourly series split by transaction type."""
+    return measures_by(canonical, ["step", "type_name"])

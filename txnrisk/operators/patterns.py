@@ -15,7 +15,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.functions import round_ratio
+from txnrisk.functions import pct, round_ratio
 
 
 def fan_in_then_cash_out(canonical: DataFrame, window_steps: int = 24, min_inbound: int = 2) -> DataFrame:
@@ -128,3 +128,32 @@ def amount_outlier_for_account(canonical: DataFrame, min_history: int = 3, facto
         (F.col("amount").cast("double") / F.col("prior_avg_amount").cast("double")).alias("ratio"),
         "is_fraud",
     )
+
+
+def balance_consistency_by_type(canonical: DataFrame) -> DataFrame:
+    """Per type: rows whose balances do not move by the amount, and drained senders.
+
+    A sender is drained when a positive balance ends at zero.  Fraud in the feed is a
+    transfer that empties the sender, so the fraud rate of drained rows against the rest is
+    the signal; both rates are null when their side has no rows.
+    """
+    drained = (F.col("old_balance_orig") > 0) & (F.col("new_balance_orig") == 0)
+    agg = canonical.groupBy("type_name").agg(
+        F.count(F.lit(1)).alias("total_transactions"),
+        F.count_if(F.col("old_balance_orig") - F.col("amount") != F.col("new_balance_orig")).alias("orig_mismatch_rows"),
+        F.count_if(F.col("old_balance_dest") + F.col("amount") != F.col("new_balance_dest")).alias("dest_mismatch_rows"),
+        F.count_if(drained).alias("drained_rows"),
+        F.count_if(drained & F.col("is_fraud")).alias("drained_fraud_rows"),
+        F.count_if(F.col("is_fraud")).alias("_fraud"),
+    )
+    n, d, df_ = F.col("total_transactions"), F.col("drained_rows"), F.col("drained_fraud_rows")
+    return agg.select(
+        "type_name",
+        "total_transactions",
+        "orig_mismatch_rows",
+        "dest_mismatch_rows",
+        "drained_rows",
+        "drained_fraud_rows",
+        F.when(d > 0, pct(df_, d, 4)).alias("drained_fraud_rate_pct"),
+        F.when(n - d > 0, pct(F.col("_fraud") - df_, n - d, 4)).alias("other_fraud_rate_pct"),
+    )

@@ -223,3 +223,14 @@ def approx_active_senders_by_step(canonical: DataFrame, lg_k: int = 16) -> DataF
         F.count(F.lit(1)).alias("total_transactions"),
         _sketch_count("orig_account_id", lg_k).alias("approx_senders"),
     )
+
+
+def fraud_rate_by_account_pair_type(canonical: DataFrame) -> DataFrame:
+    """Shared measures per (sender type, receiver type): customer-to-customer, to merchant, ..."""
+    return measures_by(
+        canonical,
+        [
+            account_type(F.col("orig_account_id")).alias("orig_account_type"),
+            account_type(F.col("dest_account_id")).alias("dest_account_type"),
+        ],
+    )

@@ -457,3 +457,18 @@ def quantile_amount_buckets(spark, tables_dir):
 
 def train_fraud_classifier(spark, tables_dir):
     return model.train_fraud_classifier(canonical_rows(spark, tables_dir))
+
+
+# --- further fraud views -------------------------------------------------------------------------
+
+
+def hourly_type_summary(spark, tables_dir):
+    return overview.hourly_type_summary(canonical_rows(spark, tables_dir))
+
+
+def fraud_rate_by_account_pair_type(spark, tables_dir):
+    return velocity.fraud_rate_by_account_pair_type(canonical_rows(spark, tables_dir))
+
+
+def balance_consistency_by_type(spark, tables_dir):
+    return patterns.balance_consistency_by_type(canonical_rows(spark, tables_dir))

@@ -93,6 +93,9 @@ REFERENCE_QUERIES = [
     "orphan_fact_rows",
     "key_audit",
     "refresh_aggregate_versioned",
+    "hourly_type_summary",
+    "fraud_rate_by_account_pair_type",
+    "balance_consistency_by_type",
 ]
 
 
