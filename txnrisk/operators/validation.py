@@ -8,7 +8,7 @@ go to quarantine with the first rule they break.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.runtime import broadcast_if_small
@@ -35,16 +35,19 @@ def audit_file_headers(feed_file: DataFrame, expected: str = EXPECTED_HEADER) ->
     """One verdict per delivered file: exact header, first delivery of its name, accepted.
 
     The first delivery of a name is the one received earliest, ties to the lowest file_id.
-    The window is partitioned by file name, which is nearly unique, so no task holds more
-    than the few deliveries of one name.
+    It is found with a ``min_by`` per name, which Spark combines map-side, and joined back on
+    the unique file_id, so a name delivered very many times never sits whole on one task.
     """
-    first = Window.partitionBy("file_name").orderBy(F.col("received_at"), F.col("file_id"))
+    first_ids = feed_file.groupBy("file_name").agg(
+        F.min_by(F.col("file_id"), F.struct("received_at", "file_id")).alias("file_id")
+    ).select("file_id", F.lit(True).alias("_first"))
     return (
-        feed_file.select(
+        feed_file.join(first_ids, "file_id", "left")
+        .select(
             "file_id",
             "file_name",
             F.coalesce(F.col("header") == F.lit(expected), F.lit(False)).alias("header_ok"),
-            (F.row_number().over(first) == 1).alias("first_delivery"),
+            F.coalesce(F.col("_first"), F.lit(False)).alias("first_delivery"),
         )
         .withColumn("accepted", F.col("header_ok") & F.col("first_delivery"))
     )
