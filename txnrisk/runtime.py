@@ -55,11 +55,13 @@ def discard(spark: SparkSession, path: str) -> None:
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, bound: DataFrame | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only after counting it; otherwise leave the join to a shuffle.
 
-    The count runs one small job on the side being considered, never on the large side.
+    ``bound`` may name a frame with at least as many rows as ``df`` (such as the table it is
+    derived from row for row) whose count is cheaper; a plain Parquet scan is counted from
+    file metadata.  The count never touches the large side of the join.
     """
-    if df.count() <= max_rows:
+    if (bound if bound is not None else df).count() <= max_rows:
         return F.broadcast(df)
     return df
