@@ -61,3 +61,8 @@ def test_grid_has_twenty_five_cells(canonical):
     grid = segments.segment_grid(segments.segment_rates(canonical))
     assert grid.count() == 25
     assert grid.filter("present").count() == segments.segment_rates(canonical).count()
+
+
+def test_rollup_has_a_grand_total_on_empty_input(canonical):
+    empty = segments.segment_rollup(canonical.limit(0)).collect()
+    assert [(r.level, r.total_transactions, r.fraud_rate_pct, r.avg_amount) for r in empty] == [("all", 0, 0, None)]

@@ -47,25 +47,37 @@ def segment_rates(canonical: DataFrame) -> DataFrame:
 def segment_rollup(canonical: DataFrame) -> DataFrame:
     """Segment rows, per-type subtotals and a grand total in one result.
 
-    Uses ``rollup`` so the three levels come from one aggregation; the grand total row is
-    present even on empty input.
+    The transactions are aggregated once per segment; subtotals and the grand total are sums
+    over those at most 25 rows.  The grand total is a global aggregate, so it is present even
+    when there are no transactions.
     """
-    rows = with_bucket(canonical)
-    rolled = rows.rollup("type_name", "amount_bucket").agg(
+    seg = with_bucket(canonical).groupBy("type_name", "amount_bucket").agg(
         F.count(F.lit(1)).alias("total_transactions"),
         F.count_if(F.col("is_fraud")).alias("fraud_transactions"),
         F.sum("amount").alias("total_amount"),
         F.sum(F.when(F.col("is_fraud"), F.col("amount"))).alias("fraud_amount"),
-        F.grouping_id().alias("_gid"),
     )
-    n = F.col("total_transactions")
-    return rolled.select(
-        F.when(F.col("_gid") == 0, F.lit("segment")).when(F.col("_gid") == 1, F.lit("type")).otherwise(F.lit("all")).alias("level"),
+    sums = [
+        F.sum("total_transactions").alias("total_transactions"),
+        F.sum("fraud_transactions").alias("fraud_transactions"),
+        F.sum("total_amount").alias("total_amount"),
+        F.sum("fraud_amount").alias("fraud_amount"),
+    ]
+    measures = ["total_transactions", "fraud_transactions", "total_amount", "fraud_amount"]
+    no_bucket = F.lit(None).cast("string").alias("amount_bucket")
+    by_type = seg.groupBy("type_name").agg(*sums).select(F.lit("type").alias("level"), "type_name", no_bucket, *measures)
+    overall = seg.agg(*sums).select(
+        F.lit("all").alias("level"), F.lit(None).cast("string").alias("type_name"), no_bucket, *measures
+    )
+    levels = seg.select(F.lit("segment").alias("level"), "*").unionByName(by_type).unionByName(overall)
+    n = F.coalesce(F.col("total_transactions"), F.lit(0)).cast("bigint")
+    return levels.select(
+        "level",
         "type_name",
         "amount_bucket",
-        n,
-        "fraud_transactions",
-        pct(F.col("fraud_transactions"), n, 4).alias("fraud_rate_pct"),
+        n.alias("total_transactions"),
+        F.coalesce(F.col("fraud_transactions"), F.lit(0)).cast("bigint").alias("fraud_transactions"),
+        pct(F.coalesce(F.col("fraud_transactions"), F.lit(0)), n, 4).alias("fraud_rate_pct"),
         F.col("total_amount").cast("decimal(28,2)"),
         F.col("fraud_amount").cast("decimal(28,2)"),
         F.when(n > 0, round_ratio(F.col("total_amount"), n, 2)).alias("avg_amount"),
