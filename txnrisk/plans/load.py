@@ -35,6 +35,18 @@ def _drop_staging(spark: SparkSession, root: str, load_id: str) -> None:
     discard(spark, f"{root}/_staging/load={load_id}")
 
 
+def _by_hour(fact: DataFrame) -> DataFrame:
+    """Sort each written file by hour so row-group statistics prune reads of an hour range."""
+    return fact.sortWithinPartitions("step")
+
+
+def _part_maxima(spark: SparkSession, account_path: str, fact_path: str, account_floor: int, txn_floor: int) -> tuple[int, int]:
+    """Key maxima after a load: the larger of the previous maxima and this load's parts."""
+    acc = spark.read.parquet(account_path).agg(F.max("account_key")).first()[0]
+    txn = spark.read.parquet(fact_path).agg(F.max("transaction_key")).first()[0]
+    return max(account_floor, acc or 0), max(txn_floor, txn or 0)
+
+
 def _accepted_rows(feed_file: DataFrame, txn_raw: DataFrame) -> DataFrame:
     """Canonical rows with the name of their feed file."""
     names = feed_file.select("file_id", "file_name")
@@ -76,9 +88,10 @@ def load_star_schema(
     account_path = star_store.write_part(accounts, root, "dim_account", load_id)
     accounts = spark.read.schema(accounts.schema).parquet(account_path)
     fact = star.build_fact_transactions(star.assign_transaction_keys(kept), accounts, types)
-    star_store.write_part(fact, root, "fact_transactions", load_id)
+    fact_path = star_store.write_part(_by_hour(fact), root, "fact_transactions", load_id)
     star_store.write_part(kept.select("file_name").distinct(), root, "_files", load_id)
-    star_store.commit_load(spark, root, load_id, seq, reset=True)
+    max_account, max_txn = _part_maxima(spark, account_path, fact_path, 0, 0)
+    star_store.commit_load(spark, root, load_id, seq, True, max_account, max_txn)
     _drop_staging(spark, root, load_id)
     return _verified_fact(spark, root, expected_min_rows)
 
@@ -116,9 +129,7 @@ def incremental_star_load(
     kept = _stage(sampling.stratified_sample(rows, rate), root, load_id, "kept")
 
     old_accounts = star_store.read_accounts(spark, root)
-    old_fact = star_store.read_fact(spark, root)
-    max_account = old_accounts.agg(F.max("account_key")).first()[0] or 0
-    max_txn = old_fact.agg(F.max("transaction_key")).first()[0] or 0
+    max_account, max_txn = star_store.key_maxima(spark, root)
 
     seen = old_accounts.select("account_id")
     candidates = kept.select(*CANONICAL_SCHEMA.fieldNames())
@@ -126,9 +137,10 @@ def incremental_star_load(
     account_path = star_store.write_part(new_accounts, root, "dim_account", load_id)
     all_accounts = old_accounts.unionByName(spark.read.schema(new_accounts.schema).parquet(account_path))
     fact = star.build_fact_transactions(star.assign_transaction_keys(kept, start=max_txn + 1), all_accounts, types)
-    star_store.write_part(fact, root, "fact_transactions", load_id)
+    fact_path = star_store.write_part(_by_hour(fact), root, "fact_transactions", load_id)
     star_store.write_part(kept.select("file_name").distinct(), root, "_files", load_id)
-    star_store.commit_load(spark, root, load_id, seq, reset=False)
+    new_max_account, new_max_txn = _part_maxima(spark, account_path, fact_path, max_account, max_txn)
+    star_store.commit_load(spark, root, load_id, seq, False, new_max_account, new_max_txn)
     _drop_staging(spark, root, load_id)
     return _verified_fact(spark, root, 0)
 

@@ -79,13 +79,19 @@ def velocity_from_fact(fact: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def compute_aggregate(spark: SparkSession, star_root: str, name: str) -> DataFrame:
+    """One stored aggregate over the whole stored fact, laid out for its readers.
+
+    The velocity table is range-partitioned and sorted by account ID, so a look-up of one
+    account reads the few files whose ID range covers it.
+    """
     fact = star_store.read_fact(spark, star_root)
     if name == "hourly":
         return overview.hourly_summary(fact)
     if name == "segment":
         return segments.segment_rates(fact_rows_with_types(fact, star_store.read_types(spark, star_root)))
     if name == "velocity":
-        return velocity_from_fact(fact, star_store.read_accounts(spark, star_root))
+        profiles = velocity_from_fact(fact, star_store.read_accounts(spark, star_root))
+        return profiles.repartitionByRange("account_id").sortWithinPartitions("account_id")
     raise ValueError(f"unknown aggregate {name!r}; expected one of {sorted(AGGREGATES)}")
 
 

@@ -29,6 +29,8 @@ LOAD_RECORD_SCHEMA = StructType(
         StructField("load_seq", LongType()),
         StructField("load_id", StringType()),
         StructField("reset", BooleanType()),
+        StructField("max_account_key", LongType()),
+        StructField("max_transaction_key", LongType()),
     ]
 )
 LOADED_FILE_SCHEMA = StructType([StructField("file_name", StringType())])
@@ -109,7 +111,19 @@ def write_part(df: DataFrame, root: str, table: str, load_id: str) -> str:
     return path
 
 
-def commit_load(spark: SparkSession, root: str, load_id: str, seq: int, reset: bool) -> None:
-    """Write the one-row commit record; until it exists the load's parts are invisible."""
-    record = spark.createDataFrame([(seq, load_id, reset)], LOAD_RECORD_SCHEMA)
+def key_maxima(spark: SparkSession, root: str) -> tuple[int, int]:
+    """Highest account and transaction keys of the visible loads, read from commit records."""
+    row = load_records(spark, root).agg(F.max("max_account_key"), F.max("max_transaction_key")).first()
+    return row[0] or 0, row[1] or 0
+
+
+def commit_load(
+    spark: SparkSession, root: str, load_id: str, seq: int, reset: bool, max_account_key: int, max_transaction_key: int
+) -> None:
+    """Write the one-row commit record; until it exists the load's parts are invisible.
+
+    The record keeps the key maxima after the load, so the next append numbers its new keys
+    without scanning the dimension and fact.
+    """
+    record = spark.createDataFrame([(seq, load_id, reset, max_account_key, max_transaction_key)], LOAD_RECORD_SCHEMA)
     record.coalesce(1).write.mode("errorifexists").parquet(f"{root}/_loads/load={load_id}")
