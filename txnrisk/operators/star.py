@@ -95,9 +95,12 @@ def build_account_dimension(kept: DataFrame, start: int = 1, exclude: DataFrame
     return keyed.select("account_key", "account_id", account_type(F.col("account_id")).alias("account_type"))
 
 
-def assign_transaction_keys(kept: DataFrame, start: int = 1) -> DataFrame:
-    """Kept rows numbered ``start``.. in ascending source_row_id; double postings get their own key."""
-    return dense_number(kept, "source_row_id", "transaction_key", start)
+def assign_transaction_keys(kept: DataFrame, start: int = 1, materialize: bool = True) -> DataFrame:
+    """Kept rows numbered ``start``.. in ascending source_row_id; double postings get their own key.
+
+    Pass ``materialize=False`` when ``kept`` is already a stored table.
+    """
+    return dense_number(kept, "source_row_id", "transaction_key", start, materialize)
 
 
 def _resolve(col: str, what: str):

@@ -87,7 +87,7 @@ def load_star_schema(
     accounts = star.build_account_dimension(kept)
     account_path = star_store.write_part(accounts, root, "dim_account", load_id)
     accounts = spark.read.schema(accounts.schema).parquet(account_path)
-    fact = star.build_fact_transactions(star.assign_transaction_keys(kept), accounts, types)
+    fact = star.build_fact_transactions(star.assign_transaction_keys(kept, materialize=False), accounts, types)
     fact_path = star_store.write_part(_by_hour(fact), root, "fact_transactions", load_id)
     star_store.write_part(kept.select("file_name").distinct(), root, "_files", load_id)
     max_account, max_txn = _part_maxima(spark, account_path, fact_path, 0, 0)
@@ -127,6 +127,10 @@ def incremental_star_load(
     rows = _accepted_rows(feed_file, txn_raw.join(batch, "file_id", "left_semi"))
     rows = rows.join(loaded, "file_name", "left_anti")
     kept = _stage(sampling.stratified_sample(rows, rate), root, load_id, "kept")
+    if kept.isEmpty():
+        # Nothing new: every file of the batch is loaded already, rejected, or empty.
+        _drop_staging(spark, root, load_id)
+        return star_store.read_fact(spark, root)
 
     old_accounts = star_store.read_accounts(spark, root)
     max_account, max_txn = star_store.key_maxima(spark, root)
@@ -136,7 +140,8 @@ def incremental_star_load(
     new_accounts = star.build_account_dimension(candidates, start=max_account + 1, exclude=seen)
     account_path = star_store.write_part(new_accounts, root, "dim_account", load_id)
     all_accounts = old_accounts.unionByName(spark.read.schema(new_accounts.schema).parquet(account_path))
-    fact = star.build_fact_transactions(star.assign_transaction_keys(kept, start=max_txn + 1), all_accounts, types)
+    keyed = star.assign_transaction_keys(kept, start=max_txn + 1, materialize=False)
+    fact = star.build_fact_transactions(keyed, all_accounts, types)
     fact_path = star_store.write_part(_by_hour(fact), root, "fact_transactions", load_id)
     star_store.write_part(kept.select("file_name").distinct(), root, "_files", load_id)
     new_max_account, new_max_txn = _part_maxima(spark, account_path, fact_path, max_account, max_txn)
