@@ -41,6 +41,8 @@ def audit_file_headers(feed_file: DataFrame, expected: str = EXPECTED_HEADER) ->
     first_ids = feed_file.groupBy("file_name").agg(
         F.min_by(F.col("file_id"), F.struct("received_at", "file_id")).alias("file_id")
     ).select("file_id", F.lit(True).alias("_first"))
+    # One row per file name, so the manifest's row count bounds it.
+    first_ids = broadcast_if_small(first_ids, bound=feed_file)
     return (
         feed_file.join(first_ids, "file_id", "left")
         .select(
