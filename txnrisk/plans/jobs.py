@@ -73,14 +73,17 @@ def validate_feed(spark, tables_dir):
 
 
 def audit_file_headers(spark, tables_dir):
+    """One verdict per delivered file: exact header, first delivery of its name, accepted."""
     return validation.audit_file_headers(feed.read_feed_file(spark, tables_dir))
 
 
 def rejected_rows(spark, tables_dir):
+    """The quarantine: every feed row that is not canonical, with the first rule it breaks."""
     return validation.rejected_rows(feed.read_feed_file(spark, tables_dir), feed.read_txn_raw(spark, tables_dir))
 
 
 def source_prefix(spark, tables_dir, limit: int = 1000):
+    """The first raw feed rows by position (before validation), for smoke loads."""
     return feed.source_prefix(feed.read_txn_raw(spark, tables_dir), limit)
 
 
@@ -88,34 +91,42 @@ def source_prefix(spark, tables_dir, limit: int = 1000):
 
 
 def hourly_summary(spark, tables_dir):
+    """Per hour: volume, fraud count and rate, amounts and flag errors."""
     return hourly(spark, tables_dir)
 
 
 def overview_kpis(spark, tables_dir):
+    """One row of dashboard headline figures from the hourly summary."""
     return overview.overview_kpis(hourly(spark, tables_dir))
 
 
 def hourly_timeseries(spark, tables_dir, step_min: int | None = None, step_max: int | None = None):
+    """Hourly summary rows within optional step bounds, for the dashboard chart."""
     return overview.hourly_timeseries(hourly(spark, tables_dir), step_min, step_max)
 
 
 def volume_rate_series(spark, tables_dir):
+    """Chart series of hourly volume and fraud rate as doubles."""
     return overview.volume_rate_series(hourly(spark, tables_dir))
 
 
 def top_fraud_hours(spark, tables_dir, limit: int = 10):
+    """Hours with the highest fraud rate, with no volume floor."""
     return overview.top_fraud_hours(hourly(spark, tables_dir), limit)
 
 
 def hourly_spikes(spark, tables_dir, min_rate_pct: float = 100, min_volume: int = 50):
+    """Hours at or above a fraud rate, marked low-confidence below a volume floor."""
     return overview.hourly_spikes(hourly(spark, tables_dir), min_rate_pct, min_volume)
 
 
 def flag_performance(spark, tables_dir):
+    """The operator's fraud flag scored against the label: flagged, false positives, missed."""
     return overview.flag_performance(canonical_rows(spark, tables_dir))
 
 
 def flag_precision_recall(spark, tables_dir):
+    """Confusion counts, precision and recall of the operator's fraud flag."""
     return overview.flag_precision_recall(canonical_rows(spark, tables_dir))
 
 
@@ -123,62 +134,77 @@ def flag_precision_recall(spark, tables_dir):
 
 
 def segment_rates(spark, tables_dir):
+    """Fraud rate and volume per transaction type and amount bucket."""
     return segment_table(spark, tables_dir)
 
 
 def amount_buckets(spark, tables_dir):
+    """Every transaction's amount bucket and sort order."""
     return segments.amount_buckets(canonical_rows(spark, tables_dir))
 
 
 def segment_rollup(spark, tables_dir):
+    """Segment measures with per-type subtotals and a grand total."""
     return segments.segment_rollup(canonical_rows(spark, tables_dir))
 
 
 def fraud_by_type(spark, tables_dir):
+    """Fraud count, rate and dollars per transaction type, highest rate first."""
     return segments.fraud_by_type(canonical_rows(spark, tables_dir))
 
 
 def fraud_scope(spark, tables_dir):
+    """Transaction types with and without fraud, with the volume on each side."""
     return segments.fraud_scope(segments.fraud_by_type(canonical_rows(spark, tables_dir)))
 
 
 def filter_segments(spark, tables_dir, type_name=None, amount_bucket=None, min_fraud_rate_pct=None):
+    """Segment explorer: segments matching an optional type, bucket and rate floor."""
     return segments.filter_segments(segment_table(spark, tables_dir), type_name, amount_bucket, min_fraud_rate_pct)
 
 
 def segment_risk_tiers(spark, tables_dir):
+    """Each segment's risk tier from its fraud rate."""
     return segments.segment_risk_tiers(segment_table(spark, tables_dir))
 
 
 def segment_grid(spark, tables_dir):
+    """The full five-by-five type and bucket grid; absent cells stay distinct from 0%."""
     return segments.segment_grid(segment_table(spark, tables_dir))
 
 
 def risk_matrix(spark, tables_dir):
+    """Fraud-rate heat map: one row per type, one column per amount bucket."""
     return segments.risk_matrix(segment_table(spark, tables_dir))
 
 
 def top_risk_segments(spark, tables_dir, limit: int = 5, min_transactions: int = 50):
+    """Highest-rate segments with enough volume, for the risk callout."""
     return segments.top_risk_segments(segment_table(spark, tables_dir), limit, min_transactions)
 
 
 def segments_by_rate(spark, tables_dir):
+    """All segments ranked by fraud rate."""
     return segments.segments_by_rate(segment_table(spark, tables_dir))
 
 
 def segment_shares(spark, tables_dir):
+    """Each segment's share of fraud dollars, fraud cases and transactions."""
     return segments.segment_shares(segment_table(spark, tables_dir))
 
 
 def fraud_concentration(spark, tables_dir):
+    """Running share of fraud dollars held by the top segments."""
     return segments.fraud_concentration(segment_table(spark, tables_dir))
 
 
 def rate_vs_impact_rank(spark, tables_dir):
+    """Segments ranked by fraud rate beside their rank by fraud dollars."""
     return segments.rate_vs_impact_rank(segment_table(spark, tables_dir))
 
 
 def bucket_rate_trend(spark, tables_dir):
+    """Within each type, the rise or fall of the fraud rate from bucket to bucket."""
     return segments.bucket_rate_trend(segment_table(spark, tables_dir))
 
 
@@ -186,30 +212,37 @@ def bucket_rate_trend(spark, tables_dir):
 
 
 def sample_hash(spark, tables_dir):
+    """Each transaction's hash text and 32-bit sampling hash."""
     return sampling.sample_hashes(canonical_rows(spark, tables_dir))
 
 
 def stratified_sample(spark, tables_dir, rate: float = DEFAULT_SAMPLE_RATE):
+    """All fraud rows and a reproducible hash-chosen share of the others."""
     return kept_rows(spark, tables_dir, rate)
 
 
 def sample_rate_for_budget(spark, tables_dir, target_rows: int = 850000):
+    """The non-fraud sample rate that fits a target number of stored rows."""
     return sampling.sample_rate_for_budget(canonical_rows(spark, tables_dir), target_rows)
 
 
 def load_stats(spark, tables_dir, rate: float = DEFAULT_SAMPLE_RATE):
+    """Rows scanned and kept by the sample, percent kept, distinct accounts kept."""
     return sampling.load_stats(canonical_rows(spark, tables_dir), rate)
 
 
 def sample_enrichment(spark, tables_dir, rate: float = DEFAULT_SAMPLE_RATE):
+    """Fraud rate of the sample against the full data; whether all fraud survived."""
     return sampling.sample_enrichment(canonical_rows(spark, tables_dir), rate)
 
 
 def sample_composition(spark, tables_dir, rate: float = DEFAULT_SAMPLE_RATE):
+    """Rows, fraud rows and fraud rate of the kept sample."""
     return sampling.sample_composition(kept_rows(spark, tables_dir, rate))
 
 
 def sampling_corrected_rates(spark, tables_dir, rate: float = DEFAULT_SAMPLE_RATE):
+    """Segment fraud rates of the sample corrected back to population rates."""
     return sampling.sampling_corrected_rates(kept_rows(spark, tables_dir, rate), rate)
 
 
@@ -217,18 +250,22 @@ def sampling_corrected_rates(spark, tables_dir, rate: float = DEFAULT_SAMPLE_RAT
 
 
 def classify_accounts(spark, tables_dir):
+    """Every account ID typed as customer or merchant by its prefix."""
     return star.classify_accounts(canonical_rows(spark, tables_dir))
 
 
 def build_account_dimension(spark, tables_dir, rate: float = DEFAULT_SAMPLE_RATE):
+    """Accounts of the kept rows with dense keys in first-seen order."""
     return star.build_account_dimension(kept_rows(spark, tables_dir, rate))
 
 
 def assign_transaction_keys(spark, tables_dir, rate: float = DEFAULT_SAMPLE_RATE):
+    """Kept transactions numbered 1 to N in source order."""
     return star.assign_transaction_keys(kept_rows(spark, tables_dir, rate)).select("source_row_id", "transaction_key")
 
 
 def build_fact_transactions(spark, tables_dir, rate: float = DEFAULT_SAMPLE_RATE):
+    """The fact table: kept rows with sender, receiver and type keys resolved."""
     kept = kept_rows(spark, tables_dir, rate)
     return star.build_fact_transactions(
         star.assign_transaction_keys(kept), star.build_account_dimension(kept), star.seed_transaction_types(spark)
@@ -239,14 +276,17 @@ def build_fact_transactions(spark, tables_dir, rate: float = DEFAULT_SAMPLE_RATE
 
 
 def account_velocity(spark, tables_dir):
+    """Per sending account: counts, exact distinct receivers, amounts, span and rate, with its key."""
     return velocity_table(spark, tables_dir)
 
 
 def velocity_flags(spark, tables_dir):
+    """Display flags per account profile: any fraud, rate applicable, single transaction."""
     return velocity.velocity_flags(velocity.sender_profiles(canonical_rows(spark, tables_dir)))
 
 
 def account_lookup(spark, tables_dir):
+    """Typed account look-ups answered with the outbound profile or why there is none."""
     rows = canonical_rows(spark, tables_dir)
     return velocity.account_lookup(
         feed.read_lookup_requests(spark, tables_dir), velocity.sender_profiles(rows), star.classify_accounts(rows)
@@ -254,30 +294,37 @@ def account_lookup(spark, tables_dir):
 
 
 def top_fraud_accounts(spark, tables_dir, limit: int = 10):
+    """Accounts sending the most fraud, a mule-account signal."""
     return velocity.top_fraud_accounts(velocity.sender_profiles(canonical_rows(spark, tables_dir)), limit)
 
 
 def one_shot_fraud_accounts(spark, tables_dir, min_amount: float = 1000000):
+    """Fraud senders with one large transaction to one receiver (account-takeover drains)."""
     return velocity.one_shot_fraud_accounts(velocity.sender_profiles(canonical_rows(spark, tables_dir)), min_amount)
 
 
 def inbound_account_profile(spark, tables_dir):
+    """Per receiving account: rows and fraud received, exact distinct senders, amounts, span."""
     return velocity.inbound_account_profile(canonical_rows(spark, tables_dir))
 
 
 def top_receiving_accounts(spark, tables_dir, limit: int = 20):
+    """Accounts receiving the most transactions."""
     return velocity.top_receiving_accounts(velocity.inbound_account_profile(canonical_rows(spark, tables_dir)), limit)
 
 
 def fraud_rate_by_account_type(spark, tables_dir):
+    """Shared fraud measures by the sender's account type."""
     return velocity.fraud_rate_by_account_type(canonical_rows(spark, tables_dir))
 
 
 def approx_distinct_counterparties(spark, tables_dir):
+    """Per sender: row count and a sketch estimate of distinct receivers."""
     return velocity.approx_distinct_counterparties(canonical_rows(spark, tables_dir))
 
 
 def approx_active_senders_by_step(spark, tables_dir):
+    """Per hour: row count and a sketch estimate of distinct senders."""
     return velocity.approx_active_senders_by_step(canonical_rows(spark, tables_dir))
 
 
@@ -285,14 +332,17 @@ def approx_active_senders_by_step(spark, tables_dir):
 
 
 def constraint_audit(spark, tables_dir):
+    """Violations of each schema rule over every raw row."""
     return quality.constraint_audit(feed.read_txn_raw(spark, tables_dir))
 
 
 def replayed_deliveries(spark, tables_dir):
+    """File names delivered more than once and whether the deliveries held the same rows."""
     return quality.replayed_deliveries(feed.read_feed_file(spark, tables_dir), feed.read_txn_raw(spark, tables_dir))
 
 
 def late_rows_by_file(spark, tables_dir):
+    """Per accepted file: rows that arrive after a later hour was already delivered."""
     feed_file = feed.read_feed_file(spark, tables_dir)
     accepted = validation.audit_file_headers(feed_file).filter("accepted")
     return quality.late_rows_by_file(accepted, canonical_rows(spark, tables_dir, keep_file_id=True))
@@ -302,10 +352,12 @@ def late_rows_by_file(spark, tables_dir):
 
 
 def table_footprint(spark, tables_dir, cap_mb: int = 500):
+    """Bytes per warehouse table, largest first, against a storage cap."""
     return storage.table_footprint(feed.read_store_listing(spark, tables_dir), cap_mb)
 
 
 def latest_complete_versions(spark, tables_dir):
+    """Per stored table, the newest version folder that finished writing."""
     return storage.latest_complete_versions(feed.read_store_listing(spark, tables_dir))
 
 
@@ -314,7 +366,8 @@ def latest_complete_versions(spark, tables_dir):
 
 def _loaded_star(spark, tables_dir, rate: float = DEFAULT_SAMPLE_RATE) -> str:
     root = fresh_dir(spark, "star")
-    load.load_star_schema(spark, feed.read_feed_file(spark, tables_dir), feed.read_txn_raw(spark, tables_dir), root, rate)
+    feed_file, txn_raw = feed.read_feed_file(spark, tables_dir), feed.read_txn_raw(spark, tables_dir)
+    load.load_star_schema(spark, feed_file, txn_raw, root, rate)
     return root
 
 
@@ -335,13 +388,18 @@ def incremental_star_load(spark, tables_dir, rate: float = DEFAULT_SAMPLE_RATE,
 
 
 def verify_load(spark, tables_dir, expected_min_rows: int = 0):
+    """Post-load verification counts and status of a freshly loaded star."""
     root = _loaded_star(spark, tables_dir)
     return quality.verify_load(
-        star_store.read_fact(spark, root), star_store.read_accounts(spark, root), star_store.read_types(spark, root), expected_min_rows
+        star_store.read_fact(spark, root),
+        star_store.read_accounts(spark, root),
+        star_store.read_types(spark, root),
+        expected_min_rows,
     )
 
 
 def orphan_fact_rows(spark, tables_dir):
+    """Fact rows of a freshly loaded star whose sender has no account row."""
     root = _loaded_star(spark, tables_dir)
     return quality.orphan_fact_rows(star_store.read_fact(spark, root), star_store.read_accounts(spark, root))
 
@@ -353,6 +411,7 @@ def refresh_aggregates(spark, tables_dir, names: list[str] | None = None):
 
 
 def key_audit(spark, tables_dir):
+    """Key uniqueness and reference checks over a loaded star and its refreshed aggregates."""
     root = _loaded_star(spark, tables_dir, rate=1.0)
     out = f"{root}/warehouse"
     refresh.refresh_aggregates(spark, root, out)
@@ -378,7 +437,8 @@ def refresh_aggregate_versioned(spark, tables_dir, name: str = "velocity", keep_
         .first()[0]
     )
     out = f"{root}/warehouse"
-    version, rows = refresh.refresh_aggregate(spark, root, out, name, keep_previous, (top or 0) + 1 if keep_previous else None)
+    next_version = (top or 0) + 1 if keep_previous else None
+    version, rows = refresh.refresh_aggregate(spark, root, out, name, keep_previous, next_version)
     marker = f"{out}/{table}/v={version:04d}/_SUCCESS" if version else f"{out}/{table}/current/_SUCCESS"
     return spark.createDataFrame(
         [(table, version, rows, warehouse.exists(spark, marker))],
@@ -395,26 +455,32 @@ def findings_run(spark, tables_dir, rate: float = DEFAULT_SAMPLE_RATE):
 
 
 def rule_backtest(spark, tables_dir):
+    """Each candidate review rule back-tested: rows to review, hits, precision, recalls."""
     return rules.rule_backtest(canonical_rows(spark, tables_dir), feed.read_rule_catalog(spark, tables_dir))
 
 
 def fan_in_then_cash_out(spark, tables_dir, window_steps: int = 24, min_inbound: int = 2):
+    """Cash-outs by accounts that received several transfers shortly before."""
     return patterns.fan_in_then_cash_out(canonical_rows(spark, tables_dir), window_steps, min_inbound)
 
 
 def transfer_cash_out_chains(spark, tables_dir, max_lag: int = 0):
+    """Transfers followed by an equal cash-out by the receiver, found without labels."""
     return patterns.transfer_cash_out_chains(canonical_rows(spark, tables_dir), max_lag)
 
 
 def amount_outlier_for_account(spark, tables_dir, min_history: int = 3, factor: float = 10):
+    """Transactions far above the same sender's earlier average."""
     return patterns.amount_outlier_for_account(canonical_rows(spark, tables_dir), min_history, factor)
 
 
 def account_components(spark, tables_dir):
+    """Accounts grouped into connected components of the money-flow graph."""
     return graph.account_components(canonical_rows(spark, tables_dir))
 
 
 def fraud_exposure_hops(spark, tables_dir, max_hops: int = 2):
+    """Accounts within a few money hops of a fraud sender, with distance."""
     return graph.fraud_exposure_hops(canonical_rows(spark, tables_dir), max_hops)
 
 
@@ -424,38 +490,47 @@ def fraud_exposure_hops(spark, tables_dir, max_hops: int = 2):
 def _streamed(spark, tables_dir) -> str:
     """Stream the raw feed through validation into a new deployment folder."""
     base = fresh_dir(spark, "stream")
-    feed_stream.stream_validate_feed(spark, tables_dir, feed.read_feed_file(spark, tables_dir), base, file_glob="txn_raw.parquet")
+    manifest = feed.read_feed_file(spark, tables_dir)
+    feed_stream.stream_validate_feed(spark, tables_dir, manifest, base, file_glob="txn_raw.parquet")
     return base
 
 
 def stream_validate_feed(spark, tables_dir):
+    """Streaming validation of the feed into the canonical table and quarantine."""
     return feed_stream.read_canonical_sink(spark, _streamed(spark, tables_dir))
 
 
 def stream_hourly_summary(spark, tables_dir):
+    """The hourly summary kept current by a stream, late rows included."""
     return feed_stream.stream_hourly_summary(spark, _streamed(spark, tables_dir))
 
 
 def stream_segment_rates(spark, tables_dir):
+    """Segment rates kept current by a stream."""
     return feed_stream.stream_segment_rates(spark, _streamed(spark, tables_dir))
 
 
 def stream_account_velocity(spark, tables_dir):
+    """Sender profiles kept current by a stream, with exact distinct receivers."""
     return feed_stream.stream_account_velocity(spark, _streamed(spark, tables_dir))
 
 
 def stream_rule_alerts(spark, tables_dir):
-    return feed_stream.stream_rule_alerts(spark, _streamed(spark, tables_dir), feed.read_rule_catalog(spark, tables_dir))
+    """One alert per streamed transaction and matching review rule."""
+    rules_table = feed.read_rule_catalog(spark, tables_dir)
+    return feed_stream.stream_rule_alerts(spark, _streamed(spark, tables_dir), rules_table)
 
 
 # --- estimates and models ----------------------------------------------------------------------
 
 
 def quantile_amount_buckets(spark, tables_dir):
+    """Data-driven amount bucket edges per type from approximate quantiles."""
     return quantiles.quantile_amount_buckets(canonical_rows(spark, tables_dir))
 
 
 def train_fraud_classifier(spark, tables_dir):
+    """A gradient-boosted fraud classifier trained on non-held-out rows, scoring the held-out rows."""
     return model.train_fraud_classifier(canonical_rows(spark, tables_dir))
 
 
@@ -463,12 +538,15 @@ def train_fraud_classifier(spark, tables_dir):
 
 
 def hourly_type_summary(spark, tables_dir):
+    """Shared fraud measures per hour and transaction type."""
     return overview.hourly_type_summary(canonical_rows(spark, tables_dir))
 
 
 def fraud_rate_by_account_pair_type(spark, tables_dir):
+    """Shared fraud measures per sender and receiver account type."""
     return velocity.fraud_rate_by_account_pair_type(canonical_rows(spark, tables_dir))
 
 
 def balance_consistency_by_type(spark, tables_dir):
+    """Per type: balance mismatches, drained senders and their fraud rate."""
     return patterns.balance_consistency_by_type(canonical_rows(spark, tables_dir))
