@@ -58,3 +58,25 @@ def test_scan_reads_only_needed_columns(spark, odd):
     plan = df._jdf.queryExecution().executedPlan().toString()
     feed_scan = [line for line in plan.splitlines() if "feed_file" in line and "ReadSchema" in line]
     assert feed_scan and all("comment" not in line and "size_bytes" not in line for line in feed_scan)
+
+
+LARGE_DATA_JOBS = [
+    "account_velocity",
+    "build_fact_transactions",
+    "late_rows_by_file",
+    "amount_outlier_for_account",
+    "fan_in_then_cash_out",
+    "inbound_account_profile",
+    "account_lookup",
+    "hourly_summary",
+    "transfer_cash_out_chains",
+]
+
+
+@pytest.mark.parametrize("name", LARGE_DATA_JOBS)
+def test_single_task_steps_only_see_block_summaries(spark, odd, name):
+    """A single-partition exchange may only gather per-block summaries (at most 2^20 rows)."""
+    lines = _plan(getattr(jobs, name)(spark, odd[0])).splitlines()
+    for i, line in enumerate(lines):
+        if "Exchange SinglePartition" in line:
+            assert "HashAggregate(keys=[_blk" in lines[i + 1], lines[i + 1]
