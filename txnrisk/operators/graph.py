@@ -38,7 +38,11 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
     smaller = _both_ways(edges).filter(F.col("v") < F.col("u"))
     low = smaller.groupBy("u").agg(F.min("v").alias("m"))
-    leaves = smaller.join(low, "u").select(F.col("v").alias("a"), F.col("m").alias("b")).filter(F.col("a") != F.col("b"))
+    leaves = (
+        smaller.join(low, "u")
+        .select(F.col("v").alias("a"), F.col("m").alias("b"))
+        .filter(F.col("a") != F.col("b"))
+    )
     centres = low.select(F.col("u").alias("a"), F.col("m").alias("b"))
     return leaves.unionByName(centres).distinct()
 
@@ -89,7 +93,11 @@ def account_components(canonical: DataFrame) -> DataFrame:
     nodes = canonical.select(F.explode(F.array("orig_account_id", "dest_account_id")).alias("node")).distinct()
     comp = checkpoint(connected_components(nodes, edges))
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
-    fraud_by_sender = canonical.filter("is_fraud").groupBy(F.col("orig_account_id").alias("node")).agg(F.count(F.lit(1)).alias("_f"))
+    fraud_by_sender = (
+        canonical.filter("is_fraud")
+        .groupBy(F.col("orig_account_id").alias("node"))
+        .agg(F.count(F.lit(1)).alias("_f"))
+    )
     fraud = comp.join(fraud_by_sender, "node").groupBy("component").agg(F.sum("_f").alias("component_fraud_rows"))
     return (
         comp.join(sizes, "component")
@@ -119,7 +127,11 @@ def fraud_exposure_hops(canonical: DataFrame, max_hops: int = 2) -> DataFrame:
     frontier = checkpoint(seeds.select("node", F.col("node").alias("seed")))
     reached = checkpoint(seeds.select("node", F.lit(0).alias("hops"), F.lit(1).cast("long").alias("nearest_seeds")))
     for hop in range(1, max_hops + 1):
-        step = frontier.join(edges, frontier["node"] == edges["src"]).select(F.col("dst").alias("node"), "seed").distinct()
+        step = (
+            frontier.join(edges, frontier["node"] == edges["src"])
+            .select(F.col("dst").alias("node"), "seed")
+            .distinct()
+        )
         fresh = checkpoint(step.join(reached.select("node"), "node", "left_anti"))
         if fresh.isEmpty():
             break
@@ -128,4 +140,6 @@ def fraud_exposure_hops(canonical: DataFrame, max_hops: int = 2) -> DataFrame:
         )
         reached = checkpoint(reached.unionByName(counted))
         frontier = fresh
-    return reached.select(F.col("node").alias("account_id"), F.col("hops").cast("int"), F.col("nearest_seeds").cast("bigint"))
+    return reached.select(
+        F.col("node").alias("account_id"), F.col("hops").cast("int"), F.col("nearest_seeds").cast("bigint")
+    )

@@ -40,7 +40,9 @@ def partial_measures(with_flags: bool = False) -> list[Column]:
     return aggs
 
 
-def finish_measures(n: str = "total_transactions", nf: str = "fraud_transactions", total: str = "total_amount") -> list[Column]:
+def finish_measures(
+    n: str = "total_transactions", nf: str = "fraud_transactions", total: str = "total_amount"
+) -> list[Column]:
     """fraud_rate_pct and avg_amount from counts and the exact total (n may be 0)."""
     return [
         pct(F.col(nf), F.col(n), 4).alias("fraud_rate_pct"),

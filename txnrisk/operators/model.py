@@ -48,7 +48,9 @@ def features(canonical: DataFrame) -> DataFrame:
         (d("old_balance_orig") - d("new_balance_orig") - d("amount")).alias("orig_gap"),
         (d("new_balance_dest") - d("old_balance_dest") - d("amount")).alias("dest_gap"),
         ((F.col("new_balance_orig") == 0) & (F.col("old_balance_orig") > 0)).cast("double").alias("drained"),
-        F.when(F.col("old_balance_orig") > 0, d("amount") / d("old_balance_orig")).otherwise(F.lit(-1.0)).alias("share_of_balance"),
+        F.when(F.col("old_balance_orig") > 0, d("amount") / d("old_balance_orig"))
+        .otherwise(F.lit(-1.0))
+        .alias("share_of_balance"),
     )
 
 

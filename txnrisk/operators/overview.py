@@ -46,7 +46,9 @@ def overview_kpis(hourly: DataFrame) -> DataFrame:
             4,
         ).alias("overall_fraud_rate_pct"),
         F.col("total_amount").cast("decimal(28,2)"),
-        F.coalesce(F.col("total_fraud_amount"), F.lit(Decimal("0.00"))).cast("decimal(28,2)").alias("total_fraud_amount"),
+        F.coalesce(F.col("total_fraud_amount"), F.lit(Decimal("0.00")))
+        .cast("decimal(28,2)")
+        .alias("total_fraud_amount"),
         F.col("total_flagged_fraud_count").cast("bigint"),
         F.col("total_false_positive_flags").cast("bigint"),
         F.col("total_missed_fraud_count").cast("bigint"),

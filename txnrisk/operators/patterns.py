@@ -29,10 +29,18 @@ def fan_in_then_cash_out(canonical: DataFrame, window_steps: int = 24, min_inbou
         .agg(F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_amt"))
     )
     cash_outs = canonical.filter(F.col("type_name") == "CASH_OUT").select(
-        "source_row_id", F.col("orig_account_id").alias("account_id"), "step", F.col("amount").alias("cash_out_amount"), "is_fraud"
+        "source_row_id",
+        F.col("orig_account_id").alias("account_id"),
+        "step",
+        F.col("amount").alias("cash_out_amount"),
+        "is_fraud",
     )
     probes = cash_outs.select("account_id", "step").distinct().select(
-        "account_id", "step", F.lit(0).cast("long").alias("_n"), F.lit(None).cast("decimal(28,2)").alias("_amt"), F.lit(True).alias("_probe")
+        "account_id",
+        "step",
+        F.lit(0).cast("long").alias("_n"),
+        F.lit(None).cast("decimal(28,2)").alias("_amt"),
+        F.lit(True).alias("_probe"),
     )
     timeline = transfers.withColumn("_probe", F.lit(False)).unionByName(probes)
     recent = Window.partitionBy("account_id").orderBy("step").rangeBetween(-window_steps, 0)
@@ -138,10 +146,12 @@ def balance_consistency_by_type(canonical: DataFrame) -> DataFrame:
     the signal; both rates are null when their side has no rows.
     """
     drained = (F.col("old_balance_orig") > 0) & (F.col("new_balance_orig") == 0)
+    orig_moved = F.col("old_balance_orig") - F.col("amount")
+    dest_moved = F.col("old_balance_dest") + F.col("amount")
     agg = canonical.groupBy("type_name").agg(
         F.count(F.lit(1)).alias("total_transactions"),
-        F.count_if(F.col("old_balance_orig") - F.col("amount") != F.col("new_balance_orig")).alias("orig_mismatch_rows"),
-        F.count_if(F.col("old_balance_dest") + F.col("amount") != F.col("new_balance_dest")).alias("dest_mismatch_rows"),
+        F.count_if(orig_moved != F.col("new_balance_orig")).alias("orig_mismatch_rows"),
+        F.count_if(dest_moved != F.col("new_balance_dest")).alias("dest_mismatch_rows"),
         F.count_if(drained).alias("drained_rows"),
         F.count_if(drained & F.col("is_fraud")).alias("drained_fraud_rows"),
         F.count_if(F.col("is_fraud")).alias("_fraud"),

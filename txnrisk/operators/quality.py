@@ -177,4 +177,5 @@ def verify_load(fact: DataFrame, accounts: DataFrame, types: DataFrame, expected
         .when(F.col("fact_rows") < expected_min_rows, F.lit("warn"))
         .otherwise(F.lit("ok"))
     )
-    return one.select("fact_rows", "account_rows", "type_rows", "fraud_rows", "orphan_orig_rows", status.alias("status"))
+    counts = ["fact_rows", "account_rows", "type_rows", "fraud_rows", "orphan_orig_rows"]
+    return one.select(*counts, status.alias("status"))

@@ -25,8 +25,15 @@ def rule_matches(rule_type, rule_min, rule_max):
     return cond
 
 
+def _fraud_totals():
+    return [
+        F.count_if(F.col("is_fraud")).alias("_all_fraud"),
+        F.sum(F.when(F.col("is_fraud"), F.col("amount"))).alias("_all_fraud_amt"),
+    ]
+
+
 def _per_rule_counts_inline(canonical: DataFrame, rules: list) -> DataFrame:
-    aggs = [F.count_if(F.col("is_fraud")).alias("_all_fraud"), F.sum(F.when(F.col("is_fraud"), F.col("amount"))).alias("_all_fraud_amt")]
+    aggs = _fraud_totals()
     structs = []
     for r in rules:
         m = rule_matches(r.type_name, r.min_amount, r.max_amount)
@@ -36,7 +43,14 @@ def _per_rule_counts_inline(canonical: DataFrame, rules: list) -> DataFrame:
             F.count_if(m & F.col("is_fraud")).alias(f"h_{i}"),
             F.sum(F.when(m & F.col("is_fraud"), F.col("amount"))).alias(f"a_{i}"),
         ]
-        structs.append(F.struct(F.lit(i).cast("long").alias("rule_id"), F.col(f"n_{i}").alias("rows_to_review"), F.col(f"h_{i}").alias("hits"), F.col(f"a_{i}").alias("hit_amount")))
+        structs.append(
+            F.struct(
+                F.lit(i).cast("long").alias("rule_id"),
+                F.col(f"n_{i}").alias("rows_to_review"),
+                F.col(f"h_{i}").alias("hits"),
+                F.col(f"a_{i}").alias("hit_amount"),
+            )
+        )
     one = canonical.agg(*aggs)
     return one.select("_all_fraud", "_all_fraud_amt", F.inline(F.array(*structs)))
 
@@ -52,7 +66,7 @@ def _per_rule_counts_joined(canonical: DataFrame, rules: DataFrame) -> DataFrame
         F.count_if(F.col("t.is_fraud")).alias("hits"),
         F.sum(F.when(F.col("t.is_fraud"), F.col("t.amount"))).alias("hit_amount"),
     )
-    totals = canonical.agg(F.count_if(F.col("is_fraud")).alias("_all_fraud"), F.sum(F.when(F.col("is_fraud"), F.col("amount"))).alias("_all_fraud_amt"))
+    totals = canonical.agg(*_fraud_totals())
     return matched.crossJoin(totals)
 
 
@@ -81,5 +95,7 @@ def rule_backtest(canonical: DataFrame, rules: DataFrame) -> DataFrame:
         hits.cast("bigint").alias("hits"),
         F.when(n > 0, round_ratio(hits * hundred, n, 4)).alias("precision_pct"),
         F.when(F.col("_all_fraud") > 0, round_ratio(hits * hundred, F.col("_all_fraud"), 4)).alias("case_recall_pct"),
-        F.when(F.col("_all_fraud") > 0, round_ratio(hit_amt * hundred, F.col("_all_fraud_amt"), 4)).alias("dollar_recall_pct"),
+        F.when(F.col("_all_fraud") > 0, round_ratio(hit_amt * hundred, F.col("_all_fraud_amt"), 4)).alias(
+            "dollar_recall_pct"
+        ),
     )

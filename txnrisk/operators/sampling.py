@@ -70,7 +70,8 @@ def sample_rate_for_budget(canonical: DataFrame, target_rows: int = 850000) -> D
 def sample_composition(kept: DataFrame) -> DataFrame:
     """Rows, fraud rows and fraud rate of the kept sample; one row, rate 0 when empty."""
     agg = kept.agg(F.count(F.lit(1)).alias("total_rows"), F.count_if(F.col("is_fraud")).alias("fraud_rows"))
-    return agg.select("total_rows", "fraud_rows", pct(F.col("fraud_rows"), F.col("total_rows"), 4).alias("sample_fraud_rate_pct"))
+    rate = pct(F.col("fraud_rows"), F.col("total_rows"), 4)
+    return agg.select("total_rows", "fraud_rows", rate.alias("sample_fraud_rate_pct"))
 
 
 def load_stats(canonical: DataFrame, rate: float = DEFAULT_SAMPLE_RATE) -> DataFrame:

@@ -65,7 +65,8 @@ def segment_rollup(canonical: DataFrame) -> DataFrame:
     ]
     measures = ["total_transactions", "fraud_transactions", "total_amount", "fraud_amount"]
     no_bucket = F.lit(None).cast("string").alias("amount_bucket")
-    by_type = seg.groupBy("type_name").agg(*sums).select(F.lit("type").alias("level"), "type_name", no_bucket, *measures)
+    by_type = seg.groupBy("type_name").agg(*sums)
+    by_type = by_type.select(F.lit("type").alias("level"), "type_name", no_bucket, *measures)
     overall = seg.agg(*sums).select(
         F.lit("all").alias("level"), F.lit(None).cast("string").alias("type_name"), no_bucket, *measures
     )
@@ -228,7 +229,8 @@ def segments_by_rate(segments: DataFrame) -> DataFrame:
 
 def _ranked(segments: DataFrame) -> DataFrame:
     # Segments number at most 25, so a global window is cheap here.
-    return segments.select(F.row_number().over(Window.orderBy(*segment_order())).cast("int").alias("rank"), *segments.columns)
+    rank = F.row_number().over(Window.orderBy(*segment_order())).cast("int")
+    return segments.select(rank.alias("rank"), *segments.columns)
 
 
 def segment_shares(segments: DataFrame) -> DataFrame:
@@ -272,7 +274,14 @@ def rate_vs_impact_rank(segments: DataFrame) -> DataFrame:
     fraud_amt = F.coalesce(F.col("fraud_amount"), F.lit(Decimal("0.00")))
     rate_rank = F.rank().over(Window.orderBy(F.col("fraud_rate_pct").desc())).cast("int")
     impact_rank = F.rank().over(Window.orderBy(fraud_amt.desc())).cast("int")
-    out = segments.select("type_name", "amount_bucket", "fraud_rate_pct", "fraud_amount", rate_rank.alias("rate_rank"), impact_rank.alias("impact_rank"))
+    out = segments.select(
+        "type_name",
+        "amount_bucket",
+        "fraud_rate_pct",
+        "fraud_amount",
+        rate_rank.alias("rate_rank"),
+        impact_rank.alias("impact_rank"),
+    )
     return out.withColumn("rank_gap", F.col("impact_rank") - F.col("rate_rank"))
 
 
@@ -280,7 +289,9 @@ def bucket_rate_trend(segments: DataFrame) -> DataFrame:
     """Within each type, the change of rate from the next lower bucket present."""
     w = Window.partitionBy("type_name").orderBy("amount_bucket_sort_order")
     prev = F.lag("fraud_rate_pct").over(w)
-    out = segments.select("type_name", "amount_bucket", "amount_bucket_sort_order", "fraud_rate_pct", prev.alias("previous_rate_pct"))
+    out = segments.select(
+        "type_name", "amount_bucket", "amount_bucket_sort_order", "fraud_rate_pct", prev.alias("previous_rate_pct")
+    )
     change = (F.col("fraud_rate_pct") - F.col("previous_rate_pct")).cast("decimal(18,4)")
     return out.withColumn("change_pct_points", change).withColumn(
         "direction",

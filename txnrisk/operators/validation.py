@@ -97,8 +97,9 @@ def classify_rows(feed_file: DataFrame, txn_raw: DataFrame) -> DataFrame:
     """Every txn_raw row with ``reason``: the first rule it breaks, or null when it is valid.
 
     The file verdicts (one row per manifest row, about one per 8,500 feed rows) are broadcast
-    when the manifest's row count shows they are small, and shuffle-joined otherwise.  A row whose file is missing from the
-    manifest has no accepted header and is rejected as 'file_header'.
+    when the manifest's row count shows they are small, and shuffle-joined otherwise.  A row
+    whose file is missing from the manifest has no accepted header and is rejected as
+    'file_header'.
     """
     verdicts = file_verdicts(feed_file).withColumn("_in_manifest", F.lit(True))
     verdicts = broadcast_if_small(verdicts, bound=feed_file)

@@ -40,7 +40,9 @@ def _by_hour(fact: DataFrame) -> DataFrame:
     return fact.sortWithinPartitions("step")
 
 
-def _part_maxima(spark: SparkSession, account_path: str, fact_path: str, account_floor: int, txn_floor: int) -> tuple[int, int]:
+def _part_maxima(
+    spark: SparkSession, account_path: str, fact_path: str, account_floor: int, txn_floor: int
+) -> tuple[int, int]:
     """Key maxima after a load: the larger of the previous maxima and this load's parts."""
     acc = spark.read.parquet(account_path).agg(F.max("account_key")).first()[0]
     txn = spark.read.parquet(fact_path).agg(F.max("transaction_key")).first()[0]
@@ -98,7 +100,8 @@ def load_star_schema(
 
 def _verified_fact(spark: SparkSession, root: str, expected_min_rows: int) -> DataFrame:
     fact = star_store.read_fact(spark, root)
-    report = quality.verify_load(fact, star_store.read_accounts(spark, root), star_store.read_types(spark, root), expected_min_rows).first()
+    accounts, types = star_store.read_accounts(spark, root), star_store.read_types(spark, root)
+    report = quality.verify_load(fact, accounts, types, expected_min_rows).first()
     if report.status == "fail":
         raise LoadVerificationFailed(f"star at {root} failed verification: {report.asDict()}")
     return fact
