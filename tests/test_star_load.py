@@ -105,3 +105,29 @@ def test_refresh_reports_each_aggregate_and_keeps_old_versions(spark, tables):
     refresh.refresh_aggregate(spark, root, out, "hourly")
     assert refresh.version_numbers(spark, out + "/agg_hourly") == [1, 2]
     assert refresh.read_aggregate(spark, out, "hourly").count() == status["hourly"].rows_written
+
+
+def test_unfinished_version_is_not_read(spark, tables):
+    feed_file, txn_raw = tables
+    root = _new_root()
+    load.load_star_schema(spark, feed_file, txn_raw, root, rate=1.0)
+    out = root + "/warehouse"
+    refresh.refresh_aggregate(spark, root, out, "segment")
+    # A later write that stopped before its commit: data files but no _SUCCESS marker.
+    spark.range(3).write.parquet(out + "/agg_segment/v=0002/_temporary/attempt")
+    assert refresh.latest_complete(spark, out + "/agg_segment").endswith("v=0001")
+    assert refresh.read_aggregate(spark, out, "segment").count() > 0
+    version, _ = refresh.refresh_aggregate(spark, root, out, "segment")
+    assert version == 3 and refresh.latest_complete(spark, out + "/agg_segment").endswith("v=0003")
+
+
+def test_in_place_refresh_writes_once_and_never_replaces(spark, tables):
+    feed_file, txn_raw = tables
+    root = _new_root()
+    load.load_star_schema(spark, feed_file, txn_raw, root, rate=1.0)
+    out = root + "/warehouse"
+    version, rows = refresh.refresh_aggregate(spark, root, out, "hourly", keep_previous=False)
+    assert version is None and rows == spark.read.parquet(out + "/agg_hourly/current").count()
+    status = refresh.refresh_aggregates(spark, root, out, ["hourly"], keep_previous=False).first()
+    assert status.status == "failed"
+    assert spark.read.parquet(out + "/agg_hourly/current").count() == rows
