@@ -119,3 +119,25 @@ def test_risk_tiers(spark):
     rates = spark.createDataFrame([(D(x),) for x in ["0", "0.9999", "1", "10", "50", "100"]] + [(None,)], "fraud_rate_pct decimal(18,4)")
     tiers = [r.t for r in rates.select(segments.risk_tier(rates.fraud_rate_pct).alias("t")).collect()]
     assert tiers == ["none", "low", "moderate", "high", "extreme", "extreme", "none"]
+
+
+def test_kpis_on_no_hours(txns):
+    k = overview.overview_kpis(overview.hourly_summary(txns.limit(0))).first()
+    assert (k.overall_fraud_rate_pct, k.total_fraud_amount) == (D("0.0000"), D("0.00"))
+    assert k.total_transactions is None and k.step_range_min is None and k.total_amount is None
+
+
+def test_volume_floor_is_inclusive(spark):
+    # Two made-up segments: 49 rows at 100% fraud, 50 rows at 2% fraud.
+    rows = [(i, 1, "TRANSFER", D("5.00"), "C1", D(0), D(0), "C2", D(0), D(0), True, False) for i in range(49)]
+    rows += [(100 + i, 1, "CASH_OUT", D("5.00"), "C1", D(0), D(0), "C2", D(0), D(0), i == 0, False) for i in range(50)]
+    seg = segments.segment_rates(spark.createDataFrame(rows, CANONICAL_SCHEMA))
+    top = segments.top_risk_segments(seg).collect()
+    assert [(r.type_name, r.total_transactions) for r in top] == [("CASH_OUT", 50)]
+
+
+def test_average_rounds_once(spark):
+    # One amount of 50.00 among 10,001 rows: the exact mean 0.0049995 rounds to 0.00.
+    rows = [(i, 1, "PAYMENT", D("50.00") if i == 0 else D("0.00"), "C1", D(0), D(0), "M1", D(0), D(0), False, False) for i in range(10001)]
+    hourly = overview.hourly_summary(spark.createDataFrame(rows, CANONICAL_SCHEMA)).first()
+    assert hourly.avg_amount == D("0.00") and hourly.total_amount == D("50.00")
