@@ -33,6 +33,7 @@ EXACT_SIZE = 36  # a linked set has at most 48 n-grams, so both samples are the
 SHARED_SAMPLES = 16
 PART_SETS = 1000
 PART_NGRAMS = 2_000_000
+FILTER_CELLS = 1 << 20
 _TILE_ROWS, _TILE_COLUMNS = 256, 2048
 
 
@@ -141,7 +142,11 @@ def _linked_edges(docs: DataFrame, candidates: DataFrame) -> DataFrame:
         linked = labels != np.arange(len(nodes))
         return pa.table({"a": nodes[linked], "b": nodes[labels[linked]]})
 
-    texts = docs.select(F.col("doc_id").alias("node"), "text").join(members, "node")
+    # Most documents are in no block.  A table of at most FILTER_CELLS hash cells, small enough to
+    # broadcast at any size, drops nearly all of them before texts are shuffled.
+    cell = F.pmod(F.xxhash64("node"), F.lit(FILTER_CELLS)).alias("cell")
+    cells = F.broadcast(members.select(cell).distinct())
+    texts = docs.select(F.col("doc_id").alias("node"), "text").withColumn("cell", cell).join(cells, "cell", "left_semi").drop("cell").join(members, "node")
     sets = texts.mapInArrow(gather, "node long, component long, parts long, ngrams binary")
     own = F.pmod(F.xxhash64("node"), F.col("parts"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
