@@ -15,9 +15,11 @@ from array import array
 from collections.abc import Iterable
 
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 MAX_REMEMBERED = 1_000_000
 BATCH_BYTES = 1 << 20
+LAST_LATIN = "\u024f"
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -63,21 +65,25 @@ class PieceLengths:
 class PieceIds(dict[str, bytes]):
     """Maps a piece to its ids as 32-bit integers, encoding it on first use.
 
-    For tokenizers that lower-case, drop white space and keep runs of letters apart from marks:
-    a word's last full stop or comma is looked up by itself, and a word of the letters a-z goes
-    straight to the model, as the steps before it would not change such a word.
+    For byte-level tokenizers that lower-case, drop white space and keep runs of letters apart
+    from marks: a word's last full stop or comma is looked up by itself, and a word of Latin
+    letters goes straight to the model, as its letters' bytes are all that the steps before make
+    of it.
     """
 
     def __init__(self, path: str):
         super().__init__()
         self._tokenizer = load_tokenizer(path)
         self._model = self._tokenizer.model
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self._as_bytes = {code: as_bytes(chr(code))[0][0] for code in range(ord("a"), ord(LAST_LATIN) + 1)}
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) > MAX_REMEMBERED:
             self.clear()
-        if piece.isascii() and piece.isalpha() and piece.islower():
-            found = array("i", [token.id for token in self._model.tokenize(piece)]).tobytes()
+        word = piece.lower()
+        if word.isalpha() and max(word) <= LAST_LATIN:
+            found = array("i", [token.id for token in self._model.tokenize(word.translate(self._as_bytes))]).tobytes()
         elif piece[-1:] in (".", ",") and piece[-2:-1].isalpha():
             found = self[piece[:-1]] + self[piece[-1]]
         else:
