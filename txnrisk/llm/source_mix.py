@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from txnrisk.runtime import checkpoint
 
 WORD = r"[^\x20\x09-\x0D]+"
-BLOCK_ROWS = 20_000
+BLOCK_ROWS = 2_000
 WEIGHTS = (3.0, 1.0, 2.0)
 
 
