@@ -46,20 +46,22 @@ def ngram_sets(data: np.ndarray, offsets: np.ndarray, words: int = WORDS) -> Ite
         yield np.unique(ngrams[a : b - words + 1]) if b - a >= words else combine(hashes[a:b], b - a) if b > a else hashes[:0]
 
 
-def _sets_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-    data, offsets = text_buffer(batch.column("text"))
-    for a, b in byte_slices(offsets):
-        yield from ngram_sets(data, offsets[a : b + 1])
+def _with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Iterator[np.ndarray]]]:
+    """Small parts of the batches with the n-gram sets of their texts."""
+    for batch in batches:
+        data, offsets = text_buffer(batch.column("text"))
+        for a, b in byte_slices(offsets):
+            yield batch.slice(a, b - a), ngram_sets(data, offsets[a : b + 1])
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Size, digest and samples of each document's set."""
-    for batch in batches:
+    for batch, sets in _with_sets(batches):
         rows = [
             (len(s), int(s.sum().astype(np.int64)), int(mix(s).sum().astype(np.int64)), s[:SAMPLES].astype(np.int64))
-            for s in _sets_of(batch)
+            for s in sets
         ]
-        sizes, highs, lows, samples = zip(*rows, strict=True) if rows else [()] * 4
+        sizes, highs, lows, samples = zip(*rows, strict=True)
         columns = [pa.array(x, pa.int64()) for x in (sizes, highs, lows)] + [pa.array(samples, pa.list_(pa.int64()))]
         yield pa.record_batch([batch.column("doc_id"), *columns], ["doc_id", "n_shingles", "high", "low", "samples"])
 
@@ -131,9 +133,9 @@ def _linked_edges(docs: DataFrame, candidates: DataFrame) -> DataFrame:
     members = checkpoint(candidates.join(checkpoint(blocks), "component").select("node", "component", "parts"))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = pa.array([s.tobytes() for s in _sets_of(batch)], pa.binary())
-            yield pa.record_batch([*(batch.column(c) for c in ("node", "component", "parts")), sets], ["node", "component", "parts", "ngrams"])
+        for batch, sets in _with_sets(batches):
+            ngrams = pa.array([s.tobytes() for s in sets], pa.binary())
+            yield pa.record_batch([*(batch.column(c) for c in ("node", "component", "parts")), ngrams], ["node", "component", "parts", "ngrams"])
 
     def multiply(block: pa.Table) -> pa.Table:
         nodes, firsts = np.unique(block["node"].to_numpy(), return_index=True)

@@ -17,7 +17,7 @@ from collections.abc import Iterable
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-MAX_REMEMBERED = 1_000_000
+MAX_REMEMBERED = 650_000  # just below where the table doubles its size
 BATCH_BYTES = 1 << 20
 LAST_LATIN = "\u024f"
 
