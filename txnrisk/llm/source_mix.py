@@ -155,5 +155,6 @@ def take_mix(docs: DataFrame, mix: DataFrame) -> DataFrame:
     Rows that repeat a doc_id are all taken as often as the one taken most.
     """
     copies = checkpoint(mix.groupBy("doc_id").agg(F.max("copies").alias("copies")).filter("copies > 0"))
-    taken = docs.alias("docs").join(copies.alias("mix"), F.col("docs.doc_id").eqNullSafe(F.col("mix.doc_id")))
+    # ``copies`` grows with the documents, so it is never broadcast.
+    taken = docs.alias("docs").join(copies.alias("mix").hint("merge"), F.col("docs.doc_id").eqNullSafe(F.col("mix.doc_id")))
     return taken.select("docs.*", F.explode(F.sequence(F.lit(1), F.col("mix.copies"))).alias("_copy")).drop("_copy")
