@@ -121,13 +121,31 @@ def test_unfinished_version_is_not_read(spark, tables):
     assert version == 3 and refresh.latest_complete(spark, out + "/agg_segment").endswith("v=0003")
 
 
-def test_in_place_refresh_writes_once_and_never_replaces(spark, tables):
+def test_refresh_without_previous_replaces_what_readers_see(spark, tables):
     feed_file, txn_raw = tables
     root = _new_root()
     load.load_star_schema(spark, feed_file, txn_raw, root, rate=1.0)
     out = root + "/warehouse"
-    version, rows = refresh.refresh_aggregate(spark, root, out, "hourly", keep_previous=False)
-    assert version is None and rows == spark.read.parquet(out + "/agg_hourly/current").count()
-    status = refresh.refresh_aggregates(spark, root, out, ["hourly"], keep_previous=False).first()
-    assert status.status == "failed"
-    assert spark.read.parquet(out + "/agg_hourly/current").count() == rows
+    for _ in range(2):
+        version, rows = refresh.refresh_aggregate(spark, root, out, "hourly", keep_previous=False)
+        assert version is None and rows == refresh.read_aggregate(spark, out, "hourly").count() > 0
+    assert refresh.latest_complete(spark, out + "/agg_hourly").endswith("v=0002")
+
+
+def test_failed_load_keeps_the_earlier_star(spark, tables, monkeypatch):
+    feed_file, txn_raw = tables
+    root = _new_root()
+    before = _rows(load.load_star_schema(spark, feed_file, txn_raw, root, rate=1.0))
+    build = star.build_fact_transactions
+    lost = lambda *args, **options: build(*args, **options).withColumn("dest_account_key", F.lit(-1).cast("long"))
+    monkeypatch.setattr(star, "build_fact_transactions", lost)
+    with pytest.raises(load.LoadVerificationFailed):
+        load.load_star_schema(spark, feed_file, txn_raw, root, rate=1.0, reset=True)
+    assert _rows(star_store.read_fact(spark, root)) == before
+
+
+def test_missing_types_take_keys_after_the_largest(spark):
+    existing = spark.createDataFrame([(1, "DEBIT")], "transaction_type_key smallint, type_name string")
+    seeded = star.seed_transaction_types(spark, existing)
+    assert _rows(seeded) == [(1, "DEBIT"), (2, "PAYMENT"), (3, "TRANSFER"), (4, "CASH_OUT"), (5, "CASH_IN")]
+    assert _rows(star.seed_transaction_types(spark, seeded)) == _rows(seeded)

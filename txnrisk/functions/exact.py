@@ -25,7 +25,7 @@ def round_ratio(num: Column, den: Column, scale: int, precision: int = 18) -> Co
     put back.  A null operand gives null.
     """
     n = num.cast("decimal(38,6)")
-    d = den.cast("decimal(38,0)")
+    d = den.cast("decimal(38,6)")
     units = F.abs(n) * F.lit(Decimal(2 * 10**scale)) + d
     q = F.call_function("div", units, d * F.lit(Decimal(2)))
     signed = F.when(n < 0, -q).otherwise(q)

@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 
 from txnrisk.runtime import checkpoint, discard, stage
 
-MAX_ROUNDS = 64
-
 
 def money_edges(canonical: DataFrame) -> DataFrame:
     """Distinct directed (src, dst) account pairs, one per sender-receiver pair."""
@@ -29,7 +27,8 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every neighbour larger than a node to the smallest member of its neighbourhood."""
     adj = _both_ways(edges)
-    low = adj.groupBy("u").agg(F.min("v").alias("_m")).select("u", F.least("u", "_m").alias("m"))
+    # Written out, so that both sides of the join are plain tables and Spark can split a hub's key.
+    low = checkpoint(adj.groupBy("u").agg(F.min("v").alias("_m")).select("u", F.least("u", "_m").alias("m")))
     # Duplicates are left for the small-star round, which ends with one distinct.
     return adj.filter(F.col("v") > F.col("u")).join(low, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
 
@@ -37,7 +36,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
     smaller = _both_ways(edges).filter(F.col("v") < F.col("u"))
-    low = smaller.groupBy("u").agg(F.min("v").alias("m"))
+    low = checkpoint(smaller.groupBy("u").agg(F.min("v").alias("m")))
     leaves = (
         smaller.join(low, "u")
         .select(F.col("v").alias("a"), F.col("m").alias("b"))
@@ -72,15 +71,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     )
     spark = edges.sparkSession
     previous = None
-    for _ in range(MAX_ROUNDS):
+    while not _is_star_forest(current):
         current, path = stage(_small_star(_large_star(current)), "components")
         if previous is not None:
             discard(spark, previous)
         previous = path
-        if _is_star_forest(current):
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
     # After convergence every edge points from a node to its component's minimum.
     labels = current.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"))
     return nodes.join(labels, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
@@ -92,13 +87,15 @@ def account_components(canonical: DataFrame) -> DataFrame:
     edges = money_edges(canonical).select(F.col("src").alias("a"), F.col("dst").alias("b"))
     nodes = canonical.select(F.explode(F.array("orig_account_id", "dest_account_id")).alias("node")).distinct()
     comp = checkpoint(connected_components(nodes, edges))
-    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    sizes = checkpoint(comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size")))
     fraud_by_sender = (
         canonical.filter("is_fraud")
         .groupBy(F.col("orig_account_id").alias("node"))
         .agg(F.count(F.lit(1)).alias("_f"))
     )
-    fraud = comp.join(fraud_by_sender, "node").groupBy("component").agg(F.sum("_f").alias("component_fraud_rows"))
+    fraud = checkpoint(
+        comp.join(fraud_by_sender, "node").groupBy("component").agg(F.sum("_f").alias("component_fraud_rows"))
+    )
     return (
         comp.join(sizes, "component")
         .join(fraud, "component", "left")

@@ -141,13 +141,14 @@ def amount_outlier_for_account(canonical: DataFrame, min_history: int = 3, facto
 def balance_consistency_by_type(canonical: DataFrame) -> DataFrame:
     """Per type: rows whose balances do not move by the amount, and drained senders.
 
-    A sender is drained when a positive balance ends at zero.  Fraud in the feed is a
+    Money moves from sender to receiver, but a cash-in pays into the sender's account.  A sender is drained when a positive balance ends at zero.  Fraud in the feed is a
     transfer that empties the sender, so the fraud rate of drained rows against the rest is
     the signal; both rates are null when their side has no rows.
     """
     drained = (F.col("old_balance_orig") > 0) & (F.col("new_balance_orig") == 0)
-    orig_moved = F.col("old_balance_orig") - F.col("amount")
-    dest_moved = F.col("old_balance_dest") + F.col("amount")
+    sent = F.when(F.col("type_name") == "CASH_IN", -F.col("amount")).otherwise(F.col("amount"))
+    orig_moved = F.col("old_balance_orig") - sent
+    dest_moved = F.col("old_balance_dest") + sent
     agg = canonical.groupBy("type_name").agg(
         F.count(F.lit(1)).alias("total_transactions"),
         F.count_if(orig_moved != F.col("new_balance_orig")).alias("orig_mismatch_rows"),

@@ -117,9 +117,17 @@ def _duplicated_rows(df: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def _unresolved(fact: DataFrame, fk: str, dim: DataFrame, pk: str) -> DataFrame:
+    """Keys of the fact that the dimension lacks, with their rows.
+
+    The fact is counted per key before the join, so a hot key is one row there.
+    """
+    counted = fact.groupBy(fk).agg(F.count(F.lit(1)).alias("rows"))
+    return counted.join(dim.select(F.col(pk).alias(fk)), fk, "left_anti")
+
+
 def _missing_refs(fact: DataFrame, fk: str, dim: DataFrame, pk: str) -> DataFrame:
-    keys = dim.select(F.col(pk).alias(fk)).distinct()
-    return fact.select(fk).join(keys, fk, "left_anti").agg(F.count(F.lit(1)).alias("violations"))
+    return _unresolved(fact, fk, dim, pk).agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("violations"))
 
 
 def key_audit(
@@ -153,14 +161,22 @@ def key_audit(
 
 def orphan_fact_rows(fact: DataFrame, accounts: DataFrame) -> DataFrame:
     """Fact rows whose sender key has no account row, and the number of such keys."""
-    keys = accounts.select(F.col("account_key").alias("orig_account_key")).distinct()
-    orphans = fact.select("orig_account_key").join(keys, "orig_account_key", "left_anti")
-    return orphans.agg(
-        F.count(F.lit(1)).alias("orphan_rows"),
-        F.count_distinct("orig_account_key").alias("orphan_keys"),
+    return _unresolved(fact, "orig_account_key", accounts, "account_key").agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("orphan_rows"),
+        F.count("orig_account_key").alias("orphan_keys"),
     )
 
 
+def unresolved_fact_rows(fact: DataFrame, accounts: DataFrame, types: DataFrame) -> dict[str, int]:
+    """Fact rows whose sender, receiver or type key has no dimension row, by key column."""
+    references = [
+        ("orig_account_key", accounts, "account_key"),
+        ("dest_account_key", accounts, "account_key"),
+        ("transaction_type_key", types, "transaction_type_key"),
+    ]
+    return {fk: _missing_refs(fact, fk, dim, pk).first()[0] for fk, dim, pk in references}
+
+
 def verify_load(fact: DataFrame, accounts: DataFrame, types: DataFrame, expected_min_rows: int = 0) -> DataFrame:
     """Post-load counts and status: 'fail' on orphan senders or a type count other than 5,
     'warn' on a short load, else 'ok'.  One row."""

@@ -8,94 +8,67 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions import round_ratio
+from txnrisk.runtime import checkpoint
+from txnrisk.schema import TRANSACTION_TYPES
 
-# Catalogs up to this size are turned into one scan of conditional aggregates.
-INLINE_RULE_LIMIT = 500
 
+def _cells(canonical: DataFrame, rules: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Transactions summed per type and amount interval, and the rules in numbers of intervals.
 
-def rule_matches(rule_type, rule_min, rule_max):
-    """Row predicate of one rule: its type (or any), amount at least min and below max."""
-    cond = F.lit(True)
-    if rule_type is not None:
-        cond = cond & (F.col("type_name") == F.lit(rule_type))
-    if rule_min is not None:
-        cond = cond & (F.col("amount") >= F.lit(rule_min))
-    if rule_max is not None:
-        cond = cond & (F.col("amount") < F.lit(rule_max))
-    return cond
-
-
-def _fraud_totals():
-    return [
-        F.count_if(F.col("is_fraud")).alias("_all_fraud"),
-        F.sum(F.when(F.col("is_fraud"), F.col("amount"))).alias("_all_fraud_amt"),
-    ]
-
-
-def _per_rule_counts_inline(canonical: DataFrame, rules: list) -> DataFrame:
-    aggs = _fraud_totals()
-    structs = []
-    for r in rules:
-        m = rule_matches(r.type_name, r.min_amount, r.max_amount)
-        i = r.rule_id
-        aggs += [
-            F.count_if(m).alias(f"n_{i}"),
-            F.count_if(m & F.col("is_fraud")).alias(f"h_{i}"),
-            F.sum(F.when(m & F.col("is_fraud"), F.col("amount"))).alias(f"a_{i}"),
-        ]
-        structs.append(
-            F.struct(
-                F.lit(i).cast("long").alias("rule_id"),
-                F.col(f"n_{i}").alias("rows_to_review"),
-                F.col(f"h_{i}").alias("hits"),
-                F.col(f"a_{i}").alias("hit_amount"),
-            )
+    The intervals begin at the rules' own bounds, so each lies inside or outside a rule as a whole.
+    """
+    bounds = F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.array_compact(F.array("min_amount", "max_amount"))))))
+    edges = rules.agg(bounds.alias("edges"))  # one row
+
+    def interval(amount):
+        return F.size(F.filter("edges", lambda edge: edge <= amount))
+
+    fraud_amount = F.when(F.col("is_fraud"), F.col("amount"))
+    cells = (
+        canonical.select("type_name", "amount", "is_fraud")
+        .crossJoin(F.broadcast(edges))
+        .groupBy("type_name", interval(F.col("amount")).alias("interval"))
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if("is_fraud").alias("fraud"),
+            F.coalesce(F.sum(fraud_amount), F.lit(Decimal("0.00"))).alias("fraud_amount"),
         )
-    one = canonical.agg(*aggs)
-    return one.select("_all_fraud", "_all_fraud_amt", F.inline(F.array(*structs)))
-
-
-def _per_rule_counts_joined(canonical: DataFrame, rules: DataFrame) -> DataFrame:
-    cond = (
-        (F.col("r.type_name").isNull() | (F.col("r.type_name") == F.col("t.type_name")))
-        & (F.col("r.min_amount").isNull() | (F.col("t.amount") >= F.col("r.min_amount")))
-        & (F.col("r.max_amount").isNull() | (F.col("t.amount") < F.col("r.max_amount")))
     )
-    matched = canonical.alias("t").join(rules.alias("r"), cond).groupBy(F.col("r.rule_id").alias("rule_id")).agg(
-        F.count(F.lit(1)).alias("rows_to_review"),
-        F.count_if(F.col("t.is_fraud")).alias("hits"),
-        F.sum(F.when(F.col("t.is_fraud"), F.col("t.amount"))).alias("hit_amount"),
+    every_type = F.array(*map(F.lit, TRANSACTION_TYPES))
+    ranges = rules.crossJoin(F.broadcast(edges)).select(
+        "rule_id",
+        F.explode(F.when(F.col("type_name").isNull(), every_type).otherwise(F.array("type_name"))).alias("type_name"),
+        F.when(F.col("min_amount").isNull(), 0).otherwise(interval(F.col("min_amount"))).alias("first"),
+        F.when(F.col("max_amount").isNotNull(), interval(F.col("max_amount"))).alias("end"),
     )
-    totals = canonical.agg(*_fraud_totals())
-    return matched.crossJoin(totals)
+    return cells, ranges
 
 
 def rule_backtest(canonical: DataFrame, rules: DataFrame) -> DataFrame:
     """Per rule: rows to review, fraud hits, precision, case recall and dollar recall.
 
-    A review-rule catalog is small and fixed, so after a count check its rules become
-    conditional aggregates evaluated in a single scan of the transactions.  A larger catalog
-    falls back to a range join against the rules.
+    One scan sums the transactions per type and amount interval; rules of any number then meet
+    only those sums.  A rule that matches nothing has zero counts, and an empty catalog no rows.
     """
-    rule_cols = rules.select("rule_id", "type_name", "min_amount", "max_amount")
-    if rule_cols.count() <= INLINE_RULE_LIMIT:
-        counts = _per_rule_counts_inline(canonical, rule_cols.collect())
-    else:
-        counts = _per_rule_counts_joined(canonical, rule_cols)
-    joined = rule_cols.select("rule_id").join(counts, "rule_id", "left")
-    totals = counts.select("_all_fraud", "_all_fraud_amt").limit(1)
-    joined = joined.drop("_all_fraud", "_all_fraud_amt").crossJoin(totals)
-    n = F.coalesce(F.col("rows_to_review"), F.lit(0))
-    hits = F.coalesce(F.col("hits"), F.lit(0))
-    hit_amt = F.coalesce(F.col("hit_amount"), F.lit(Decimal("0.00")))
+    cells, ranges = _cells(canonical, rules.select("rule_id", "type_name", "min_amount", "max_amount"))
+    cells = checkpoint(cells)
+    matched = (
+        ranges.join(cells, "type_name")
+        .filter((F.col("interval") >= F.col("first")) & (F.col("end").isNull() | (F.col("interval") < F.col("end"))))
+        .groupBy("rule_id")
+        .agg(F.sum("rows").alias("n"), F.sum("fraud").alias("hits"), F.sum("fraud_amount").alias("hit_amount"))
+    )
+    totals = cells.agg(F.sum("fraud").alias("all_fraud"), F.sum("fraud_amount").alias("all_amount"))  # one row
+    joined = rules.select("rule_id").join(matched, "rule_id", "left").crossJoin(F.broadcast(totals))
+    joined = joined.fillna(0, ["n", "hits"]).withColumn("hit_amount", F.coalesce("hit_amount", F.lit(Decimal("0.00"))))
     hundred = F.lit(Decimal(100))
     return joined.select(
         "rule_id",
-        n.cast("bigint").alias("rows_to_review"),
-        hits.cast("bigint").alias("hits"),
-        F.when(n > 0, round_ratio(hits * hundred, n, 4)).alias("precision_pct"),
-        F.when(F.col("_all_fraud") > 0, round_ratio(hits * hundred, F.col("_all_fraud"), 4)).alias("case_recall_pct"),
-        F.when(F.col("_all_fraud") > 0, round_ratio(hit_amt * hundred, F.col("_all_fraud_amt"), 4)).alias(
+        F.col("n").cast("bigint").alias("rows_to_review"),
+        F.col("hits").cast("bigint").alias("hits"),
+        F.when(F.col("n") > 0, round_ratio(F.col("hits") * hundred, F.col("n"), 4)).alias("precision_pct"),
+        F.when(F.col("all_fraud") > 0, round_ratio(F.col("hits") * hundred, F.col("all_fraud"), 4)).alias("case_recall_pct"),
+        F.when(F.col("all_amount") > 0, round_ratio(F.col("hit_amount") * hundred, F.col("all_amount"), 4)).alias(
             "dollar_recall_pct"
         ),
     )

@@ -1,2 +1,2 @@
--- The 1000 raw rows with the smallest row_no.
-SELECT * FROM txn_raw ORDER BY row_no LIMIT 1000
+-- Without a limit: every raw row.
+SELECT * FROM txn_raw

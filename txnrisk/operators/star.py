@@ -50,7 +50,8 @@ def dense_number(df: DataFrame, order_col: str, key_name: str, start: int = 1, m
 def seed_transaction_types(spark: SparkSession, existing: DataFrame | None = None) -> DataFrame:
     """The type dimension: PAYMENT, TRANSFER, CASH_OUT, CASH_IN, DEBIT as keys 1-5.
 
-    With an ``existing`` dimension, its rows are kept and only missing names are added.
+    With an ``existing`` dimension, its rows are kept, and missing names are added in that order
+    with the keys after its largest one.
     """
     seed = spark.createDataFrame(
         [(i + 1, name) for i, name in enumerate(TRANSACTION_TYPES)],
@@ -58,9 +59,13 @@ def seed_transaction_types(spark: SparkSession, existing: DataFrame | None = Non
     )
     if existing is None:
         return seed
-    return existing.select("transaction_type_key", "type_name").unionByName(
-        seed.join(existing.select("type_name"), "type_name", "left_anti").select("transaction_type_key", "type_name")
+    missing = seed.join(existing.select("type_name"), "type_name", "left_anti")  # five rows at most
+    largest = existing.agg(F.coalesce(F.max("transaction_type_key"), F.lit(0)).alias("largest"))
+    place = F.row_number().over(Window.orderBy("transaction_type_key"))
+    added = missing.crossJoin(largest).select(
+        (F.col("largest") + place).cast("smallint").alias("transaction_type_key"), "type_name"
     )
+    return existing.select("transaction_type_key", "type_name").unionByName(added)
 
 
 def _account_slots(rows: DataFrame) -> DataFrame:

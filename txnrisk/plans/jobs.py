@@ -26,7 +26,7 @@ from txnrisk.operators import (
     velocity,
 )
 from txnrisk.plans import feed_load, findings, load, refresh, star_store, warehouse
-from txnrisk.runtime import fresh_dir
+from txnrisk.runtime import fresh_dir, stage
 from txnrisk.schema import DEFAULT_SAMPLE_RATE
 from txnrisk.sources import feed
 from txnrisk.streaming import feed_stream
@@ -78,12 +78,13 @@ def audit_file_headers(spark, tables_dir):
 
 
 def rejected_rows(spark, tables_dir):
-    """The quarantine: every feed row that is not canonical, with the first rule it breaks."""
-    return validation.rejected_rows(feed.read_feed_file(spark, tables_dir), feed.read_txn_raw(spark, tables_dir))
+    """Write the quarantine table and return it: every row that is not canonical, with the first rule it breaks."""
+    rejected = validation.rejected_rows(feed.read_feed_file(spark, tables_dir), feed.read_txn_raw(spark, tables_dir))
+    return stage(rejected, "quarantine")[0]
 
 
-def source_prefix(spark, tables_dir, limit: int = 1000):
-    """The first raw feed rows by position (before validation), for smoke loads."""
+def source_prefix(spark, tables_dir, limit: int | None = None):
+    """The first raw feed rows by position (before validation), for smoke loads; all without a limit."""
     return feed.source_prefix(feed.read_txn_raw(spark, tables_dir), limit)
 
 

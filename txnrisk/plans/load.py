@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.operators import quality, sampling, star, validation
-from txnrisk.plans import star_store, warehouse
+from txnrisk.plans import star_store
 from txnrisk.runtime import discard
-from txnrisk.schema import CANONICAL_SCHEMA, DEFAULT_SAMPLE_RATE
+from txnrisk.schema import CANONICAL_SCHEMA, DEFAULT_SAMPLE_RATE, FACT_SCHEMA
 
 
 class LoadRefused(RuntimeError):
@@ -92,12 +92,20 @@ def load_star_schema(
     fact = star.build_fact_transactions(star.assign_transaction_keys(kept, materialize=False), accounts, types)
     fact_path = star_store.write_part(_by_hour(fact), root, "fact_transactions", load_id)
     star_store.write_part(kept.select("file_name").distinct(), root, "_files", load_id)
+    _verify_part(spark, fact_path, accounts, types)
     max_account, max_txn = _part_maxima(spark, account_path, fact_path, 0, 0)
     star_store.commit_load(spark, root, load_id, seq, True, max_account, max_txn)
     _drop_staging(spark, root, load_id)
     return _verified_fact(spark, root, expected_min_rows)
 
 
+def _verify_part(spark: SparkSession, fact_path: str, accounts: DataFrame, types: DataFrame) -> None:
+    """Fail before the load is committed, so that readers keep the earlier star."""
+    missing = quality.unresolved_fact_rows(spark.read.schema(FACT_SCHEMA).parquet(fact_path), accounts, types)
+    if any(missing.values()):
+        raise LoadVerificationFailed(f"fact rows without a dimension row: {missing}")
+
+
 def _verified_fact(spark: SparkSession, root: str, expected_min_rows: int) -> DataFrame:
     fact = star_store.read_fact(spark, root)
     accounts, types = star_store.read_accounts(spark, root), star_store.read_types(spark, root)
@@ -147,6 +155,7 @@ def incremental_star_load(
     fact = star.build_fact_transactions(keyed, all_accounts, types)
     fact_path = star_store.write_part(_by_hour(fact), root, "fact_transactions", load_id)
     star_store.write_part(kept.select("file_name").distinct(), root, "_files", load_id)
+    _verify_part(spark, fact_path, all_accounts, types)
     new_max_account, new_max_txn = _part_maxima(spark, account_path, fact_path, max_account, max_txn)
     star_store.commit_load(spark, root, load_id, seq, False, new_max_account, new_max_txn)
     _drop_staging(spark, root, load_id)
@@ -177,7 +186,3 @@ def load_in_batches(
         for _ in range(2 if rerun_each else 1):
             fact = incremental_star_load(spark, feed_file, txn_raw, root, batch, rate)
     return fact
-
-
-def star_exists(spark: SparkSession, root: str) -> bool:
-    return warehouse.exists(spark, f"{root}/_loads")

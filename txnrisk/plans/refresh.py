@@ -8,6 +8,7 @@ write leaves the old version in place.
 
 from __future__ import annotations
 
+import logging
 import re
 import time
 
@@ -19,6 +20,8 @@ from txnrisk.functions import round_ratio
 from txnrisk.operators import overview, segments
 from txnrisk.plans import star_store, warehouse
 
+logger = logging.getLogger(__name__)
+
 AGGREGATES = {"hourly": "agg_hourly", "segment": "agg_segment", "velocity": "agg_velocity"}
 REFRESH_ORDER = ["hourly", "segment", "velocity"]
 
@@ -133,24 +136,19 @@ def refresh_aggregate(
 ) -> tuple[int | None, int]:
     """Recompute one aggregate; return (new version or None, rows written).
 
-    With ``keep_previous`` the result goes to a new version folder (one above the highest
-    existing folder unless ``next_version`` is given).  Otherwise it is written in place to the
-    table's ``current`` folder, which readers wait for; this library never deletes files it did
-    not write in the same run, so an existing ``current`` folder makes the refresh fail.
+    The result goes to a new version folder, one above the highest existing one unless
+    ``next_version`` is given, and replaces the table for readers once it is complete.  Without
+    ``keep_previous`` no version number is returned, as callers then have no earlier version to
+    go back to.  Files of earlier runs are never deleted here.
     """
     if name not in AGGREGATES:
         raise ValueError(f"unknown aggregate {name!r}")
     table_dir = f"{out_root}/{AGGREGATES[name]}"
     df = compute_aggregate(spark, star_root, name)
-    if keep_previous:
-        version = next_version or (max(version_numbers(spark, table_dir), default=0) + 1)
-        path = publish_version(df, table_dir, version)
-    else:
-        version = None
-        path = f"{table_dir}/current"
-        df.write.mode("errorifexists").parquet(path)
+    version = next_version or (max(version_numbers(spark, table_dir), default=0) + 1)
+    path = publish_version(df, table_dir, version)
     rows = spark.read.parquet(path).count()
-    return version, rows
+    return (version if keep_previous else None), rows
 
 
 def refresh_aggregates(
@@ -167,5 +165,6 @@ def refresh_aggregates(
             _, rows = refresh_aggregate(spark, star_root, out_root, name, keep_previous)
             results.append((name, "ok", rows, time.monotonic() - started))
         except Exception:  # one aggregate's failure must not stop the others
+            logger.exception("refreshing aggregate %s failed", name)
             results.append((name, "failed", None, time.monotonic() - started))
     return spark.createDataFrame(results, STATUS_SCHEMA)
