@@ -24,19 +24,20 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     )
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, split_hubs: bool) -> DataFrame:
     """Link every neighbour larger than a node to the smallest member of its neighbourhood."""
     adj = _both_ways(edges)
-    # Written out, so that both sides of the join are plain tables and Spark can split a hub's key.
-    low = checkpoint(adj.groupBy("u").agg(F.min("v").alias("_m")).select("u", F.least("u", "_m").alias("m")))
+    low = adj.groupBy("u").agg(F.min("v").alias("_m")).select("u", F.least("u", "_m").alias("m"))
+    low = checkpoint(low) if split_hubs else low
     # Duplicates are left for the small-star round, which ends with one distinct.
     return adj.filter(F.col("v") > F.col("u")).join(low, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, split_hubs: bool) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
     smaller = _both_ways(edges).filter(F.col("v") < F.col("u"))
-    low = checkpoint(smaller.groupBy("u").agg(F.min("v").alias("m")))
+    low = smaller.groupBy("u").agg(F.min("v").alias("m"))
+    low = checkpoint(low) if split_hubs else low
     leaves = (
         smaller.join(low, "u")
         .select(F.col("v").alias("a"), F.col("m").alias("b"))
@@ -57,12 +58,16 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return two_centres.isEmpty() and chained.isEmpty()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, split_hubs: bool = True) -> DataFrame:
     """(node, component) for every node, the component named by its smallest node.
 
     Alternating large-star and small-star rounds (Kiveris et al., "Connected Components in
     MapReduce and Beyond", 2014) turn every component into a star around its minimum in a
     logarithmic number of rounds.  ``edges`` has columns (a, b); direction is ignored.
+
+    With ``split_hubs`` each round writes out the summed side of its joins.  Both sides are then
+    plain tables, and Spark can split the key of a node that holds a large part of all edges;
+    graphs without such nodes are faster without.
     """
     current = checkpoint(
         edges.filter(F.col("a") != F.col("b"))
@@ -72,7 +77,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     spark = edges.sparkSession
     previous = None
     while not _is_star_forest(current):
-        current, path = stage(_small_star(_large_star(current)), "components")
+        current, path = stage(_small_star(_large_star(current, split_hubs), split_hubs), "components")
         if previous is not None:
             discard(spark, previous)
         previous = path
