@@ -188,10 +188,10 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
     candidate_edges = checkpoint(_candidate_edges(sets))
     nodes = sets.select("node", "n_shingles")
     members = candidate_edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    candidates = checkpoint(connected_components(members, candidate_edges).join(nodes, "node"))
+    candidates = checkpoint(connected_components(members, candidate_edges, split_hubs=False).join(nodes, "node"))
     edges = checkpoint(_linked_edges(docs, candidates))
     # Written out, so that Spark can split the join when copies are a large part of all rows.
-    components = checkpoint(connected_components(sets.select("node"), edges).join(sets.drop("samples"), "node"))
+    components = checkpoint(connected_components(sets.select("node"), edges, split_hubs=False).join(sets.drop("samples"), "node"))
     return described.drop("samples").join(components, digest, "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
     )
