@@ -1,6 +1,8 @@
 """Rule back-tests of any catalog size, exact shares of small sums, and directions of money."""
 
 from decimal import Decimal
+from fractions import Fraction
+from random import Random
 
 from txnrisk.operators import patterns, rules, segments
 
@@ -43,3 +45,34 @@ def test_cash_in_pays_into_the_senders_account(spark):
     rows = [(t, 10, 50, 60 if t == "CASH_IN" else 40, 20, 10 if t == "CASH_IN" else 30, False) for t in ("CASH_IN", "TRANSFER", "DEBIT")]
     found = patterns.balance_consistency_by_type(spark.createDataFrame(rows, names)).collect()
     assert [(r["orig_mismatch_rows"], r["dest_mismatch_rows"]) for r in found] == [(0, 0)] * 3
+
+
+def test_rule_order_equals_turns_over_all_rows(spark):
+    random = Random(3)
+    types = ["TRANSFER", "CASH_OUT", "DEBIT"]
+    rows = [(random.choice(types), Decimal(random.randrange(20)), random.random() < 0.3) for _ in range(200)]
+    bound = lambda: random.choice([None, Decimal(random.randrange(20))])
+    catalog = [(i, random.choice([None, *types]), bound(), bound()) for i in range(12)]
+
+    def matches(rule, row):
+        _, name, least, below = rule
+        return name in (None, row[0]) and (least is None or row[1] >= least) and (below is None or row[1] < below)
+
+    expected, left, rest = [], rows, list(catalog)
+    while True:
+        turns = []
+        for rule in rest:
+            new = [r for r in left if matches(rule, r)]
+            hits = [r[1] for r in new if r[2]]
+            if hits:
+                turns.append((Fraction(len(hits), len(new)), len(hits), -rule[0], len(new), sum(hits)))
+        if not turns:
+            break
+        _, hits, rule_id, new, amount = max(turns)
+        expected.append((-rule_id, new, hits, amount))
+        left = [r for r in left if not matches(catalog[-rule_id], r)]
+        rest.remove(catalog[-rule_id])
+    found = rules.review_rule_order(spark.createDataFrame(rows, ROWS), spark.createDataFrame(catalog, RULES)).collect()
+    assert [tuple(r)[1:5] for r in found] == expected and len(expected) > 2
+    assert found[-1]["cumulative_rows"] == sum(e[1] for e in expected)
+    assert rules.review_rule_order(spark.createDataFrame([], ROWS), spark.createDataFrame(catalog, RULES)).isEmpty()

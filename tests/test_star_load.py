@@ -149,3 +149,12 @@ def test_missing_types_take_keys_after_the_largest(spark):
     seeded = star.seed_transaction_types(spark, existing)
     assert _rows(seeded) == [(1, "DEBIT"), (2, "PAYMENT"), (3, "TRANSFER"), (4, "CASH_OUT"), (5, "CASH_IN")]
     assert _rows(star.seed_transaction_types(spark, seeded)) == _rows(seeded)
+
+
+def test_files_without_kept_rows_are_recorded(spark, tables):
+    feed_file, txn_raw = tables
+    root = _new_root()
+    load.incremental_star_load(spark, feed_file, txn_raw.filter("false"), root, feed_file.select("file_id"))
+    accepted = validation.audit_file_headers(feed_file).filter("accepted").select("file_name")
+    assert _rows(star_store.loaded_file_names(spark, root)) == _rows(accepted)
+    assert load.incremental_star_load(spark, feed_file, txn_raw, root, feed_file.select("file_id")).isEmpty()

@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnrisk.runtime import checkpoint
+
 MAX_BLOCKS = 1 << 20
 MIN_BLOCK_WIDTH = 1 << 10
 
@@ -36,3 +38,17 @@ def max_before(df: DataFrame, order_col: str, value_col: str, out_col: str) -> D
         .withColumn(out_col, F.greatest(F.col("_prefix"), F.max(value_col).over(earlier_in_block)))
         .drop("_blk", "_prefix")
     )
+
+
+def number_by(df: DataFrame, order: list[Column], out_col: str) -> DataFrame:
+    """Add ``out_col``: each row's place, from 1, in ``order``, which must leave no ties.
+
+    Rows are sorted into ranges and written once; each range is then numbered on its own and
+    starts after the sizes of the ranges before it, one row per task of the write.
+    """
+    ranges = checkpoint(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = ranges.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    place = F.col("_offset") + F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return ranges.join(F.broadcast(offsets), "_range").withColumn(out_col, place).drop("_range", "_offset")

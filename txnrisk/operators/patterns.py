@@ -12,10 +12,12 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions import pct, round_ratio
+from txnrisk.operators.ordered import number_by
+from txnrisk.runtime import checkpoint
 
 
 def fan_in_then_cash_out(canonical: DataFrame, window_steps: int = 24, min_inbound: int = 2) -> DataFrame:
@@ -168,3 +170,135 @@ def balance_consistency_by_type(canonical: DataFrame) -> DataFrame:
         F.when(d > 0, pct(df_, d, 4)).alias("drained_fraud_rate_pct"),
         F.when(n - d > 0, pct(F.col("_fraud") - df_, n - d, 4)).alias("other_fraud_rate_pct"),
     )
+
+
+def double_postings(canonical: DataFrame) -> DataFrame:
+    """Transactions posted more than once with equal values, and the amount counted too often."""
+    values = [c for c in canonical.columns if c != "source_row_id"]
+    postings = canonical.groupBy(*values).agg(F.array_sort(F.collect_list("source_row_id")).alias("_ids"))
+    copies = F.size("_ids").cast("bigint")
+    return postings.filter(copies > 1).select(
+        F.col("_ids")[0].alias("first_row_id"),
+        F.slice("_ids", F.lit(2), F.size("_ids")).alias("repeat_row_ids"),
+        copies.alias("copies"),
+        "step",
+        "type_name",
+        "orig_account_id",
+        "dest_account_id",
+        "amount",
+        ((copies - 1) * F.col("amount")).cast("decimal(28,2)").alias("excess_amount"),
+        "is_fraud",
+    )
+
+
+def inbound_then_outbound_velocity(canonical: DataFrame, hours: int = 24) -> DataFrame:
+    """Accounts that receive transfers and cash out at most ``hours`` later, ranked by what passes through.
+
+    Each transfer or cash-out with a partner in that time counts once.  ``passed_amount`` is the
+    smaller of the two sums.
+    """
+    if hours < 0:
+        raise ValueError("hours must be at least 0")
+    inbound = F.col("type_name") == "TRANSFER"
+    per_step = (
+        canonical.filter(F.col("type_name").isin("TRANSFER", "CASH_OUT"))
+        .groupBy(F.when(inbound, F.col("dest_account_id")).otherwise(F.col("orig_account_id")).alias("account_id"), "step")
+        .agg(
+            F.count_if(inbound).alias("_in"),
+            F.sum(F.when(inbound, F.col("amount"))).alias("_in_amount"),
+            F.count_if(~inbound).alias("_out"),
+            F.sum(F.when(~inbound, F.col("amount"))).alias("_out_amount"),
+        )
+    )
+    by_step = Window.partitionBy("account_id").orderBy("step")
+    matched = per_step.select(
+        "*",
+        (F.sum("_out").over(by_step.rangeBetween(0, hours)) > 0).alias("_leaves"),
+        F.max(F.when(F.col("_in") > 0, F.col("step"))).over(by_step.rangeBetween(-hours, 0)).alias("_came"),
+    )
+    leaves, came = F.col("_leaves"), F.col("_came").isNotNull()
+    accounts = (
+        matched.groupBy("account_id")
+        .agg(
+            F.sum(F.when(leaves, F.col("_in"))).alias("inbound_transfers"),
+            F.sum(F.when(leaves, F.col("_in_amount"))).cast("decimal(28,2)").alias("inbound_amount"),
+            F.sum(F.when(came, F.col("_out"))).alias("cash_outs"),
+            F.sum(F.when(came, F.col("_out_amount"))).cast("decimal(28,2)").alias("cash_out_amount"),
+            F.min(F.when(F.col("_out") > 0, F.col("step") - F.col("_came"))).alias("shortest_lag_steps"),
+        )
+        .filter("shortest_lag_steps is not null")
+        .withColumn("passed_amount", F.least("inbound_amount", "cash_out_amount"))
+    )
+    return number_by(accounts, [F.col("passed_amount").desc(), F.col("account_id").asc()], "rank").select(
+        F.col("rank").cast("bigint"),
+        "account_id",
+        "inbound_transfers",
+        "inbound_amount",
+        "cash_outs",
+        "cash_out_amount",
+        "passed_amount",
+        F.col("shortest_lag_steps").cast("int"),
+    )
+
+
+def fraud_feature_table(canonical: DataFrame, window_steps: int = 24) -> DataFrame:
+    """Each transaction with what was known of its accounts in the ``window_steps`` hours before its own.
+
+    Rows of the same hour are never counted, and only ``is_fraud``, the label, depends on labels.
+    Histories are windows over sums per account and hour.  Those without any earlier row, and pairs
+    of accounts seen in one hour only, are left out of the tables that rows are joined with.
+    """
+    if window_steps < 1:
+        raise ValueError("window_steps must be at least 1")
+    zero = F.lit(Decimal("0.00")).cast("decimal(18,2)")
+    one, none = F.lit(1), F.lit(0)
+    sent = [one.alias("sent"), F.col("amount").alias("sent_amount"), none.alias("received"), zero.alias("received_amount")]
+    received = [none.alias("sent"), zero.alias("sent_amount"), one.alias("received"), F.col("amount").alias("received_amount")]
+    sides = canonical.select(
+        "step",
+        F.inline(
+            F.array(
+                F.struct(F.col("orig_account_id").alias("account_id"), *sent),
+                F.struct(F.col("dest_account_id").alias("account_id"), *received),
+            )
+        ),
+    )
+    sums = ["sent", "sent_amount", "received", "received_amount"]
+    per_step = sides.groupBy("account_id", "step").agg(*(F.sum(c).alias(c) for c in sums))
+    before = Window.partitionBy("account_id").orderBy("step").rangeBetween(-window_steps, -1)
+    history = checkpoint(
+        per_step.select("account_id", "step", *(F.sum(c).over(before).alias(c) for c in sums)).filter("sent is not null")
+    )
+    first_steps = checkpoint(
+        canonical.groupBy("orig_account_id", "dest_account_id")
+        .agg(F.min("step").alias("_first"), F.max("step").alias("_last"))
+        .filter("_first < _last")
+        .drop("_last")
+    )
+
+    def of(side: str, account: str, columns: list[str]) -> DataFrame:
+        return history.select(F.col("account_id").alias(account), "step", *(F.col(c).alias(f"{side}_{c}") for c in columns))
+
+    def count(name: str) -> Column:
+        return F.coalesce(name, F.lit(0)).cast("bigint")
+
+    def amount(name: str) -> Column:
+        return F.coalesce(name, zero).cast("decimal(28,2)").alias(name)
+
+    return (
+        canonical.join(of("sender", "orig_account_id", sums), ["orig_account_id", "step"], "left")
+        .join(of("receiver", "dest_account_id", sums[2:]), ["dest_account_id", "step"], "left")
+        .join(first_steps, ["orig_account_id", "dest_account_id"], "left")
+        .select(
+            "source_row_id",
+            count("sender_sent").alias("sender_sent_rows"),
+            amount("sender_sent_amount"),
+            count("sender_received").alias("sender_received_rows"),
+            amount("sender_received_amount"),
+            count("receiver_received").alias("receiver_received_rows"),
+            amount("receiver_received_amount"),
+            (F.col("_first").isNull() | (F.col("_first") == F.col("step"))).alias("first_contact"),
+            ((F.col("old_balance_orig") > 0) & (F.col("new_balance_orig") == 0)).alias("drains_sender"),
+            "is_fraud",
+        )
+    )

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from decimal import Decimal
+from fractions import Fraction
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +14,11 @@ from txnrisk.functions import round_ratio
 from txnrisk.runtime import checkpoint
 from txnrisk.schema import TRANSACTION_TYPES
 
+RULE_ORDER_SCHEMA = (
+    "position int, rule_id bigint, new_rows bigint, new_hits bigint, new_fraud_amount decimal(28,2), "
+    "cumulative_rows bigint, cumulative_hits bigint"
+)
+
 
 def _cells(canonical: DataFrame, rules: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Transactions summed per type and amount interval, and the rules in numbers of intervals.
@@ -72,3 +80,53 @@ def rule_backtest(canonical: DataFrame, rules: DataFrame) -> DataFrame:
             "dollar_recall_pct"
         ),
     )
+
+
+def review_rule_order(canonical: DataFrame, rules: DataFrame) -> DataFrame:
+    """Rules in the order in which each adds the most precise new catches.
+
+    Each turn takes the rule with the highest share of fraud among the rows that no earlier rule
+    matches; ties go to more new hits, then to the lower rule_id.  It ends when no rule has a new hit.
+
+    The turns run over sums per type and amount interval.  Their number is bounded by the rule
+    catalog, at most ten for each rule, and does not grow with the transactions.
+    """
+    cells, ranges = _cells(canonical, rules.select("rule_id", "type_name", "min_amount", "max_amount"))
+    open_cells: dict[tuple[str, int], tuple[int, int, Decimal]] = {
+        (c["type_name"], c["interval"]): (c["rows"], c["fraud"], c["fraud_amount"]) for c in cells.collect()
+    }
+    last = max((interval for _, interval in open_cells), default=-1) + 1
+    spans: dict[int, list[tuple[str, int, int]]] = {}
+    for r in ranges.collect():
+        end = last if r["end"] is None else r["end"]
+        spans.setdefault(r["rule_id"], []).append((r["type_name"], r["first"], max(r["first"], end)))
+
+    chosen, all_rows, all_hits = [], 0, 0
+    while True:
+        nothing = (0, 0, Decimal(0))
+        running = {
+            t: list(accumulate((open_cells.get((t, i), nothing) for i in range(last)), _add, initial=nothing))
+            for t in TRANSACTION_TYPES
+        }
+        best = None
+        for rule_id, parts in spans.items():
+            new = nothing
+            for t, first, end in parts:
+                if t in running and first < end:
+                    new = _add(new, (b - a for a, b in zip(running[t][min(first, last)], running[t][min(end, last)], strict=True)))
+            if new[1]:
+                rank = (Fraction(new[1], new[0]), new[1], -rule_id)
+                best = max(best or (rank, new), (rank, new))
+        if best is None:
+            break
+        (_, _, negative_id), (rows, hits, amount) = best
+        all_rows, all_hits = all_rows + rows, all_hits + hits
+        chosen.append((len(chosen) + 1, -negative_id, rows, hits, amount, all_rows, all_hits))
+        for t, first, end in spans.pop(-negative_id):
+            for interval in range(first, end):
+                open_cells.pop((t, interval), None)
+    return canonical.sparkSession.createDataFrame(chosen, RULE_ORDER_SCHEMA)
+
+
+def _add(a: Iterable, b: Iterable) -> tuple:
+    return tuple(x + y for x, y in zip(a, b, strict=True))

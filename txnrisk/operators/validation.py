@@ -8,7 +8,9 @@ go to quarantine with the first rule they break.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.runtime import broadcast_if_small
@@ -31,20 +33,24 @@ REJECT_REASONS = [
 BALANCE_COLUMNS = ["oldbalanceOrg", "newbalanceOrig", "oldbalanceDest", "newbalanceDest"]
 
 
-def audit_file_headers(feed_file: DataFrame, expected: str = EXPECTED_HEADER) -> DataFrame:
-    """One verdict per delivered file: exact header, first delivery of its name, accepted.
+def first_deliveries(feed_file: DataFrame) -> DataFrame:
+    """file_id of the first delivery of each file name, with ``_first`` true.
 
     The first delivery of a name is the one received earliest, ties to the lowest file_id.
-    It is found with a ``min_by`` per name, which Spark combines map-side, and joined back on
-    the unique file_id, so a name delivered very many times never sits whole on one task.
+    It is found with a ``min_by`` per name, which Spark combines map-side, so a name delivered
+    very many times never sits whole on one task.
     """
     first_ids = feed_file.groupBy("file_name").agg(
         F.min_by(F.col("file_id"), F.struct("received_at", "file_id")).alias("file_id")
     ).select("file_id", F.lit(True).alias("_first"))
     # One row per file name, so the manifest's row count bounds it.
-    first_ids = broadcast_if_small(first_ids, bound=feed_file)
+    return broadcast_if_small(first_ids, bound=feed_file)
+
+
+def audit_file_headers(feed_file: DataFrame, expected: str = EXPECTED_HEADER) -> DataFrame:
+    """One verdict per delivered file: exact header, first delivery of its name, accepted."""
     return (
-        feed_file.join(first_ids, "file_id", "left")
+        feed_file.join(first_deliveries(feed_file), "file_id", "left")
         .select(
             "file_id",
             "file_name",
@@ -82,6 +88,14 @@ def row_rule_failures() -> list[tuple[str, object]]:
     ]
 
 
+def first_broken_rule(file_reason: Column) -> Column:
+    """``file_reason`` if there is one, else the first row rule broken, else null."""
+    reason = F.when(file_reason.isNotNull(), file_reason)
+    for name, failing in row_rule_failures():
+        reason = reason.when(failing, F.lit(name))
+    return reason
+
+
 def file_verdicts(feed_file: DataFrame) -> DataFrame:
     """file_id with the file-level reject reason, null for an accepted file."""
     audit = audit_file_headers(feed_file)
@@ -103,20 +117,16 @@ def classify_rows(feed_file: DataFrame, txn_raw: DataFrame) -> DataFrame:
     """
     verdicts = file_verdicts(feed_file).withColumn("_in_manifest", F.lit(True))
     verdicts = broadcast_if_small(verdicts, bound=feed_file)
-    reason = F.when(F.col("_in_manifest").isNull(), F.lit("file_header")).when(
-        F.col("file_reason").isNotNull(), F.col("file_reason")
-    )
-    for name, failing in row_rule_failures():
-        reason = reason.when(failing, F.lit(name))
+    file_reason = F.when(F.col("_in_manifest").isNull(), F.lit("file_header")).otherwise(F.col("file_reason"))
     return (
         txn_raw.join(verdicts, on="file_id", how="left")
-        .withColumn("reason", reason)
+        .withColumn("reason", first_broken_rule(file_reason))
         .drop("file_reason", "_in_manifest")
     )
 
 
-def to_canonical(valid_rows: DataFrame, keep_file_id: bool = False) -> DataFrame:
-    """Rename and type valid feed rows into the canonical transaction columns."""
+def to_canonical(valid_rows: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Rename and type valid feed rows into the canonical transaction columns, then ``extra`` ones."""
     cols = [
         F.col("row_no").alias("source_row_id"),
         F.col("step"),
@@ -131,9 +141,7 @@ def to_canonical(valid_rows: DataFrame, keep_file_id: bool = False) -> DataFrame
         (F.col("isFraud") == 1).alias("is_fraud"),
         (F.col("isFlaggedFraud") == 1).alias("is_flagged_fraud"),
     ]
-    if keep_file_id:
-        cols.append(F.col("file_id"))
-    return valid_rows.select(*cols)
+    return valid_rows.select(*cols, *extra)
 
 
 def validate_feed(feed_file: DataFrame, txn_raw: DataFrame, keep_file_id: bool = False) -> DataFrame:
@@ -142,7 +150,7 @@ def validate_feed(feed_file: DataFrame, txn_raw: DataFrame, keep_file_id: bool =
     With ``keep_file_id`` the feed file of each row is kept as a last column.
     """
     valid = classify_rows(feed_file, txn_raw).filter(F.col("reason").isNull())
-    return to_canonical(valid, keep_file_id)
+    return to_canonical(valid, ["file_id"] if keep_file_id else [])
 
 
 def rejected_rows(feed_file: DataFrame, txn_raw: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions import account_type, round_ratio, strip_unicode_space
 from txnrisk.operators.measures import measures_by
+from txnrisk.runtime import checkpoint
 
 
 def _pair_then_account(rows: DataFrame, account: str, other: str) -> DataFrame:
@@ -92,7 +93,8 @@ def account_lookup(requests: DataFrame, velocity: DataFrame, known_ids: DataFram
 
     The typed ID is stripped of Unicode white space and then matched exactly.  ``known_ids``
     holds every account ID of the dimension; only its IDs are read.  Requests repeat the same
-    hot IDs often, so both lookups are left joins that AQE may split on a skewed key.
+    hot IDs often, so each distinct ID is answered once.  The answers are written out before requests
+    are joined with them, as Spark splits a hot key between plain tables only.
     """
     req = requests.select("request_id", strip_unicode_space(F.col("account_id")).alias("lookup_id"))
     prof = velocity.select(
@@ -107,7 +109,9 @@ def account_lookup(requests: DataFrame, velocity: DataFrame, known_ids: DataFram
         "last_step",
     )
     known = known_ids.select(F.col("account_id").alias("lookup_id")).distinct().withColumn("_known", F.lit(True))
-    out = req.join(prof, "lookup_id", "left").join(known, "lookup_id", "left")
+    asked = req.select("lookup_id").filter("lookup_id is not null").distinct()
+    answers = checkpoint(asked.join(prof, "lookup_id", "left").join(known, "lookup_id", "left"))
+    out = req.join(answers, "lookup_id", "left")
     status = (
         F.when(F.col("_sends"), F.lit("found")).when(F.col("_known"), F.lit("no_outbound")).otherwise(F.lit("unknown"))
     )

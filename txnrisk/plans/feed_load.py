@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txnrisk.operators import validation
 from txnrisk.schema import CANONICAL_SCHEMA
+from txnrisk.sources import csv
 
 
 def write_validated_feed(feed_file: DataFrame, txn_raw: DataFrame, out_dir: str) -> tuple[str, str]:
@@ -28,3 +30,15 @@ def write_validated_feed(feed_file: DataFrame, txn_raw: DataFrame, out_dir: str)
 
 def read_canonical(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CANONICAL_SCHEMA).parquet(path)
+
+
+def write_validated_exports(exports: DataFrame, out_dir: str) -> DataFrame:
+    """Write every line of whole CSV files once, as ``valid=true`` and ``valid=false`` folders.
+
+    The first folder is the canonical table in the feed's own columns, the second the quarantine with
+    file, line number, text and reason.  Returns the written lines.
+    """
+    lines = csv.classify_lines(exports).withColumn("valid", F.col("reason").isNull())
+    path = f"{out_dir}/lines"
+    lines.write.mode("errorifexists").partitionBy("valid").parquet(path)
+    return exports.sparkSession.read.schema(lines.schema).parquet(path)

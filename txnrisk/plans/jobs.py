@@ -25,8 +25,8 @@ from txnrisk.operators import (
     validation,
     velocity,
 )
-from txnrisk.plans import feed_load, findings, load, refresh, star_store, warehouse
-from txnrisk.runtime import fresh_dir, stage
+from txnrisk.plans import dashboard, feed_load, findings, load, refresh, star_store, warehouse
+from txnrisk.runtime import checkpoint, fresh_dir, stage
 from txnrisk.schema import DEFAULT_SAMPLE_RATE
 from txnrisk.sources import feed
 from txnrisk.streaming import feed_stream
@@ -88,6 +88,14 @@ def source_prefix(spark, tables_dir, limit: int | None = None):
     return feed.source_prefix(feed.read_txn_raw(spark, tables_dir), limit)
 
 
+def csv_feed_validate(spark, tables_dir):
+    """Validate CSV exports, write their lines and quarantine, and return the canonical rows by file and line."""
+    lines = feed_load.write_validated_exports(feed.read_csv_export(spark, tables_dir), fresh_dir(spark, "csv-exports"))
+    place = ["file_id", "line_no"]
+    rows = validation.to_canonical(lines.filter("valid"), extra=place)
+    return rows.select(*place, *(c for c in rows.columns if c not in ("source_row_id", *place)))
+
+
 # --- hourly overview -------------------------------------------------------------------------
 
 
@@ -267,9 +275,9 @@ def assign_transaction_keys(spark, tables_dir, rate: float = DEFAULT_SAMPLE_RATE
 
 def build_fact_transactions(spark, tables_dir, rate: float = DEFAULT_SAMPLE_RATE):
     """The fact table: kept rows with sender, receiver and type keys resolved."""
-    kept = kept_rows(spark, tables_dir, rate)
+    kept = checkpoint(kept_rows(spark, tables_dir, rate))
     return star.build_fact_transactions(
-        star.assign_transaction_keys(kept), star.build_account_dimension(kept), star.seed_transaction_types(spark)
+        star.assign_transaction_keys(kept, materialize=False), star.build_account_dimension(kept), star.seed_transaction_types(spark)
     )
 
 
@@ -380,6 +388,12 @@ def load_star_schema(spark, tables_dir, rate: float = DEFAULT_SAMPLE_RATE, reset
     )
 
 
+def csv_star_load(spark, tables_dir, rate: float = DEFAULT_SAMPLE_RATE, reset: bool = False, limit: int | None = None):
+    """Load a new star from CSV exports, or from their first lines only, and return the written fact."""
+    exports = feed.read_csv_export(spark, tables_dir)
+    return load.load_csv_exports(spark, exports, fresh_dir(spark, "star"), rate, reset, limit)
+
+
 def incremental_star_load(spark, tables_dir, rate: float = DEFAULT_SAMPLE_RATE, batches: int = 3):
     """Append the feed to a new star in consecutive file batches, each submitted twice."""
     root = fresh_dir(spark, "star")
@@ -426,6 +440,15 @@ def key_audit(spark, tables_dir):
     )
 
 
+def serve_dashboard_reads(spark, tables_dir):
+    """Store the hourly, segment and velocity tables, then answer every dashboard read from them."""
+    root = _loaded_star(spark, tables_dir, rate=1.0)
+    out = f"{root}/warehouse"
+    for name in refresh.REFRESH_ORDER:
+        refresh.refresh_aggregate(spark, root, out, name)
+    return dashboard.dashboard_reads(spark, out, feed.read_lookup_requests(spark, tables_dir))
+
+
 def refresh_aggregate_versioned(spark, tables_dir, name: str = "velocity", keep_previous: bool = True):
     """Publish one aggregate as the version after the highest folder in the warehouse listing."""
     root = _loaded_star(spark, tables_dir, rate=1.0)
@@ -449,7 +472,8 @@ def refresh_aggregate_versioned(spark, tables_dir, name: str = "velocity", keep_
 
 def findings_run(spark, tables_dir, rate: float = DEFAULT_SAMPLE_RATE):
     """The seven findings result sets over the stored sample and the warehouse listing."""
-    return findings.findings_run(kept_rows(spark, tables_dir, rate), feed.read_store_listing(spark, tables_dir))
+    sample = checkpoint(kept_rows(spark, tables_dir, rate))  # read by six of the result sets
+    return findings.findings_run(sample, feed.read_store_listing(spark, tables_dir))
 
 
 # --- rules, patterns and the money-flow graph ---------------------------------------------------
@@ -460,6 +484,26 @@ def rule_backtest(spark, tables_dir):
     return rules.rule_backtest(canonical_rows(spark, tables_dir), feed.read_rule_catalog(spark, tables_dir))
 
 
+def review_rule_order(spark, tables_dir):
+    """Review rules in the order in which each adds the most precise new catches."""
+    return rules.review_rule_order(canonical_rows(spark, tables_dir), feed.read_rule_catalog(spark, tables_dir))
+
+
+def double_postings(spark, tables_dir):
+    """Transactions posted more than once, and the amount by which they overstate the volume."""
+    return patterns.double_postings(canonical_rows(spark, tables_dir))
+
+
+def inbound_then_outbound_velocity(spark, tables_dir, hours: int = 24):
+    """Likely mule accounts: transfers in and cash-outs within a few hours, ranked by amount."""
+    return patterns.inbound_then_outbound_velocity(canonical_rows(spark, tables_dir), hours)
+
+
+def fraud_feature_table(spark, tables_dir, window_steps: int = 24):
+    """Every transaction with what was known about its accounts before it, for fraud models."""
+    return patterns.fraud_feature_table(canonical_rows(spark, tables_dir), window_steps)
+
+
 def fan_in_then_cash_out(spark, tables_dir, window_steps: int = 24, min_inbound: int = 2):
     """Cash-outs by accounts that received several transfers shortly before."""
     return patterns.fan_in_then_cash_out(canonical_rows(spark, tables_dir), window_steps, min_inbound)
@@ -491,8 +535,8 @@ def fraud_exposure_hops(spark, tables_dir, max_hops: int = 2):
 def _streamed(spark, tables_dir) -> str:
     """Stream the raw feed through validation into a new deployment folder."""
     base = fresh_dir(spark, "stream")
-    manifest = feed.read_feed_file(spark, tables_dir)
-    feed_stream.stream_validate_feed(spark, tables_dir, manifest, base, file_glob="txn_raw.parquet")
+    read_manifest = lambda: feed.read_feed_file(spark, tables_dir)
+    feed_stream.stream_validate_feed(spark, tables_dir, read_manifest, base, file_glob="txn_raw.parquet")
     return base
 
 

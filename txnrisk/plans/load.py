@@ -1,8 +1,8 @@
-"""Loading the star schema: the whole-feed load and the incremental, restart-safe append.
+"""Loading the star schema: whole loads of the feed or of CSV exports, and the restart-safe append.
 
-Both loads validate the feed, keep the stratified sample, stage the kept rows once (so the
+All loads validate their input, keep the stratified sample, stage the kept rows once (so the
 several passes of key numbering read a written table, not the whole lineage again), write the
-account and fact parts, commit, and verify.
+account and fact parts, verify them, and commit.
 """
 
 from __future__ import annotations
@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.operators import quality, sampling, star, validation
-from txnrisk.plans import star_store
-from txnrisk.runtime import discard
-from txnrisk.schema import CANONICAL_SCHEMA, DEFAULT_SAMPLE_RATE, FACT_SCHEMA
+from txnrisk.plans import feed_load, star_store
+from txnrisk.runtime import broadcast_if_small, checkpoint, discard
+from txnrisk.schema import DEFAULT_SAMPLE_RATE, DIM_ACCOUNT_SCHEMA, FACT_SCHEMA, TRANSACTION_TYPES
+from txnrisk.sources import feed
 
 
 class LoadRefused(RuntimeError):
@@ -40,26 +41,18 @@ def _by_hour(fact: DataFrame) -> DataFrame:
     return fact.sortWithinPartitions("step")
 
 
-def _part_maxima(
-    spark: SparkSession, account_path: str, fact_path: str, account_floor: int, txn_floor: int
-) -> tuple[int, int]:
+def _part_maxima(accounts: DataFrame, fact: DataFrame, account_floor: int, txn_floor: int) -> tuple[int, int]:
     """Key maxima after a load: the larger of the previous maxima and this load's parts."""
-    acc = spark.read.parquet(account_path).agg(F.max("account_key")).first()[0]
-    txn = spark.read.parquet(fact_path).agg(F.max("transaction_key")).first()[0]
+    acc = accounts.agg(F.max("account_key")).first()[0]
+    txn = fact.agg(F.max("transaction_key")).first()[0]
     return max(account_floor, acc or 0), max(txn_floor, txn or 0)
 
 
-def _accepted_rows(feed_file: DataFrame, txn_raw: DataFrame) -> DataFrame:
-    """Canonical rows with the name of their feed file."""
-    names = feed_file.select("file_id", "file_name")
-    rows = validation.validate_feed(feed_file, txn_raw, keep_file_id=True)
-    return rows.join(names, "file_id")
-
-
 def _ensure_types(spark: SparkSession, root: str) -> DataFrame:
+    """The stored type dimension, completed first if it lacks any of the five types."""
     types = star_store.read_types(spark, root)
-    if types.isEmpty():
-        star_store.write_types(star.seed_transaction_types(spark), root)
+    if types.filter(F.col("type_name").isin(TRANSACTION_TYPES)).count() < len(TRANSACTION_TYPES):
+        star_store.write_types(star.seed_transaction_types(spark, types), root)
         types = star_store.read_types(spark, root)
     return types
 
@@ -78,23 +71,67 @@ def load_star_schema(
     Refuses a target whose fact already has rows unless ``reset``; a reset replaces facts and
     accounts and keeps the type dimension.  Fails when verification finds orphan keys.
     """
-    if not star_store.read_fact(spark, root).isEmpty() and not reset:
+    _refuse_filled(spark, root, reset)
+    files = validation.audit_file_headers(feed_file).filter("accepted").select("file_name")
+    rows = validation.validate_feed(feed_file, txn_raw)
+    return _write_load(spark, rows, files, root, rate, True, expected_min_rows)
+
+
+def load_csv_exports(
+    spark: SparkSession,
+    exports: DataFrame,
+    root: str,
+    rate: float = DEFAULT_SAMPLE_RATE,
+    reset: bool = False,
+    limit: int | None = None,
+) -> DataFrame:
+    """Load the star from whole CSV files (one a row of ``exports``); return the written fact.
+
+    Every line is validated and written once, rejected ones with their reason, in a new folder under
+    ``root/csv_lines``.  ``limit`` keeps the first lines of accepted files, invalid ones included,
+    before sampling; None and 0 keep all.  Otherwise as ``load_star_schema``.
+    """
+    _refuse_filled(spark, root, reset)
+    lines = feed_load.write_validated_exports(exports, f"{root}/csv_lines/{star_store.new_load_id()}")
+    accepted = feed.source_prefix(lines.filter("file_reason is null"), limit)
+    files = exports.select("file_id", "file_name").join(accepted.select("file_id").distinct(), "file_id")
+    rows = validation.to_canonical(accepted.filter("valid"))
+    return _write_load(spark, rows, files.select("file_name"), root, rate, True, 0)
+
+
+def _refuse_filled(spark: SparkSession, root: str, reset: bool) -> None:
+    if not reset and not star_store.read_fact(spark, root).isEmpty():
         raise LoadRefused(f"{root} already holds fact rows; pass reset=True to replace them")
+
+
+def _write_load(
+    spark: SparkSession, rows: DataFrame, files: DataFrame, root: str, rate: float, replace: bool, expected_min_rows: int
+) -> DataFrame:
+    """Sample canonical ``rows``, key them, write and verify the parts, and only then commit them.
+
+    ``files`` names the files that the load covers, those without kept rows included.  The load
+    replaces earlier accounts and facts, or appends to them with keys after their largest ones.
+    """
+    types = _ensure_types(spark, root)
     load_id = star_store.new_load_id()
     seq = star_store.next_load_seq(spark, root)
-    types = _ensure_types(spark, root)
-
-    rows = _accepted_rows(feed_file, txn_raw)
     kept = _stage(sampling.stratified_sample(rows, rate), root, load_id, "kept")
-    accounts = star.build_account_dimension(kept)
-    account_path = star_store.write_part(accounts, root, "dim_account", load_id)
-    accounts = spark.read.schema(accounts.schema).parquet(account_path)
-    fact = star.build_fact_transactions(star.assign_transaction_keys(kept, materialize=False), accounts, types)
+
+    old_accounts = None if replace else star_store.read_accounts(spark, root)
+    max_account, max_txn = (0, 0) if replace else star_store.key_maxima(spark, root)
+    new_accounts = star.build_account_dimension(kept, start=max_account + 1, exclude=old_accounts)
+    account_path = star_store.write_part(new_accounts, root, "dim_account", load_id)
+    new_accounts = spark.read.schema(DIM_ACCOUNT_SCHEMA).parquet(account_path)
+    accounts = new_accounts if replace else old_accounts.unionByName(new_accounts)
+
+    keyed = star.assign_transaction_keys(kept, start=max_txn + 1, materialize=False)
+    fact = star.build_fact_transactions(keyed, accounts, types)
     fact_path = star_store.write_part(_by_hour(fact), root, "fact_transactions", load_id)
-    star_store.write_part(kept.select("file_name").distinct(), root, "_files", load_id)
+    star_store.write_part(files.distinct(), root, "_files", load_id)
     _verify_part(spark, fact_path, accounts, types)
-    max_account, max_txn = _part_maxima(spark, account_path, fact_path, 0, 0)
-    star_store.commit_load(spark, root, load_id, seq, True, max_account, max_txn)
+    new_fact = spark.read.schema(FACT_SCHEMA).parquet(fact_path)
+    maxima = _part_maxima(new_accounts, new_fact, max_account, max_txn)
+    star_store.commit_load(spark, root, load_id, seq, replace, *maxima)
     _drop_staging(spark, root, load_id)
     return _verified_fact(spark, root, expected_min_rows)
 
@@ -129,37 +166,20 @@ def incremental_star_load(
     New accounts get keys after the current maximum in first-seen order, new facts keys after
     the current maximum in source order; existing keys never change.  Returns the whole fact.
     """
-    types = _ensure_types(spark, root)
-    load_id = star_store.new_load_id()
-    seq = star_store.next_load_seq(spark, root)
-
-    loaded = star_store.loaded_file_names(spark, root)
-    batch = batch_files.select("file_id").distinct()
-    rows = _accepted_rows(feed_file, txn_raw.join(batch, "file_id", "left_semi"))
-    rows = rows.join(loaded, "file_name", "left_anti")
-    kept = _stage(sampling.stratified_sample(rows, rate), root, load_id, "kept")
-    if kept.isEmpty():
-        # Nothing new: every file of the batch is loaded already, rejected, or empty.
-        _drop_staging(spark, root, load_id)
+    accepted = validation.audit_file_headers(feed_file).filter("accepted").select("file_id", "file_name")
+    files = checkpoint(
+        accepted.join(batch_files.select("file_id").distinct(), "file_id", "left_semi").join(
+            star_store.loaded_file_names(spark, root), "file_name", "left_anti"
+        )
+    )
+    first, last = files.agg(F.min("file_id"), F.max("file_id")).first()
+    if first is None:  # every file of the batch is loaded already or rejected
         return star_store.read_fact(spark, root)
-
-    old_accounts = star_store.read_accounts(spark, root)
-    max_account, max_txn = star_store.key_maxima(spark, root)
-
-    seen = old_accounts.select("account_id")
-    candidates = kept.select(*CANONICAL_SCHEMA.fieldNames())
-    new_accounts = star.build_account_dimension(candidates, start=max_account + 1, exclude=seen)
-    account_path = star_store.write_part(new_accounts, root, "dim_account", load_id)
-    all_accounts = old_accounts.unionByName(spark.read.schema(new_accounts.schema).parquet(account_path))
-    keyed = star.assign_transaction_keys(kept, start=max_txn + 1, materialize=False)
-    fact = star.build_fact_transactions(keyed, all_accounts, types)
-    fact_path = star_store.write_part(_by_hour(fact), root, "fact_transactions", load_id)
-    star_store.write_part(kept.select("file_name").distinct(), root, "_files", load_id)
-    _verify_part(spark, fact_path, all_accounts, types)
-    new_max_account, new_max_txn = _part_maxima(spark, account_path, fact_path, max_account, max_txn)
-    star_store.commit_load(spark, root, load_id, seq, False, new_max_account, new_max_txn)
-    _drop_staging(spark, root, load_id)
-    return _verified_fact(spark, root, 0)
+    # The range lets the scan skip row groups of other files.
+    lines = txn_raw.filter(F.col("file_id").between(first, last))
+    lines = lines.join(broadcast_if_small(files.select("file_id")), "file_id", "left_semi")
+    rows = validation.validate_feed(feed_file, lines)
+    return _write_load(spark, rows, files.select("file_name"), root, rate, False, 0)
 
 
 def load_in_batches(

@@ -96,6 +96,11 @@ REFERENCE_QUERIES = [
     "hourly_type_summary",
     "fraud_rate_by_account_pair_type",
     "balance_consistency_by_type",
+    "csv_feed_validate",
+    "double_postings",
+    "fraud_feature_table",
+    "inbound_then_outbound_velocity",
+    "serve_dashboard_reads",
 ]
 
 

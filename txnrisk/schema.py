@@ -76,6 +76,15 @@ TXN_RAW_SCHEMA = StructType(
 # The 11 CSV columns as typed by position, without the feed bookkeeping columns.
 CSV_SCHEMA = StructType([f for f in TXN_RAW_SCHEMA.fields if f.name in CSV_COLUMNS])
 
+CSV_EXPORT_SCHEMA = StructType(
+    [
+        StructField("file_id", LongType()),
+        StructField("file_name", StringType()),
+        StructField("received_at", TimestampType()),
+        StructField("content", StringType()),
+    ]
+)
+
 LOOKUP_REQUEST_SCHEMA = StructType(
     [
         StructField("request_id", LongType()),

@@ -1,6 +1,7 @@
 """Readers for the landed feed tables, the CSV exports and stored warehouse tables."""
 
 from txnrisk.sources.feed import (
+    read_csv_export,
     read_feed_file,
     read_lookup_requests,
     read_rule_catalog,
@@ -10,11 +11,13 @@ from txnrisk.sources.feed import (
     table_path,
     table_scan,
 )
-from txnrisk.sources.csv import csv_scan, header_audit
+from txnrisk.sources.csv import classify_lines, csv_scan, header_audit
 
 __all__ = [
+    "classify_lines",
     "csv_scan",
     "header_audit",
+    "read_csv_export",
     "read_feed_file",
     "read_lookup_requests",
     "read_rule_catalog",

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DecimalType, StringType
 
-from txnrisk.schema import CSV_SCHEMA, EXPECTED_HEADER
+from txnrisk.operators import validation
+from txnrisk.schema import CSV_COLUMNS, CSV_SCHEMA, EXPECTED_HEADER
+
+# A line's place in the feed is its file_id above these bits and its line number below them.
+LINE_BITS = 31
 
 
 def csv_scan(spark: SparkSession, path: str) -> DataFrame:
@@ -45,3 +50,58 @@ def header_audit(spark: SparkSession, path: str, expected: str = EXPECTED_HEADER
         "header",
         F.coalesce(F.col("header") == F.lit(expected), F.lit(False)).alias("header_ok"),
     )
+
+
+def _typed(text: Column, kind: DataType) -> Column:
+    """``text`` as a value of ``kind``; null when it is spelled otherwise or too large."""
+    if isinstance(kind, StringType):
+        return text
+    spelling = r"\A-?[0-9]+(\.[0-9]{1,2})?\z" if isinstance(kind, DecimalType) else r"\A[0-9]+\z"
+    return F.when(text.rlike(spelling), text.try_cast(kind))
+
+
+def classify_lines(exports: DataFrame, expected: str = EXPECTED_HEADER) -> DataFrame:
+    """Every non-empty line after the header of whole CSV files, typed by position.
+
+    ``exports`` holds one file a row: file_id, file_name, received_at, content.  Lines end at LF or
+    CR LF.  A field wholly inside double quotes loses them and may contain commas; nothing is
+    trimmed.  ``line_no`` counts every line of the file, the header being 1, and ``row_no`` orders
+    lines by file and line.  ``file_reason`` says why the whole file is rejected, and ``reason`` is
+    the first rule the line breaks: the file's, ``fields`` for a wrong number of fields, or a row
+    rule; both are null for good lines.
+    """
+    header = F.split("content", "\r?\n", 2)[0]
+    file_reason = F.when(header != expected, "file_header").when(F.col("_first").isNull(), "repeat_delivery")
+    firsts = validation.first_deliveries(exports.select("file_id", "file_name", "received_at"))
+    split = (
+        exports.select("file_id", "content")
+        .join(firsts, "file_id", "left")
+        .withColumn("file_reason", file_reason)  # once a file, not once a line
+        .select("file_id", "file_reason", F.posexplode(F.split("content", "\r?\n")).alias("_pos", "line"))
+        .filter("_pos > 0 and line != ''")
+        .withColumn("line_no", F.col("_pos") + 1)
+    )
+    # With a comma before the line, each match is one field and its comma.  Text that is left over
+    # follows a closing quote.
+    marked = F.concat(F.lit(","), "line")
+    fields = split.withColumn("_fields", F.regexp_extract_all(marked, F.lit(r',("[^"]*"|[^,]*)'), F.lit(0)))
+    whole = (F.size("_fields") == len(CSV_COLUMNS)) & (F.concat_ws("", "_fields") == marked)
+
+    def field(place: int) -> Column:
+        text = F.substring(F.get("_fields", F.lit(place)), 2, 1 << 30)
+        return F.when(whole, F.regexp_replace(text, r'(?s)\A"(.*)"\z', "$1"))
+
+    kinds = {f.name: f.dataType for f in CSV_SCHEMA.fields}
+    typed = fields.select(
+        (F.shiftleft("file_id", LINE_BITS) + F.col("line_no")).alias("row_no"),
+        "file_id",
+        "line_no",
+        "line",
+        "file_reason",
+        F.when(~whole, "fields").alias("_shape"),
+        # Spark copies expressions into those that use them, but not out of a generator: each field is
+        # parsed once, whatever number of rules reads it.
+        F.inline(F.array(F.struct(*(_typed(field(i), kinds[name]).alias(name) for i, name in enumerate(CSV_COLUMNS))))),
+    )
+    reason = validation.first_broken_rule(F.coalesce("file_reason", "_shape"))
+    return typed.withColumn("reason", reason).drop("_shape")

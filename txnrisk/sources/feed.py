@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnrisk.operators.star import dense_number
 from txnrisk.schema import (
+    CSV_EXPORT_SCHEMA,
     FEED_FILE_SCHEMA,
     LOOKUP_REQUEST_SCHEMA,
     RULE_CATALOG_SCHEMA,
@@ -37,6 +39,11 @@ def read_txn_raw(spark: SparkSession, root: str) -> DataFrame:
     return _read(spark, root, "txn_raw", TXN_RAW_SCHEMA)
 
 
+def read_csv_export(spark: SparkSession, root: str) -> DataFrame:
+    """One row per CSV file that lands as text: id, name, arrival time and the whole file."""
+    return _read(spark, root, "csv_export", CSV_EXPORT_SCHEMA)
+
+
 def read_lookup_requests(spark: SparkSession, root: str) -> DataFrame:
     return _read(spark, root, "lookup_request", LOOKUP_REQUEST_SCHEMA)
 
@@ -52,15 +59,15 @@ def read_store_listing(spark: SparkSession, root: str) -> DataFrame:
 def source_prefix(txn_raw: DataFrame, limit: int | None = None) -> DataFrame:
     """The first ``limit`` raw rows by feed position, before any validation or sampling.
 
-    0 or None means no limit.  Spark plans ``orderBy().limit()`` as a top-k
-    (TakeOrderedAndProject): each task keeps its own ``limit`` smallest rows and only those
-    reach the final merge, so the whole feed is never sorted.
+    0 or None means no limit.  Rows are numbered in parallel blocks of positions, so a large
+    limit is never gathered in one task.
     """
     if limit is None or limit == 0:
         return txn_raw
     if limit < 0:
         raise ValueError("limit must be 0, None or positive")
-    return txn_raw.orderBy(F.col("row_no")).limit(limit)
+    numbered = dense_number(txn_raw, "row_no", "_place", materialize=False)
+    return numbered.filter(F.col("_place") <= limit).select(txn_raw.columns)
 
 
 def table_scan(spark: SparkSession, root: str, name: str, columns: list[str] | None = None) -> DataFrame:
