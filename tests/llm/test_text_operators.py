@@ -268,29 +268,35 @@ def test_quality_gradients_agree_with_differences():
 
 def test_language_model_equals_a_plain_one(spark, docs, rows, empty):
     model = language_model.train(docs.filter("doc_id % 10 != 0"), language_model.model_folder(spark))
-    tokens = {i: ["<s>", *words(text), "</s>"] for i, text, *_ in rows}
-    pairs = Counter(pair for i, t in tokens.items() if i % 10 for pair in zip(t, t[1:]))
-    counts = Counter(w for i, t in tokens.items() if i % 10 for w in t[1:])
+    tokens = {i: ["<s>", "<s>", *words(text), "</s>"] for i, text, *_ in rows}
+    triples = Counter(triple for i, t in tokens.items() if i % 10 for triple in zip(t, t[1:], t[2:]))
+    counts = Counter(w for i, t in tokens.items() if i % 10 for w in t[2:])
+    pairs = Counter(triple[1:] for triple in triples)
     endings = Counter(w for _, w in pairs)
     of = lambda c: [sum(n == k for n in c.values()) for k in (1, 2, 3, 4)]
-    upper, lower = language_model.discounts(*of(pairs)), language_model.discounts(*of(endings))
+    lower = language_model.discounts(*of(endings))
     rest = sum(lower[min(n, 3)] for n in endings.values()) / len(pairs)
-    follow = {}
-    for (v, _), n in pairs.items():
-        total, spare = follow.get(v, (0, 0))
-        follow[v] = total + n, spare + upper[min(n, 3)]
+    levels = []
+    for grams in (pairs, triples):
+        taken, follow = language_model.discounts(*of(grams)), {}
+        for gram, n in grams.items():
+            total, spare = follow.get(gram[:-1], (0, 0))
+            follow[gram[:-1]] = total + n, spare + taken[min(n, 3)]
+        levels.append((grams, taken, follow))
     found = by_id(language_model.score_documents(docs, model))
     for i, t in tokens.items():
         score = base = 0.0
-        for v, w in zip(t, t[1:]):
+        for triple in zip(t, t[1:], t[2:]):
+            w = triple[-1]
             chance = (endings[w] - lower[min(endings[w], 3)]) / len(pairs) + rest / (len(counts) + 1)
-            if v in follow:
-                n = pairs[v, w]
-                chance = (n - upper[min(n, 3)] + follow[v][1] * chance) / follow[v][0]
+            for gram, (grams, taken, follow) in zip((triple[1:], triple), levels, strict=True):
+                if gram[:-1] in follow:
+                    total, spare = follow[gram[:-1]]
+                    chance = (grams[gram] - taken[min(grams[gram], 3)] + spare * chance) / total
             score += np.log10(chance)
             base += np.log10((counts[w] + 0.1) / (sum(counts.values()) + 0.1 * (len(counts) + 1)))
         row = found[i]
-        assert (row["n_tokens"], row["n_known"]) == (len(t) - 1, sum(w in counts for w in t[1:]))
+        assert (row["n_tokens"], row["n_known"]) == (len(t) - 2, sum(w in counts for w in t[2:]))
         assert row["train_tokens"] == sum(counts.values())
         assert (row["base_score"], row["score"]) == (pytest.approx(base), pytest.approx(score, rel=1e-4))
     nothing = language_model.train(empty, language_model.model_folder(spark))

@@ -1,19 +1,22 @@
-"""Bigram language model with interpolated modified Kneser-Ney smoothing.
+"""Trigram language model with interpolated modified Kneser-Ney smoothing.
 
 Spark counts the training text; the counts end up as sorted arrays of hashes in a folder that all
 workers share, and scoring tasks map those files into memory, so that a worker reads only the
 pages it needs and the machine keeps one copy for all of its workers.  See Chen and Goodman, "An
 empirical study of smoothing techniques for language modeling", 1998, for the estimates.
 
-Words are the lower-cased words of ``words.py``; an end token closes each text.
+Words are the lower-cased words of ``words.py``; an end token closes each text, and two start tokens
+stand before it.  Each word of the training text has a number, its place in the table of words, so
+that different words never share counts.
 """
 
 from __future__ import annotations
 
 import functools
+import mmap
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from urllib.parse import urlparse
 
@@ -29,78 +32,99 @@ SHARD_BYTES = 16 << 20  # of training text
 COUNTED_TOKENS = 4_000_000  # that a task holds before it passes on their counts
 SLICE_BYTES = 4 << 20
 
-_START, _END = np.uint64(0x5BD1E9955BD1E995), np.uint64(0xC2B2AE3D27D4EB4F)
-_SPREAD = 0xD6E8FEB86659FD93
-_UNSPREAD = np.uint64(pow(_SPREAD, -1, 1 << 64))
+_END = np.uint64(0xC2B2AE3D27D4EB4F)
+_SPREAD = np.uint64(0xD6E8FEB86659FD93)  # odd, so it has an inverse modulo 2**64
+_UNSPREAD = np.uint64(pow(int(_SPREAD), -1, 1 << 64))
+_LAST = np.uint64(0x9FB21C651E98DF25)
 _HALF = np.uint64(32)
+_LOW = np.uint64(0xFFFFFFFF)
 
-# The tables by name: type of the keys, and type and number of the values.
-# words: count of a word.  pairs: count of a word after another.  contexts: tokens that follow a
-# word, and how many different ones follow it once, twice and more often.  endings: different
-# words before a word.
+# The tables by name: type and number of the values; keys have 64 bits.
+# words: count of a word.  triples: count of a word after two others.  pairs: different words before
+# a pair.  endings: different words before a word.  after_pairs, after_words: sum of the counts in
+# triples or pairs that begin so, and how many of them are 1, 2 and more.
 _TABLES = {
-    "words": (np.uint64, np.int64, 1),
-    "pairs": (np.uint64, np.float32, 1),
-    "contexts": (np.uint32, np.float32, 4),
-    "endings": (np.uint32, np.float32, 1),
+    "words": (np.int64, 1),
+    "triples": (np.float32, 1),
+    "after_pairs": (np.float32, 4),
+    "pairs": (np.float32, 1),
+    "after_words": (np.float32, 4),
+    "endings": (np.float32, 1),
 }
-_PACKED = "table string, shard int, keys binary, counts binary, summary array<double>"
-_NAMES = ["table", "shard", "keys", "counts", "summary"]
+_PACKED = "table string, shard int, keys binary, lasts binary, counts binary, summary array<double>"
+_NAMES = ["table", "shard", "keys", "lasts", "counts", "summary"]
 
 
 def _shard_limits(keys: np.ndarray, shard_bits: int) -> np.ndarray:
     """Where each shard begins among sorted keys; a shard holds the keys of one leading part."""
-    width = np.uint64(keys.dtype.itemsize * 8 - shard_bits)
-    starts = (np.arange(1 << shard_bits, dtype=np.uint64) << width).astype(keys.dtype)
+    starts = np.arange(1 << shard_bits, dtype=np.uint64) << np.uint64(64 - shard_bits)
     return np.append(np.searchsorted(keys, starts), len(keys))
 
 
-def _pack(table: str, keys: np.ndarray, counts: np.ndarray, shard_bits: int) -> pa.RecordBatch:
-    """One row per shard with a part of the sorted keys and their counts."""
+def _pack(table: str, keys: np.ndarray, counts: np.ndarray, shard_bits: int, lasts: np.ndarray | None = None) -> pa.RecordBatch:
+    """One row per shard with a part of the sorted keys, their counts and, for triples, the last words."""
     limits = _shard_limits(keys, shard_bits)
     parts = [(i, a, b) for i, (a, b) in enumerate(zip(limits[:-1], limits[1:], strict=True)) if a < b]
-    key_type, count_type, _ = _TABLES[table]
     columns = [
         pa.array([table] * len(parts), pa.string()),
         pa.array([i for i, _, _ in parts], pa.int32()),
-        pa.array([keys[a:b].astype(key_type, copy=False).tobytes() for _, a, b in parts], pa.binary()),
-        pa.array([counts[a:b].astype(count_type).tobytes() for _, a, b in parts], pa.binary()),
+        pa.array([keys[a:b].tobytes() for _, a, b in parts], pa.binary()),
+        pa.array([None if lasts is None else lasts[a:b].tobytes() for _, a, b in parts], pa.binary()),
+        pa.array([counts[a:b].astype(_TABLES[table][0]).tobytes() for _, a, b in parts], pa.binary()),
         pa.nulls(len(parts), pa.list_(pa.float64())),
     ]
     return pa.record_batch(columns, _NAMES)
 
 
-def tokens_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All tokens, the token before each, and where each text's tokens begin."""
+def tokens_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All tokens, and where each text's tokens begin."""
     hashes, places = hash_words(data, offsets)
     ends = np.searchsorted(places, offsets)
-    tokens = np.insert(hashes, ends[1:], _END)
-    firsts = ends + np.arange(len(ends))
-    before = np.concatenate([[_START], tokens[:-1]])
-    before[firsts[:-1]] = _START
-    return tokens, before, firsts
+    return np.insert(hashes, ends[1:], _END), ends + np.arange(len(ends))
+
+
+def _before(tokens: np.ndarray, firsts: np.ndarray, start: int) -> np.ndarray:
+    """What stands before each token; ``start`` before the first of a text."""
+    before = np.roll(tokens, 1)
+    before[firsts[:-1]] = start
+    return before
 
 
 def _pair_keys(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """A key of both words' leading halves, multiplied so that the shards get equal parts."""
-    return ((before >> _HALF) << _HALF | tokens >> _HALF) * np.uint64(_SPREAD)
+    """A key of two words' numbers, multiplied so that the shards get equal parts."""
+    return (before << _HALF | tokens) * _SPREAD
+
+
+def _triple_keys(pairs: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of a pair and the word after it; with the word, it gives back the pair."""
+    return pairs + tokens * _LAST
+
+
+def _merge(table: str, batches: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted distinct keys, the last words of triples, and the sums of the counts."""
+    count_type, width = _TABLES[table]
+    keys, lasts, counts = (
+        np.frombuffer(b"".join(part or b"" for part in batches[name].to_pylist()), kind)
+        for name, kind in (("keys", np.uint64), ("lasts", np.uint32), ("counts", count_type))
+    )
+    order = np.argsort(keys)
+    keys = keys[order]
+    firsts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    sums = np.add.reduceat(counts.reshape(-1, width)[order], firsts, dtype=np.int64)
+    return keys[firsts], lasts[order[firsts]].astype(np.uint64) if len(lasts) else lasts, sums
 
 
-def _merge(table: str, keys: list[bytes], counts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct keys with the sums of their counts."""
-    key_type, count_type, width = _TABLES[table]
-    all_keys = np.frombuffer(b"".join(keys), key_type)
-    all_counts = np.frombuffer(b"".join(counts), count_type).reshape(-1, width)
-    order = np.argsort(all_keys)
-    all_keys = all_keys[order]
-    firsts = np.flatnonzero(np.concatenate([[True], all_keys[1:] != all_keys[:-1]]))
-    sums = np.add.reduceat(all_counts[order], firsts, dtype=np.int64 if table == "words" else np.float64)
-    return all_keys[firsts], sums.astype(count_type)
+def _after(table: str, contexts: np.ndarray, counts: np.ndarray, shard_bits: int) -> pa.RecordBatch:
+    """Sum and kinds of the counts that follow each context."""
+    order = np.argsort(contexts)
+    keys, firsts = np.unique(contexts[order], return_index=True)
+    kinds = np.column_stack([counts, counts == 1, counts == 2, counts > 2])[order]
+    return _pack(table, keys, np.add.reduceat(kinds, firsts), shard_bits)
 
 
 def _store(folder: str, table: str, shard: int, keys: np.ndarray, counts: np.ndarray) -> None:
     """Write a shard's two files; a repeated task replaces them with the same content."""
-    for name, values in (("keys", keys), ("counts", counts)):
+    for name, values in (("keys", keys), ("counts", counts.astype(np.min_scalar_type(int(counts.max()))))):
         part = f"{folder}/{uuid.uuid4().hex}.part.npy"
         np.save(part, values)
         os.replace(part, f"{folder}/{table}-{name}-{shard}.npy")
@@ -111,6 +135,14 @@ def _how_many(counts: np.ndarray) -> list[float]:
     return [len(counts), float(counts.sum()), *(float((counts == n).sum()) for n in (1, 2, 3, 4))]
 
 
+def _map(path: str) -> np.ndarray:
+    """An array file mapped into memory without keeping it open, as a model can have thousands."""
+    with open(path, "rb") as file:
+        np.lib.format.read_magic(file)
+        shape, _, kind = np.lib.format.read_array_header_1_0(file)
+        return np.ndarray(shape, kind, mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ, trackfd=False), file.tell())
+
+
 class ShardedTable:
     """Read access to one table of a model through memory-mapped files."""
 
@@ -121,22 +153,33 @@ class ShardedTable:
     def _shard(self, shard: int) -> tuple[np.ndarray, np.ndarray] | None:
         if shard not in self._open:
             paths = [f"{self._folder}/{self._table}-{name}-{shard}.npy" for name in ("keys", "counts")]
-            self._open[shard] = tuple(np.load(p, mmap_mode="r") for p in paths) if os.path.exists(paths[1]) else None
+            self._open[shard] = tuple(map(_map, paths)) if os.path.exists(paths[1]) else None
         return self._open[shard]
 
-    def look_up(self, keys: np.ndarray) -> np.ndarray:
-        """The counts of each key, 0 where it is absent."""
-        _, count_type, width = _TABLES[self._table]
+    def _find(self, keys: np.ndarray) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
+        """Per shard: which of the keys it has, its number, and their places in it."""
         order = np.argsort(keys)
         ordered = keys[order]
-        found = np.zeros((len(keys), width), count_type)
         limits = _shard_limits(ordered, self._bits)
-        for shard in np.flatnonzero(np.diff(limits)):
-            if stored := self._shard(int(shard)):
+        for shard in map(int, np.flatnonzero(np.diff(limits))):
+            if stored := self._shard(shard):
                 part = slice(limits[shard], limits[shard + 1])
                 places = np.minimum(np.searchsorted(stored[0], ordered[part]), len(stored[0]) - 1)
                 hits = stored[0][places] == ordered[part]
-                found[order[part][hits]] = stored[1][places[hits]]
+                yield order[part][hits], shard, places[hits]
+
+    def look_up(self, keys: np.ndarray) -> np.ndarray:
+        """The counts of each key, 0 where it is absent."""
+        found = np.zeros((len(keys), _TABLES[self._table][1]))
+        for rows, shard, places in self._find(keys):
+            found[rows] = self._shard(shard)[1][places]
+        return found
+
+    def number(self, keys: np.ndarray, firsts: np.ndarray, absent: int) -> np.ndarray:
+        """Each key's place in the whole table, given where each shard begins."""
+        found = np.full(len(keys), absent, np.uint64)
+        for rows, shard, places in self._find(keys):
+            found[rows] = firsts[shard] + places
         return found
 
 
@@ -161,33 +204,45 @@ class LanguageModel:
     folder: str
     shard_bits: int
     tokens: int
-    vocabulary: int
-    pair_discounts: np.ndarray
-    ending_discounts: np.ndarray
-    endings: float
-    ending_rest: float  # share of the lowest level that goes to all words alike
+    shard_firsts: np.ndarray  # number of the first word of each shard, and at last the number of words
+    triple_discounts: np.ndarray | None = None
+    pair_discounts: np.ndarray | None = None
+    ending_discounts: np.ndarray | None = None
+    endings: float = 0.0
+    ending_rest: float = 1.0  # share of the lowest level that goes to all words alike
+
+    @property
+    def vocabulary(self) -> int:
+        """How many words there are; also the number of the start token, and one less than that of unknown words."""
+        return int(self.shard_firsts[-1])
+
+    def number_words(self, words: np.ndarray) -> np.ndarray:
+        return _tables_of(self.folder, self.shard_bits)["words"].number(words, self.shard_firsts, self.vocabulary + 1)
+
+    def _refine(self, table: str, keys: np.ndarray, after: str, contexts: np.ndarray, discount: np.ndarray, lower: np.ndarray) -> np.ndarray:
+        """Chances by a longer context, which passes on what is taken off its counts to the ``lower`` ones."""
+        tables = _tables_of(self.folder, self.shard_bits)
+        counts, followers = tables[table].look_up(keys)[:, 0], tables[after].look_up(contexts)
+        counts -= discount[np.minimum(counts, 3).astype(int)]
+        refined = (counts + followers[:, 1:] @ discount[1:] * lower) / np.maximum(followers[:, 0], 1)
+        return np.where(followers[:, 0] > 0, refined, lower)
 
     def score(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
         """Per text: tokens, known tokens, log10 probability by smoothed word counts, and by the model."""
         tables = _tables_of(self.folder, self.shard_bits)
-        tokens, before, firsts = tokens_of(data, offsets)
+        tokens, firsts = tokens_of(data, offsets)
         words, word_of = np.unique(tokens, return_inverse=True)
-        counts = tables["words"].look_up(words)[:, 0]
+        counts, numbers = tables["words"].look_up(words)[:, 0], self.number_words(words)
         base = np.log10((counts + 0.1) / (self.tokens + 0.1 * (self.vocabulary + 1)))
-        ending = tables["endings"].look_up((words >> _HALF).astype(np.uint32))[:, 0].astype(np.float64)
+        ending = tables["endings"].look_up(numbers * _SPREAD)[:, 0]
         taken = self.ending_discounts[np.minimum(ending, 3).astype(int)]
         lowest = (ending - taken) / max(self.endings, 1) + self.ending_rest / (self.vocabulary + 1)
 
-        contexts = tables["contexts"].look_up((np.append(words, _START) >> _HALF).astype(np.uint32)).astype(np.float64)
-        context_of = np.concatenate([[len(words)], word_of[:-1]])
-        context_of[firsts[:-1]] = len(words)
-        followers, spare = contexts[:, 0], contexts[:, 1:] @ self.pair_discounts[1:]
-        pairs = tables["pairs"].look_up(_pair_keys(before, tokens))[:, 0].astype(np.float64)
-        pairs -= self.pair_discounts[np.minimum(pairs, 3).astype(int)]
-        seen = followers[context_of] > 0
-        chance = np.where(
-            seen, (pairs + spare[context_of] * lowest[word_of]) / np.maximum(followers[context_of], 1), lowest[word_of]
-        )
+        last = numbers[word_of]
+        before = _before(last, firsts, self.vocabulary)
+        contexts = _pair_keys(_before(before, firsts, self.vocabulary), before)
+        chance = self._refine("pairs", _pair_keys(before, last), "after_words", before * _SPREAD, self.pair_discounts, lowest[word_of])
+        chance = self._refine("triples", _triple_keys(contexts, last), "after_pairs", contexts, self.triple_discounts, chance)
         starts = firsts[:-1]
         return (
             np.diff(firsts),
@@ -206,6 +261,22 @@ def model_folder(spark: SparkSession) -> str:
     return location.path
 
 
+def _held_tokens(
+    batches: Iterator[pa.RecordBatch], arrays_of: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, ...]]
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """What ``arrays_of`` makes of the tokens of all texts, joined to arrays of about COUNTED_TOKENS."""
+    held: list[tuple[np.ndarray, ...]] = []
+    for batch in batches:
+        data, offsets = text_buffer(batch.column("text"))
+        for a, b in byte_slices(offsets):
+            held.append(arrays_of(*tokens_of(data, offsets[a : b + 1])))
+            if sum(len(h[0]) for h in held) >= COUNTED_TOKENS:
+                yield tuple(map(np.concatenate, zip(*held, strict=True)))
+                held.clear()
+    if held:
+        yield tuple(map(np.concatenate, zip(*held, strict=True)))
+
+
 def train(docs: DataFrame, folder: str) -> LanguageModel:
     """Count the texts of ``docs`` and store the model's tables in ``folder``.
 
@@ -214,55 +285,68 @@ def train(docs: DataFrame, folder: str) -> LanguageModel:
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shard_bits = max(3, int(text_bytes // SHARD_BYTES).bit_length())
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
-
-        def pass_on() -> Iterator[pa.RecordBatch]:
-            for table, column in (("words", 0), ("pairs", 1)):
-                yield _pack(table, *np.unique(np.concatenate([h[column] for h in held]), return_counts=True), shard_bits)
-            held.clear()
-
-        for batch in batches:
-            data, offsets = text_buffer(batch.column("text"))
-            for a, b in byte_slices(offsets):
-                tokens, before, _ = tokens_of(data, offsets[a : b + 1])
-                held.append((tokens, _pair_keys(before, tokens)))
-                if sum(len(h[0]) for h in held) >= COUNTED_TOKENS:
-                    yield from pass_on()
-        if held:
-            yield from pass_on()
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for held in _held_tokens(batches, lambda tokens, _: (tokens,)):
+            yield _pack("words", *np.unique(held[0], return_counts=True), shard_bits)
 
     def merge(batches: pa.Table) -> pa.Table:
         table, shard = batches["table"][0].as_py(), batches["shard"][0].as_py()
-        keys, counts = _merge(table, batches["keys"].to_pylist(), batches["counts"].to_pylist())
+        keys, lasts, counts = _merge(table, batches)
         _store(folder, table, shard, keys, counts)
-        summary = pa.record_batch([[table], pa.array([shard], pa.int32()), pa.nulls(1, pa.binary()), pa.nulls(1, pa.binary()), pa.array([_how_many(counts[:, 0])], pa.list_(pa.float64()))], _NAMES)
-        if table != "pairs":
-            return pa.Table.from_batches([summary])
-        both, counts = keys * _UNSPREAD, counts[:, 0]
-        order = np.argsort(both)
-        contexts, firsts = np.unique((both[order] >> _HALF).astype(np.uint32), return_index=True)
-        kinds = np.column_stack([counts, counts == 1, counts == 2, counts > 2])[order]
-        following = _pack("contexts", contexts, np.add.reduceat(kinds, firsts, dtype=np.float64), shard_bits)
-        return pa.Table.from_batches([summary, following, _pack("endings", *np.unique(both.astype(np.uint32), return_counts=True), shard_bits)])
-
-    counted = docs.select("text").mapInArrow(count, _PACKED)
-    first = checkpoint(counted.groupBy("table", "shard").applyInArrow(merge, _PACKED))
-    second = first.filter("keys is not null").groupBy("table", "shard").applyInArrow(merge, _PACKED)
-    summaries = first.filter("keys is null").unionByName(second)
+        counts = counts[:, 0]
+        nothing = pa.nulls(1, pa.binary())
+        summary = pa.array([_how_many(counts)], pa.list_(pa.float64()))
+        made = [pa.record_batch([[table], pa.array([shard], pa.int32()), nothing, nothing, nothing, summary], _NAMES)]
+        if table == "triples":
+            contexts = _triple_keys(keys, np.uint64(0) - lasts)
+            pairs = _pair_keys(contexts * _UNSPREAD & _LOW, lasts)
+            made += [_after("after_pairs", contexts, counts, shard_bits), _pack("pairs", *np.unique(pairs, return_counts=True), shard_bits)]
+        elif table == "pairs":
+            both = keys * _UNSPREAD
+            endings = np.unique((both & _LOW) * _SPREAD, return_counts=True)
+            made += [_after("after_words", (both >> _HALF) * _SPREAD, counts, shard_bits), _pack("endings", *endings, shard_bits)]
+        return pa.Table.from_batches(made)
+
+    def merged(counted: DataFrame) -> DataFrame:
+        return counted.groupBy("table", "shard").applyInArrow(merge, _PACKED)
+
+    texts = docs.select("text")
+    words = merged(texts.mapInArrow(count_words, _PACKED)).select("shard", "summary").collect()
+    sizes = np.zeros((1 << shard_bits) + 1, np.int64)
+    for row in words:
+        sizes[row["shard"] + 1] = row["summary"][0]
+    model = LanguageModel(folder, shard_bits, int(sum(row["summary"][1] for row in words)), np.cumsum(sizes))
+    if model.vocabulary + 1 > _LOW:
+        raise ValueError("the training text has more different words than 32-bit numbers")
+
+    def triples_of(tokens: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        words, word_of = np.unique(tokens, return_inverse=True)
+        last = model.number_words(words)[word_of]
+        before = _before(last, firsts, model.vocabulary)
+        return _triple_keys(_pair_keys(_before(before, firsts, model.vocabulary), before), last), last.astype(np.uint32)
+
+    def count_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for triples, lasts in _held_tokens(batches, triples_of):
+            keys, places, counts = np.unique(triples, return_index=True, return_counts=True)
+            yield _pack("triples", keys, counts, shard_bits, lasts[places])
+
+    # Each step stores its tables and passes on the counts for the next lower ones.
+    steps = [checkpoint(merged(texts.mapInArrow(count_triples, _PACKED)))]
+    steps.append(checkpoint(merged(steps[0].filter("keys is not null"))))
+    steps.append(merged(steps[1].filter("keys is not null")))
+    summaries = functools.reduce(DataFrame.unionByName, (step.filter("keys is null").select("table", "summary") for step in steps))
     totals = {
         row["table"]: row["sums"]
         for row in summaries.groupBy("table")
         .agg(F.array(*(F.sum(F.col("summary")[i]) for i in range(6))).alias("sums"))
         .collect()
     }
-    none = [0.0] * 6
-    words, pairs, endings = (totals.get(name, none) for name in ("words", "pairs", "endings"))
-    taken = discounts(*endings[2:])
-    spare = taken[1] * endings[2] + taken[2] * endings[3] + taken[3] * (endings[0] - endings[2] - endings[3])
-    return LanguageModel(
-        folder, shard_bits, int(words[1]), int(words[0]), discounts(*pairs[2:]), taken, endings[1], spare / endings[1] if endings[1] else 1.0
-    )
+    triples, pairs, endings = (totals.get(name, [0.0] * 6) for name in ("triples", "pairs", "endings"))
+    model.triple_discounts, model.pair_discounts, taken = (discounts(*t[2:]) for t in (triples, pairs, endings))
+    model.ending_discounts, model.endings = taken, endings[1]
+    if endings[1]:
+        model.ending_rest = (taken[1:] @ [endings[2], endings[3], endings[0] - endings[2] - endings[3]]) / endings[1]
+    return model
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
