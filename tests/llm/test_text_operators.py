@@ -164,6 +164,19 @@ def test_benchmark_items_are_found_and_other_texts_kept(spark, docs, empty):
     assert benchmark_leaks.find_leaks(empty, items).count() == 0
 
 
+def test_benchmark_items_cut_off_before_their_end_are_found(spark):
+    item = "which river runs past the old mill near the northern gate and turns east behind the last house of town"
+    answer = "the silver river of course"
+    texts = [item[: int(len(item) * 0.74)], item, f"{item} so they asked and the answer was {answer}"]
+    leaky = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    whole = spark.createDataFrame([(7, item)], "item_id long, text string")
+    assert {r["doc_id"] for r in benchmark_leaks.find_leaks(leaky, whole).collect()} == {0, 1, 2}
+    assert benchmark_leaks.drop_leaks(leaky, whole).count() == 0
+    apart = spark.createDataFrame([(7, item, answer), (8, item, None), (9, item, "silver")], "item_id long, text string, answer string")
+    found = {(r["doc_id"], r["item_id"]) for r in benchmark_leaks.find_leaks(leaky, apart).collect()}
+    assert found == {(2, 7), *((doc, i) for doc in range(3) for i in (8, 9))}
+
+
 def test_mix_meets_targets_and_repeats(docs, rows, empty):
     mix = source_mix.mix_sources(docs, block_rows=7)
     found = by_id(mix)

@@ -6,7 +6,8 @@ item scores against itself, so one threshold fits all items, and all items above
 not only the best.  As in block-max WAND, upper bounds decide what is looked at: first a bound for
 the passage over all items, then one for each block of items, and only blocks that can reach the
 threshold are scored (Ding and Suel, "Faster top-k document retrieval using block-max indexes",
-2011).  A hit counts if the passage also holds the item's question and its answer.
+2011).  A hit counts if the passage also holds half of the item's text, and half of its answer if
+the item has a separate one.
 """
 
 from __future__ import annotations
@@ -25,7 +26,6 @@ INDEX_BYTES = 16 << 20  # of item text in one index, which every worker holds
 BLOCK_ITEMS = 32
 LEAST_SCORE = 0.5
 LEAST_OVERLAP = 0.5
-ANSWER_SHARE = 0.25
 _K1, _B = 1.2, 0.75
 _FILTER_BITS = 20
 
@@ -50,19 +50,20 @@ class ItemIndex:
     width: int  # terms of the longest item
 
 
-def build_index(items: list[tuple[int, str]]) -> ItemIndex:
-    """Index (item_id, text) pairs; an item of fewer than two words has no terms and is never found.
+def build_index(items: list[tuple[int, str, str | None]]) -> ItemIndex:
+    """Index (item_id, text, answer) rows; an item without two neighbouring words has no terms and is never found.
 
-    The last quarter of an item's terms stands for its answer, the rest for its question.
+    An item without an answer, or with one of a single word, is judged by all of its text alone.
     """
-    data, offsets = text_buffer(pa.array([text for _, text in items], pa.string()))
+    data, offsets = text_buffer(pa.array([part for _, *parts in items for part in parts], pa.string()))
     hashes, places = hash_words(data, offsets)
     pairs, firsts = combine(hashes, 2), np.searchsorted(places, offsets)
     rows = []
-    for item, (a, b) in enumerate(zip(firsts[:-1], firsts[1:], strict=True)):
-        found, first_seen, counts = np.unique(pairs[a : max(b - 1, a)], return_index=True, return_counts=True)
-        answer = first_seen >= np.floor((b - 1 - a) * (1 - ANSWER_SHARE))
-        rows.append((found, np.full(len(found), item), counts, answer, np.full(len(found), max(b - 1 - a, 1))))
+    for item, (a, b, c) in enumerate(zip(firsts[:-1:2], firsts[1::2], firsts[2::2], strict=True)):
+        inside = np.concatenate([pairs[a : max(b - 1, a)], pairs[b : max(c - 1, b)]])  # none from text to answer
+        found, first_seen, counts = np.unique(inside, return_index=True, return_counts=True)
+        answer = first_seen >= max(b - 1 - a, 0)
+        rows.append((found, np.full(len(found), item), counts, answer, np.full(len(found), max(c - a, 1))))
     terms, owners, counts, answer, lengths = (np.concatenate(c) if rows else np.zeros(0, np.int64) for c in (zip(*rows, strict=True) if rows else [[]] * 5))
     terms, answer = terms.astype(np.uint64), answer.astype(bool)
     order = np.lexsort((owners, terms))
@@ -80,7 +81,7 @@ def build_index(items: list[tuple[int, str]]) -> ItemIndex:
     in_filter = np.zeros(1 << _FILTER_BITS, bool)
     in_filter[unique >> np.uint64(64 - _FILTER_BITS)] = True
     return ItemIndex(
-        item_ids=[item_id for item_id, _ in items],
+        item_ids=[item_id for item_id, *_ in items],
         terms=unique,
         filter=in_filter,
         starts=starts,
@@ -155,12 +156,13 @@ def find_items(index: ItemIndex, data: np.ndarray, offsets: np.ndarray) -> list[
 
 def _indexes(items: DataFrame) -> Iterator[ItemIndex]:
     """Indexes over all items, each of about INDEX_BYTES of text at most."""
-    items = items.select("item_id", "text").dropna()
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    answer = F.col("answer").cast("string") if "answer" in items.columns else F.lit(None).cast("string")
+    items = items.select("item_id", "text", answer.alias("answer")).dropna(subset=["item_id", "text"])
+    size = items.agg(F.sum(F.octet_length(F.concat("text", F.coalesce("answer", F.lit("")))))).first()[0] or 0
     parts = int(size // INDEX_BYTES) + 1
     for part in range(parts):
         rows = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
-        yield build_index(sorted((row["item_id"], row["text"]) for row in rows))
+        yield build_index(sorted(map(tuple, rows), key=lambda row: (row[0], row[1], row[2] or "")))
 
 
 def _search(index: ItemIndex, batch: pa.RecordBatch) -> list[dict[int, tuple[float, float, float]]]:
@@ -171,8 +173,9 @@ def _search(index: ItemIndex, batch: pa.RecordBatch) -> list[dict[int, tuple[flo
 def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """One row per document and benchmark item that it contains: doc_id, item_id, score and overlaps.
 
-    ``items`` has item_id and text; items with a null are left out.  Null and empty texts contain
-    nothing, repeated rows give repeated results, other columns are ignored, and without documents
+    ``items`` has item_id, text and, if answers are kept apart, answer; items without item_id or text
+    are left out.  ``answer_overlap`` is 1 where there is no answer to look for, and
+    ``question_overlap`` is then that of the whole item.  Null and empty texts contain nothing, repeated rows give repeated results, other columns are ignored, and without documents
     or items there are no rows.  Items are indexed in parts of bounded size, and every text is
     searched for each part.
     """
