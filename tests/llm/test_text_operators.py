@@ -250,6 +250,28 @@ def test_main_text_of_made_up_pages(spark):
     assert main_text.extract_main_text(frame.limit(0)).count() == 0
 
 
+def main_texts(spark, pages):
+    tree = main_text.train_tree(spark)
+    return [main_text.main_text(page, tree) for page in pages]
+
+
+def test_wrappers_named_like_furniture_keep_the_article(spark):
+    story = "The mill by the river was sold last week after many years without an owner or a tenant."
+    text, aside = f"<h1>Mill and river</h1><p>{story}</p><p>{story}</p>", "<div class=sidebar><p>Buy one of our fine new boats today</p></div>"
+    kept = f"Mill and river\n\n{story}\n\n{story}"
+    long = f"<p>{story * 9}</p>"
+    pages = [
+        f"<div class='content-sidebar-wrap'><main>{text}</main>{aside}</div>",
+        f"<div class='content-sidebar-wrap'><article>{text}</article>{aside}</div><div id=comments>{long}</div>",
+        f"<article class='post tag-social'>{text}</article>{aside}",
+        f"<article class='tag-social'>{text}</article>{aside}",
+        f"<form id=aspnetForm><nav><a>Home</a></nav><div class=body>{text}</div>{aside}</form>",
+        f"<article>{text}</article><section class=comments><article>{long}</article></section><div class=related><article><p>{story}</p></article></div>",
+        f"<article>{text}<div class=comments>{long}</div></article><footer>{long}</footer><div hidden><main>{long}</main></div>",
+    ]
+    assert main_texts(spark, pages) == [kept] * len(pages)
+
+
 def test_quality_on_held_out_documents(spark, data_dir, docs, empty):
     tables = f"{data_dir}/sf0.01"
     texts, labels = spark.read.parquet(f"{tables}/documents.parquet"), spark.read.parquet(f"{tables}/labels.parquet")

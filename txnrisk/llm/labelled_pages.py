@@ -27,4 +27,6 @@ LABELLED_PAGES = [
     "<article><p>+1</p><p>+5</p></article>",
     "<h1>+6</h1><p>+64</p><p>+37</p>",
     "<div>-3</div><div>-6</div><h1>+7</h1><p>+75</p><p>+120</p><p>+48</p><p>+95</p><div>-5</div><div>-2</div>",
+    "<div class=content-sidebar-wrap><main><h1>+6</h1><p>+30</p><p>+2</p><p>+45</p></main><div class=sidebar><p>-20</p><a>-4</a></div></div>",
+    "<form id=page><nav><a>-1</a><a>-2</a></nav><article class='post tag-social'><h1>+5</h1><p>+40</p><p>+3</p><p>+26</p></article><footer>-9</footer></form>",
 ]

@@ -49,6 +49,7 @@ _FURNITURE_NAMES = frozenset(
 )
 _ARTICLE_NAMES = frozenset("article content entry main post story".split())
 _HEADER_NAMES = frozenset(["banner", "header", "masthead"])
+_COMMENT_NAMES = frozenset("comment comments disqus reply respond".split())
 
 
 @dataclass(slots=True)
@@ -60,24 +61,77 @@ class Block:
     in_furniture: bool
 
 
+@dataclass(slots=True)
+class _Element:
+    tag: str
+    parent: int
+    role: str
+    words: int = 0
+    end: int = 0  # number of the first element after it and all inside it
+    in_article: bool = False
+    in_furniture: bool = False
+    fixed: bool = False  # hidden or comments, where articles are marked too
+
+
 @functools.lru_cache(maxsize=10_000)
 def _role(tag: str, attributes: str) -> str:
-    """What an element is marked as: furniture, header, article or nothing."""
-    names = {part.lower() for value in _NAMES.findall(attributes) for part in _NAME_PARTS.findall(value)}
+    """What an element is marked as: hidden, comments, furniture, header, article or nothing."""
     if tag in ("html", "body"):
         return ""
-    if tag in _FURNITURE_TAGS or names & (_FURNITURE_NAMES - _HEADER_NAMES) or _HIDDEN.search(attributes):
+    if _HIDDEN.search(attributes):
+        return "hidden"
+    values = _NAMES.findall(attributes)
+    names = {part.lower() for value in values for part in _NAME_PARTS.findall(value)}
+    whole = {name.lower() for value in values for name in value.strip("\"'").split()}
+    if tag == "main" or tag == "article" and whole & _ARTICLE_NAMES:
+        return "article"
+    if names & _COMMENT_NAMES:
+        return "comments"
+    if tag in _FURNITURE_TAGS or names & (_FURNITURE_NAMES - _HEADER_NAMES):
         return "furniture"
     if tag in _ARTICLE_TAGS or names & _ARTICLE_NAMES:
         return "article"
     return "header" if tag == "header" or names & _HEADER_NAMES else ""
 
 
+def _place_elements(elements: list[_Element]) -> None:
+    """Decide which elements stand in an article and which in furniture.
+
+    A name or tag that means furniture is often that of a wrapper around the article too.  So it does
+    not count for an element with most of the page's text, unless an article stands beside it, and
+    it ends at a main element and at articles that are not much shorter than the longest.
+    """
+    for i in range(len(elements) - 1, 0, -1):
+        element = elements[i]
+        element.end = max(element.end, i + 1)
+        parent = elements[element.parent]
+        parent.words += element.words
+        parent.end = max(parent.end, element.end)
+    marked = [False]
+    for element in elements[1:]:
+        marked.append(marked[element.parent] or element.role in ("hidden", "comments", "furniture"))
+    articles = [i for i, element in enumerate(elements) if element.role == "article" and element.words and not marked[i]]
+    first_end = min((elements[i].end for i in articles), default=len(elements))
+    last_start = max(articles, default=0)
+    longest = max((e.words for e in elements if e.tag == "article" and e.role == "article"), default=0)
+    for i, element in enumerate(elements[1:], 1):
+        parent, role = elements[element.parent], element.role
+        if role == "furniture" and 2 * element.words > elements[0].words and first_end > i and last_start < element.end:
+            role = "article" if element.tag == "article" else ""
+        element.fixed = parent.fixed or role in ("hidden", "comments")
+        element.in_article = parent.in_article or role == "article"
+        element.in_furniture = parent.in_furniture or role in ("hidden", "comments", "furniture") or role == "header" and not parent.in_article
+        if role == "article" and not parent.fixed and (element.tag == "main" or element.tag == "article" and 2 * element.words >= longest):
+            element.in_furniture = False
+
+
 def text_blocks(page: str) -> list[Block]:
     """The page's blocks in order, without empty ones; unclosed and cut-off markup is no text."""
     blocks: list[Block] = []
+    owners: list[int] = []
     pieces: list[tuple[str, bool]] = []
-    open_elements: list[tuple[str, bool, bool]] = [("", False, False)]  # tag, in article, in furniture
+    elements = [_Element("", 0, "")]
+    open_elements = [0]
     in_link = False
 
     def end_block() -> None:
@@ -85,7 +139,9 @@ def text_blocks(page: str) -> list[Block]:
         if text:
             linked = len("".join(piece for piece, link in pieces if link).split())
             words = text.count(" ") + 1
-            blocks.append(Block(text, words, min(linked / words, 1.0), *open_elements[-1][1:]))
+            blocks.append(Block(text, words, min(linked / words, 1.0), False, False))
+            owners.append(open_elements[-1])
+            elements[open_elements[-1]].words += words
         pieces.clear()
 
     position, found = 0, _MARKUP.search(page)
@@ -104,25 +160,28 @@ def text_blocks(page: str) -> list[Block]:
             in_link = not closing
         if tag and tag not in _SKIPPED and tag not in _VOID:
             role = _role(tag, attributes) if not closing else ""
-            if tag not in _INLINE or role == "furniture":
+            apart = tag not in _INLINE or role in ("hidden", "comments", "furniture")
+            if apart:
                 end_block()
             if closing:
-                depth = next((i for i in range(len(open_elements) - 1, 0, -1) if open_elements[i][0] == tag), 0)
+                depth = next((i for i in range(len(open_elements) - 1, 0, -1) if elements[open_elements[i]].tag == tag), 0)
                 if depth:
                     if tag in _INLINE:
                         end_block()
                     del open_elements[depth:]
-            elif tag not in _INLINE or role == "furniture":
-                if tag in ("p", "li") and open_elements[-1][0] == tag:
+            elif apart:
+                if tag in ("p", "li") and elements[open_elements[-1]].tag == tag:
                     open_elements.pop()  # these end where the next one begins
-                _, article, furniture = open_elements[-1]
-                outside = role == "furniture" or role == "header" and not article
-                open_elements.append((tag, article or role == "article", furniture or outside))
+                elements.append(_Element(tag, open_elements[-1], role))
+                open_elements.append(len(elements) - 1)
         elif tag == "hr":
             end_block()
         found = _MARKUP.search(page, position)
     pieces.append((page[position:], in_link))
     end_block()
+    _place_elements(elements)
+    for block, owner in zip(blocks, owners, strict=True):
+        block.in_article, block.in_furniture = elements[owner].in_article, elements[owner].in_furniture
     return blocks
 
 
