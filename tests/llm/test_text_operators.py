@@ -272,6 +272,17 @@ def test_wrappers_named_like_furniture_keep_the_article(spark):
     assert main_texts(spark, pages) == [kept] * len(pages)
 
 
+def test_only_the_content_of_skipped_elements_is_dropped(spark):
+    story = "The mill by the river was sold last week after many years without an owner or a tenant."
+    opened = ["<svg viewBox='0 0 1 1'/>", "<svg/>", "<math/>", "<button>", "<object data=x>", "<svg><svg/><text>no</text></svg>", "<object><object>no</object>no</object>"]
+    pages = [f"<article><p>{story}</p>{tag}<p>{story}</p><button>no</button><p>{story}</p></article>" for tag in opened]
+    assert main_texts(spark, pages) == ["\n\n".join([story] * 3)] * len(pages)
+    formula = "<math><semantics><mrow><mi>a</mi><mo>=</mo><mn>2</mn></mrow><annotation>a=2</annotation></semantics></math>"
+    assert main_texts(spark, [f"<article><p>{story} So {formula} holds.</p></article>", f"<article><p>{story}</p><script>no<p>no</p>"]) == [
+        f"{story} So a=2 holds.", story
+    ]
+
+
 def test_quality_on_held_out_documents(spark, data_dir, docs, empty):
     tables = f"{data_dir}/sf0.01"
     texts, labels = spark.read.parquet(f"{tables}/documents.parquet"), spark.read.parquet(f"{tables}/labels.parquet")

@@ -33,10 +33,14 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)"""
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none""", re.IGNORECASE)
 
-# Elements whose content is no text of the page.
-_SKIPPED = frozenset("script style noscript template title svg math iframe object select textarea button canvas audio video".split())
+# Elements whose content is no text of the page.  Markup means nothing in the raw ones, which last to
+# the end of the page if they are not closed.
+_RAW = frozenset("script style title textarea iframe".split())
+_SKIPPED = _RAW | frozenset("noscript template svg object select button canvas audio video annotation annotation-xml".split())
 _INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
+    """a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong
+    sub sup time tt u var wbr maction math menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot
+    mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics""".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _FURNITURE_TAGS = frozenset("nav footer aside form menu dialog".split())
@@ -125,13 +129,27 @@ def _place_elements(elements: list[_Element]) -> None:
             element.in_furniture = False
 
 
+def _closed_elements(page: str, tag: str) -> dict[int, int]:
+    """Where each element of this kind begins and ends, without those that are empty or never closed."""
+    ends: dict[int, int] = {}
+    starts: list[int] = []
+    for found in re.finditer(rf"<(/?){re.escape(tag)}(?=[\s/>])[^>]*>", page, re.IGNORECASE):
+        if not found[1]:
+            if tag != "svg" or not found[0].endswith("/>"):
+                starts.append(found.start())
+        elif starts:
+            ends[starts.pop()] = found.end()
+    return ends
+
+
 def text_blocks(page: str) -> list[Block]:
-    """The page's blocks in order, without empty ones; unclosed and cut-off markup is no text."""
+    """The page's blocks in order, without empty ones; cut-off markup is no text."""
     blocks: list[Block] = []
     owners: list[int] = []
     pieces: list[tuple[str, bool]] = []
     elements = [_Element("", 0, "")]
     open_elements = [0]
+    closed: dict[str, dict[int, int]] = {}
     in_link = False
 
     def end_block() -> None:
@@ -151,9 +169,13 @@ def text_blocks(page: str) -> list[Block]:
         position = found.end()
         closing, tag, attributes = found.group(1, 2, 3) if found.group(2) else found.group(4, 5, 6)
         tag = (tag or "").lower()
-        if tag in _SKIPPED and not closing:
+        if tag in _RAW and not closing:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(page, position)
             position = end.end() if end else len(page)
+        elif tag in _SKIPPED and not closing:
+            if tag not in closed:
+                closed[tag] = _closed_elements(page, tag)
+            position = max(position, closed[tag].get(found.start(), 0))
         elif tag == "br":
             pieces.append((" ", False))
         elif tag == "a":
