@@ -348,3 +348,17 @@ def test_language_model_equals_a_plain_one(spark, docs, rows, empty):
     nothing = language_model.train(empty, language_model.model_folder(spark))
     assert language_model.score_documents(empty, nothing).count() == 0
     assert language_model.score_documents(docs, nothing).count() == len(rows)
+
+
+def test_words_with_half_a_hash_in_common_do_not_share_counts(spark):
+    names = [f"w{i}" for i in range(300_000)]
+    halves = hash_words(*text_buffer(pa.array(names)))[0] >> np.uint64(32)
+    order = np.argsort(halves, kind="stable")
+    place = np.flatnonzero(np.diff(halves[order]) == 0)[0]
+    seen, unseen = names[order[place]], names[order[place + 1]]
+    share_package(spark)
+    texts = spark.createDataFrame([(i, f"{seen} {word}") for i, word in enumerate(["one", "two", "two"])], "doc_id long, text string")
+    model = language_model.train(texts, language_model.model_folder(spark))
+    asked = spark.createDataFrame(list(enumerate([f"{seen} two", f"{unseen} two", "other two"])), "doc_id long, text string")
+    found = by_id(language_model.score_documents(asked, model))
+    assert found[0]["score"] > found[1]["score"] == found[2]["score"]
