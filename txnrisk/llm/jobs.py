@@ -7,7 +7,21 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.llm import benchmark_leaks, exact_dedup, language_model, main_text, near_copies, quality_model, source_mix, token_counts, token_files, url_rules
+from txnrisk.llm import (
+    benchmark_leaks,
+    exact_dedup,
+    language_model,
+    main_text,
+    near_copies,
+    quality_model,
+    ranked_search,
+    source_mix,
+    token_alignment,
+    token_counts,
+    token_files,
+    url_rules,
+    web_archives,
+)
 from txnrisk.llm.tables import read_table
 from txnrisk.runtime import fresh_dir
 
@@ -80,3 +94,19 @@ def near_copies_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def main_text_of_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The article text of every web page."""
     return main_text.extract_main_text(read_table(spark, tables_dir, "pages"))
+
+
+def token_alignment_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document."""
+    return token_alignment.align_tokens(read_table(spark, tables_dir, "documents"))
+
+
+def archive_records_of_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every page to web archives, and list the records as read back."""
+    archives = web_archives.write_archives(read_table(spark, tables_dir, "pages"), fresh_dir(spark, "archives"))
+    return web_archives.read_pages(archives)
+
+
+def best_documents_for_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best."""
+    return ranked_search.rank_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))

@@ -1,7 +1,7 @@
 """Words of whole texts as 64-bit hashes, computed on byte arrays instead of Python strings.
 
-A word is a run of bytes other than space and the control characters 0x09 to 0x0D; A-Z count as
-a-z.  The hash is a polynomial over the word's bytes, so that a prefix sum over a chunk of text
+A word is a run of bytes other than space and the control characters 0x09 to 0x0D, unless the caller
+names other separators; A-Z count as a-z.  The hash is a polynomial over the word's bytes, so that a prefix sum over a chunk of text
 gives every word of the chunk at once.  Texts are handled in chunks that end at white space,
 which bounds memory whatever the length of a text.
 """
@@ -64,25 +64,25 @@ def byte_slices(offsets: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple
         row = end
 
 
-def _chunk_end(data: np.ndarray, start: int, stop: int) -> int:
-    """Where to end the chunk that begins at ``start``: at white space, so no word is cut."""
+def _chunk_end(data: np.ndarray, start: int, stop: int, separators: np.ndarray) -> int:
+    """Where to end the chunk that begins at ``start``: at a separator, so no word is cut."""
     end = start + CHUNK_BYTES
     if end >= stop:
         return stop
-    spaces = np.flatnonzero(_IS_SPACE[data[start:end]])
+    spaces = np.flatnonzero(separators[data[start:end]])
     if len(spaces):
         return start + int(spaces[-1]) + 1
     while end < stop:
-        spaces = np.flatnonzero(_IS_SPACE[data[end : min(end + CHUNK_BYTES, stop)]])
+        spaces = np.flatnonzero(separators[data[end : min(end + CHUNK_BYTES, stop)]])
         if len(spaces):
             return end + int(spaces[0]) + 1
         end += CHUNK_BYTES
     return stop
 
 
-def find_words(chunk: np.ndarray, text_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def find_words(chunk: np.ndarray, text_starts: np.ndarray, separators: np.ndarray = _IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
     """First and last byte of every word; a word also ends where the next text starts."""
-    inside = ~_IS_SPACE[chunk]
+    inside = ~separators[chunk]
     joined = inside[1:] & inside[:-1]
     joined[text_starts[(text_starts > 0) & (text_starts < len(chunk))] - 1] = False
     first, last = inside.copy(), inside.copy()
@@ -91,16 +91,19 @@ def find_words(chunk: np.ndarray, text_starts: np.ndarray) -> tuple[np.ndarray,
     return np.flatnonzero(first), np.flatnonzero(last)
 
 
-def hash_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in text order, and the byte where each begins."""
+def hash_words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = _IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in text order, and the byte where each begins.
+
+    ``separators`` tells for each byte value whether it stands between words.
+    """
     hashes, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     start, stop = int(offsets[0]), int(offsets[-1])
     while start < stop:
-        end = _chunk_end(data, start, stop)
+        end = _chunk_end(data, start, stop, separators)
         chunk = data[start:end]
         power, inverse = _power_tables(len(chunk))
         starts = offsets[np.searchsorted(offsets, start) : np.searchsorted(offsets, end)] - start
-        first, last = find_words(chunk, starts)
+        first, last = find_words(chunk, starts, separators)
         sums = np.zeros(len(chunk) + 1, np.uint64)
         np.cumsum(_LOWERED[chunk] * power[: len(chunk)], out=sums[1:])
         hashes.append(mix((sums[last + 1] - sums[first]) * inverse[first]))
