@@ -362,3 +362,66 @@ def test_words_with_half_a_hash_in_common_do_not_share_counts(spark):
     asked = spark.createDataFrame(list(enumerate([f"{seen} two", f"{unseen} two", "other two"])), "doc_id long, text string")
     found = by_id(language_model.score_documents(asked, model))
     assert found[0]["score"] > found[1]["score"] == found[2]["score"]
+
+
+def test_scattered_words_are_no_leak_whatever_the_other_items(spark):
+    draw = random.Random(9)
+    filler = lambda n: " ".join("".join(draw.choices("bcdfgklm", k=6)) for _ in range(n))
+    short = "what is the capital of the small country"
+    pairs = [" ".join(p) for p in zip(short.split(), short.split()[1:])]
+    scattered = " ".join(f"{pair} {filler(300)}" for pair in pairs)
+    items = spark.createDataFrame([(1, short), (2, filler(3_000))], "item_id long, text string")
+    texts = [scattered, f"{scattered} {short}", f"{filler(50)} {short.replace('capital', 'main city')} {filler(50)}"]
+    found = benchmark_leaks.find_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), items)
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(1, 1), (2, 1)}
+
+
+def test_leaks_equal_scoring_every_window_of_every_text(monkeypatch):
+    draw = random.Random(4)
+    vocabulary = ["".join(draw.choices("aeinorst", k=4)) for _ in range(60)]
+    sentence = lambda n: " ".join(draw.choices(vocabulary, k=n))
+    items = [(i, sentence(draw.choice([3, 8, 15, 60])), None) for i in range(80)]
+    index = benchmark_leaks.build_index(items)
+    texts = [sentence(20) + " " + " ".join(w if draw.random() < 0.9 else "x" for w in items[i][1].split()) + " " + sentence(90) for i in range(80)]
+    found = benchmark_leaks.find_items(index, *text_buffer(pa.array(texts)))
+    hash_pairs = lambda text: benchmark_leaks.combine(hash_words(*text_buffer(pa.array([text])))[0], 2).tolist()
+    postings = [dict() for _ in items]
+    for term, a, b in zip(index.terms.tolist(), index.starts[:-1], index.starts[1:], strict=True):
+        for p in range(a, b):
+            postings[index.items[p]][term] = index.weights[p]
+    for text, hits in zip(texts, found, strict=True):
+        pairs, best = hash_pairs(text), {}
+        for item, weights in enumerate(postings):
+            size = 2 * len(items[item][1].split())
+            for start in range(len(pairs)):
+                inside = set(pairs[start : start + size]) & weights.keys()
+                score = sum(weights[t] for t in inside)
+                if score >= 0.5 and len(inside) >= len(weights) / 2:
+                    best[item] = max(best.get(item, 0), score)
+        assert {item: figures[0] for item, figures in hits.items()} == pytest.approx(best)
+
+
+def test_mix_keeps_large_ids_beside_a_null(spark):
+    rows = [(2**53 + 1, "a b c", "s"), (None, "d e", "s"), (2**53 + 3, "f", "s")]
+    mix = source_mix.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {row["doc_id"] for row in mix.collect()} == {None, 2**53 + 1, 2**53 + 3}
+
+
+def test_ids_of_random_pieces_with_marks():
+    path, draw = tokenizer_path("word_bpe_49k.json"), random.Random(2)
+    tokenizer, ids = load_tokenizer(path), token_files.piece_ids(path)
+    letters = ["İ", "ı", "ß", "é", "é", "̇", "a", "B", ".", ",", "'", "5", "<|endoftext|>", "日", "-", "\t", "Ǆ", " "]
+    for _ in range(5_000):
+        text = "".join(draw.choices(letters, k=draw.randint(1, 6)))
+        found = b"".join(map(ids.__getitem__, token_files.split_words(text)))
+        assert np.frombuffer(found, np.int32).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
+def test_token_files_order_rows_with_equal_ids_by_text(spark):
+    rows = [(1, "b b b"), (1, "a"), (1, "c c"), (0, "z")]
+    starts = []
+    for order in (rows, rows[::-1]):
+        path = fresh_dir(spark, "tokens")
+        token_files.write_tokens(spark.createDataFrame(order, "doc_id long, text string").repartition(3), path)
+        starts.append(sorted((r["start"], r["n_tokens"]) for r in token_files.token_checksums(token_files.read_tokens(spark, path)).collect()))
+    assert starts[0] == starts[1] == [(0, 2), (2, 2), (4, 4), (8, 3)]

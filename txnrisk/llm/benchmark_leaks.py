@@ -6,8 +6,8 @@ item scores against itself, so one threshold fits all items, and all items above
 not only the best.  As in block-max WAND, upper bounds decide what is looked at: first a bound for
 the passage over all items, then one for each block of items, and only blocks that can reach the
 threshold are scored (Ding and Suel, "Faster top-k document retrieval using block-max indexes",
-2011).  A hit counts if the passage also holds half of the item's text, and half of its answer if
-the item has a separate one.
+2011).  A hit counts if some window of the passage, twice as long as the item itself, reaches the
+threshold alone and holds half of the item's text, and half of its answer if the item has a separate one.
 """
 
 from __future__ import annotations
@@ -47,7 +47,12 @@ class ItemIndex:
     block_starts: np.ndarray  # of each term's blocks
     blocks: np.ndarray
     block_bounds: np.ndarray
-    width: int  # terms of the longest item
+    lengths: np.ndarray  # words of each item
+
+    @property
+    def width(self) -> int:
+        """Words of the longest item."""
+        return int(self.lengths.max(initial=1))
 
 
 def build_index(items: list[tuple[int, str, str | None]]) -> ItemIndex:
@@ -94,7 +99,7 @@ def build_index(items: list[tuple[int, str, str | None]]) -> ItemIndex:
         block_starts=np.searchsorted(new_block, starts),
         blocks=blocks[new_block],
         block_bounds=np.maximum.reduceat(weights, new_block) if len(unique) else np.zeros(0),
-        width=int(lengths.max()) if len(lengths) else 1,
+        lengths=np.diff(firsts[::2]),
     )
 
 
@@ -104,30 +109,59 @@ def _gather(starts: np.ndarray, terms: np.ndarray) -> np.ndarray:
     return np.repeat(starts[terms] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
-def _score_passage(index: ItemIndex, terms: np.ndarray) -> Iterator[tuple[int, float, float, float]]:
-    """item, score, question and answer overlap of the items that the passage contains."""
-    at_block = _gather(index.block_starts, terms)
+def _score_window(index: ItemIndex, item: int, places: np.ndarray, postings: np.ndarray) -> tuple[float, float, float] | None:
+    """Score, question and answer overlap in the best window that is twice as long as the item.
+
+    ``places`` are where the text has terms of the item, in order, and ``postings`` the entries of
+    these terms.  None if no window contains the item.
+    """
+    best, first, inside, score, answered = None, 0, {}, 0.0, 0
+    for place, posting in zip(places.tolist(), postings.tolist(), strict=True):
+        if posting not in inside:
+            score, answered = score + index.weights[posting], answered + index.in_answer[posting]
+        inside[posting] = inside.get(posting, 0) + 1
+        while place - places[first] >= 2 * index.lengths[item]:
+            gone = int(postings[first])
+            inside[gone], first = inside[gone] - 1, first + 1
+            if not inside[gone]:
+                del inside[gone]
+                score, answered = score - index.weights[gone], answered - index.in_answer[gone]
+        if score >= LEAST_SCORE and (best is None or score > best[0]):
+            question = (len(inside) - answered) / index.question_terms[item] if index.question_terms[item] else 1.0
+            answer = answered / index.answer_terms[item] if index.answer_terms[item] else 1.0
+            if min(question, answer) >= LEAST_OVERLAP:
+                best = float(score), float(question), float(answer)
+    return best
+
+
+def _score_passage(index: ItemIndex, terms: np.ndarray, places: np.ndarray) -> Iterator[tuple[int, float, float, float]]:
+    """item, score, question and answer overlap of the items that the passage contains.
+
+    ``terms`` are the passage's terms that the index has, and ``places`` where they stand.
+    """
+    distinct = np.unique(terms)
+    at_block = _gather(index.block_starts, distinct)
     bounds = np.bincount(index.blocks[at_block], index.block_bounds[at_block])
-    at = _gather(index.starts, terms)
+    at = _gather(index.starts, distinct)
     at = at[bounds[index.items[at] // BLOCK_ITEMS] >= LEAST_SCORE]
     if not len(at):
         return
-    items, answer = index.items[at], index.in_answer[at]
-    scores = np.bincount(items, index.weights[at])
-    in_question = np.bincount(items[~answer], minlength=len(scores))
-    in_answer = np.bincount(items[answer], minlength=len(scores))
-    for item in np.flatnonzero(scores >= LEAST_SCORE):
-        question = in_question[item] / index.question_terms[item] if index.question_terms[item] else 1.0
-        answered = in_answer[item] / index.answer_terms[item] if index.answer_terms[item] else 1.0
-        if min(question, answered) >= LEAST_OVERLAP:
-            yield int(item), float(scores[item]), float(question), float(answered)
+    items = index.items[at]
+    for item in np.flatnonzero(np.bincount(items, index.weights[at]) >= LEAST_SCORE):
+        postings = at[items == item]  # in the order of their terms
+        found = np.searchsorted(index.starts, postings, side="right") - 1
+        entry = np.minimum(np.searchsorted(found, terms), len(found) - 1)
+        of_item = found[entry] == terms
+        figures = _score_window(index, int(item), places[of_item], postings[entry[of_item]])
+        if figures:
+            yield int(item), *figures
 
 
 def find_items(index: ItemIndex, data: np.ndarray, offsets: np.ndarray) -> list[dict[int, tuple[float, float, float]]]:
     """For each text, the items that it contains with their best passage's figures.
 
     Passages are twice as long as the longest item and overlap by half, so each item lies whole
-    in one of them.
+    in one of them.  What counts is the best window of a passage, sized by the item itself.
     """
     found: list[dict[int, tuple[float, float, float]]] = [{} for _ in range(len(offsets) - 1)]
     hashes, places = hash_words(data, offsets)
@@ -147,7 +181,7 @@ def find_items(index: ItemIndex, data: np.ndarray, offsets: np.ndarray) -> list[
     bounds = np.bincount(steps, index.bounds[terms], minlength=first_step[-1] + 1)
     for step in np.flatnonzero(bounds[:-1] + bounds[1:] >= LEAST_SCORE):
         a, b = np.searchsorted(steps, [step, step + 2])
-        for item, *figures in _score_passage(index, np.unique(terms[a:b])):
+        for item, *figures in _score_passage(index, terms[a:b], hits[a:b]):
             best = found[texts[a]].get(item)
             if best is None or best[0] < figures[0]:
                 found[texts[a]][item] = tuple(figures)

@@ -78,7 +78,9 @@ def language_scores_of_documents(spark: SparkSession, tables_dir: str) -> DataFr
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 10 == 0
     docs = read_table(spark, tables_dir, "documents")
     model = language_model.train(docs.filter(~held_out), language_model.model_folder(spark))
-    return language_model.score_documents(docs, model).withColumn("held_out", held_out)
+    return language_model.score_documents(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
 
 
 def benchmark_leaks_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import random
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -96,16 +96,16 @@ def land(chances: list[float], sizes: list[int]) -> list[float]:
 def _balance_blocks(rows: DataFrame, block: Column, last: bool) -> DataFrame:
     """Run ``balance`` in each block of each source; with ``last``, land the rest too."""
 
-    def run(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values(["size", "doc_id"], ascending=[False, True], ignore_index=True)
-        sizes = frame["size"].tolist()
-        draw = random.Random(f"{frame['source'].iat[0]}/{frame['block'].iat[0]}/{len(frame)}")
-        chances = balance(frame["chance"].tolist(), sizes, draw)
-        frame["chance"] = land(chances, sizes) if last else chances
-        return frame
+    def run(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("size", "descending"), ("doc_id", "ascending")])
+        sizes = rows["size"].to_pylist()
+        draw = random.Random(f"{rows['source'][0].as_py()}/{rows['block'][0].as_py()}/{len(rows)}")
+        chances = balance(rows["chance"].to_pylist(), sizes, draw)
+        chances = land(chances, sizes) if last else chances
+        return rows.set_column(rows.column_names.index("chance"), "chance", pa.array(chances))
 
     blocked = rows.withColumn("block", block)
-    return blocked.groupBy("source", "block").applyInPandas(run, blocked.schema).drop("block")
+    return blocked.groupBy("source", "block").applyInArrow(run, blocked.schema).drop("block")
 
 
 def mix_sources(

@@ -49,7 +49,7 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str | None = None, end_
     white space, by default word_bpe_49k.json in TOKENIZER_DIR.  ``end_id`` closes each document.
     ``shard`` numbers the tasks' outputs in doc_id order and ``first_id`` counts the ids before
     the document within its shard.  Null and empty texts hold the end id alone; rows without
-    doc_id come first; repeated rows are written each time; other columns are left out.  An
+    doc_id come first; rows with equal doc_id are in the order of their texts; repeated rows are written each time; other columns are left out.  An
     empty table gives a table without rows.
     """
     end = np.int32(end_id).tobytes()
@@ -76,7 +76,7 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str | None = None, end_
     (
         docs.select("doc_id", "text")
         .repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id")
+        .sortWithinPartitions("doc_id", "text")
         .withColumn("shard", F.spark_partition_id())
         .mapInArrow(encode, f"doc_id {id_type}, shard int, first_id long, n_tokens long, tokens array<int>")
         .write.options(**WRITER_OPTIONS)

@@ -84,7 +84,7 @@ class PieceIds(dict[str, bytes]):
         word = piece.lower()
         if word.isalpha() and max(word) <= LAST_LATIN:
             found = array("i", [token.id for token in self._model.tokenize(word.translate(self._as_bytes))]).tobytes()
-        elif piece[-1:] in (".", ",") and piece[-2:-1].isalpha():
+        elif word[-1:] in (".", ",") and word[-2:-1].isalpha():  # lower case may end in a mark that joins the next one
             found = self[piece[:-1]] + self[piece[-1]]
         else:
             found = array("i", self._tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
