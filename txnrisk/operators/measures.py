@@ -64,3 +64,16 @@ def measures_by(rows: DataFrame, keys: list, with_flags: bool = False) -> DataFr
         avg,
         *(FLAG_COLUMNS if with_flags else []),
     )
+
+
+def merge_measures(parts: DataFrame, keys: list[str], with_flags: bool = False) -> DataFrame:
+    """One row per key from several summaries over different rows, as if made from all rows at once.
+
+    Counts and amounts are added; rates and averages are worked out anew.
+    """
+    added = ["total_transactions", "fraud_transactions", "total_amount", "fraud_amount", *(FLAG_COLUMNS if with_flags else [])]
+    sums = parts.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in added))
+    rate, avg = finish_measures()
+    return sums.withColumns({"fraud_rate_pct": rate, "avg_amount": avg}).select(
+        *(F.col(f.name).cast(f.dataType).alias(f.name) for f in parts.schema)
+    )

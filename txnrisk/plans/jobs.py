@@ -463,7 +463,8 @@ def refresh_aggregate_versioned(spark, tables_dir, name: str = "velocity", keep_
     out = f"{root}/warehouse"
     next_version = (top or 0) + 1 if keep_previous else None
     version, rows = refresh.refresh_aggregate(spark, root, out, name, keep_previous, next_version)
-    marker = f"{out}/{table}/v={version:04d}/_SUCCESS" if version else f"{out}/{table}/current/_SUCCESS"
+    newest = max(refresh.version_numbers(spark, f"{out}/{table}"))
+    marker = f"{out}/{table}/v={newest:04d}/_SUCCESS"
     return spark.createDataFrame(
         [(table, version, rows, warehouse.exists(spark, marker))],
         "table_name string, new_version int, rows_written bigint, complete boolean",

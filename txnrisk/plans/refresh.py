@@ -16,13 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from txnrisk.functions import round_ratio
-from txnrisk.operators import overview, segments
+from txnrisk.operators import overview, receivers, segments
 from txnrisk.plans import star_store, warehouse
+from txnrisk.runtime import discard
 
 logger = logging.getLogger(__name__)
 
 AGGREGATES = {"hourly": "agg_hourly", "segment": "agg_segment", "velocity": "agg_velocity"}
+ACCOUNT_TABLE_OPTIONS = {"parquet.block.size": 16 << 20, "parquet.bloom.filter.enabled#account_id": "true"}
 REFRESH_ORDER = ["hourly", "segment", "velocity"]
 
 STATUS_SCHEMA = StructType(
@@ -43,58 +44,28 @@ def fact_rows_with_types(fact: DataFrame, types: DataFrame) -> DataFrame:
 def velocity_from_fact(fact: DataFrame, accounts: DataFrame) -> DataFrame:
     """Account velocity computed on integer keys, then joined once to the account dimension.
 
-    Grouping by (sender key, receiver key) first makes the receiver count exact and combines
-    hot senders map-side; the dimension join sees one row per sender.
+    Sums and receiver sets are combined map-side, so a hot sender costs a task little, and the
+    dimension join sees one row per sender.
     """
-    pairs = fact.groupBy("orig_account_key", "dest_account_key").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if("is_fraud").alias("nf"),
-        F.sum("amount").alias("amt"),
-        F.max("amount").alias("max_amt"),
-        F.min("step").alias("lo"),
-        F.max("step").alias("hi"),
-    )
-    per = pairs.groupBy(F.col("orig_account_key").alias("account_key")).agg(
-        F.sum("n").alias("total_transactions"),
-        F.sum("nf").alias("fraud_transactions"),
-        F.count(F.lit(1)).alias("distinct_counterparties"),
-        F.sum("amt").cast("decimal(28,2)").alias("total_amount_sent"),
-        F.max("max_amt").alias("max_amount_sent"),
-        F.min("lo").cast("int").alias("first_step"),
-        F.max("hi").cast("int").alias("last_step"),
-    )
-    span = (F.col("last_step") - F.col("first_step")).cast("int")
-    return per.join(accounts.select("account_key", "account_id", "account_type"), "account_key").select(
-        "account_key",
-        "account_id",
-        "account_type",
-        "total_transactions",
-        "fraud_transactions",
-        "distinct_counterparties",
-        "total_amount_sent",
-        round_ratio(F.col("total_amount_sent"), F.col("total_transactions"), 2).alias("avg_amount_sent"),
-        "max_amount_sent",
-        "first_step",
-        "last_step",
-        span.alias("active_step_span"),
-        round_ratio(F.col("total_transactions"), F.greatest(span, F.lit(1)), 4).alias("avg_transactions_per_step"),
-    )
+    counted = receivers.count_receivers(receivers.receiver_words(fact))
+    return receivers.finish_profiles(receivers.sender_sums(fact).join(counted, "orig_account_key"), accounts)
 
 
-def compute_aggregate(spark: SparkSession, star_root: str, name: str) -> DataFrame:
-    """One stored aggregate over the whole stored fact, laid out for its readers.
+def by_account(profiles: DataFrame) -> DataFrame:
+    """Range-partitioned and sorted by account ID, so that a look-up reads only the files and row groups
+    whose range of IDs covers it."""
+    return profiles.repartitionByRange("account_id").sortWithinPartitions("account_id")
 
-    The velocity table is range-partitioned and sorted by account ID, so a look-up of one
-    account reads the few files whose ID range covers it.
-    """
+
+def compute_aggregate(spark: SparkSession, star_root: str, name: str) -> DataFrame:
+    """One stored aggregate over the whole stored fact, laid out for its readers."""
     fact = star_store.read_fact(spark, star_root)
     if name == "hourly":
         return overview.hourly_summary(fact)
     if name == "segment":
         return segments.segment_rates(fact_rows_with_types(fact, star_store.read_types(spark, star_root)))
     if name == "velocity":
-        profiles = velocity_from_fact(fact, star_store.read_accounts(spark, star_root))
-        return profiles.repartitionByRange("account_id").sortWithinPartitions("account_id")
+        return by_account(velocity_from_fact(fact, star_store.read_accounts(spark, star_root)))
     raise ValueError(f"unknown aggregate {name!r}; expected one of {sorted(AGGREGATES)}")
 
 
@@ -120,12 +91,37 @@ def read_aggregate(spark: SparkSession, out_root: str, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+# Version folders that this process has written, which alone it may delete again.
+_written: set[str] = set()
+
+
 def publish_version(df: DataFrame, table_dir: str, version: int) -> str:
+    """Write a new version, which readers see once it is complete.
+
+    Small row groups and Bloom filters on account_id let a look-up of a few accounts skip most of a
+    file.
+    """
     path = f"{table_dir}/v={version:04d}"
-    df.write.mode("errorifexists").parquet(path)
+    writer = df.write.mode("errorifexists")
+    if "account_id" in df.columns:
+        writer = writer.options(**ACCOUNT_TABLE_OPTIONS)
+    writer.parquet(path)
+    _written.add(path)
     return path
 
 
+def drop_replaced(spark: SparkSession, table_dir: str, current: str) -> None:
+    """Delete the versions other than ``current`` that this process wrote; those of earlier runs stay.
+
+    ``operators.storage.expire_old_versions`` lists what else can be deleted.
+    """
+    for version in version_numbers(spark, table_dir):
+        path = f"{table_dir}/v={version:04d}"
+        if path in _written and path != current:
+            discard(spark, path)
+            _written.remove(path)
+
+
 def refresh_aggregate(
     spark: SparkSession,
     star_root: str,
@@ -138,8 +134,8 @@ def refresh_aggregate(
 
     The result goes to a new version folder, one above the highest existing one unless
     ``next_version`` is given, and replaces the table for readers once it is complete.  Without
-    ``keep_previous`` no version number is returned, as callers then have no earlier version to
-    go back to.  Files of earlier runs are never deleted here.
+    ``keep_previous`` the earlier versions that this process wrote are then deleted, and no version
+    number is returned, as there is none to go back to.  Readers that began before must read again.
     """
     if name not in AGGREGATES:
         raise ValueError(f"unknown aggregate {name!r}")
@@ -148,6 +144,8 @@ def refresh_aggregate(
     version = next_version or (max(version_numbers(spark, table_dir), default=0) + 1)
     path = publish_version(df, table_dir, version)
     rows = spark.read.parquet(path).count()
+    if not keep_previous:
+        drop_replaced(spark, table_dir, path)
     return (version if keep_previous else None), rows
 
 

@@ -52,8 +52,8 @@ def load_records(spark: SparkSession, root: str) -> DataFrame:
     ).drop("_from")
 
 
-def _committed_ids(spark: SparkSession, root: str) -> list[str]:
-    # One row per committed load: a handful per day of loading.
+def committed_ids(spark: SparkSession, root: str) -> list[str]:
+    """Ids of the visible loads: a handful per day of loading."""
     return [r.load_id for r in load_records(spark, root).select("load_id").collect()]
 
 
@@ -73,11 +73,12 @@ def _read_parts(spark: SparkSession, root: str, table: str, schema, load_ids: li
 
 
 def read_accounts(spark: SparkSession, root: str) -> DataFrame:
-    return _read_parts(spark, root, "dim_account", DIM_ACCOUNT_SCHEMA, _committed_ids(spark, root))
+    return _read_parts(spark, root, "dim_account", DIM_ACCOUNT_SCHEMA, committed_ids(spark, root))
 
 
-def read_fact(spark: SparkSession, root: str) -> DataFrame:
-    return _read_parts(spark, root, "fact_transactions", FACT_SCHEMA, _committed_ids(spark, root))
+def read_fact(spark: SparkSession, root: str, loads: list[str] | None = None) -> DataFrame:
+    """The fact rows of all visible loads, or of the given ones."""
+    return _read_parts(spark, root, "fact_transactions", FACT_SCHEMA, committed_ids(spark, root) if loads is None else loads)
 
 
 def _type_versions(spark: SparkSession, root: str) -> list[int]:
@@ -102,7 +103,7 @@ def write_types(types: DataFrame, root: str) -> None:
 
 def loaded_file_names(spark: SparkSession, root: str) -> DataFrame:
     """Names of every feed file whose rows a visible load holds."""
-    return _read_parts(spark, root, "_files", LOADED_FILE_SCHEMA, _committed_ids(spark, root)).distinct()
+    return _read_parts(spark, root, "_files", LOADED_FILE_SCHEMA, committed_ids(spark, root)).distinct()
 
 
 def write_part(df: DataFrame, root: str, table: str, load_id: str) -> str:
