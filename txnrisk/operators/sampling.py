@@ -7,7 +7,7 @@ always keeps a superset.  Nothing here shuffles except the final global counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions import pct, round_ratio
@@ -140,3 +140,39 @@ def sampling_corrected_rates(kept: DataFrame, rate: float = DEFAULT_SAMPLE_RATE)
         estimated.alias("estimated_rows"),
         (F.lit(100.0) * nf / estimated).alias("corrected_rate_pct"),
     )
+
+
+def budget_sample(canonical: DataFrame, target_rows: int = 850000) -> DataFrame:
+    """All fraud rows and exactly ``target_rows`` others, those with the lowest sampling hashes.
+
+    Equal hashes are taken by source_row_id.  With fewer other rows than that, all are kept, and a
+    higher target keeps a superset.  The last hash to keep is found from counts by the hash's upper
+    and then lower half, so no rows are sorted but those that share it.
+    """
+    if target_rows < 0:
+        raise ValueError("target_rows must not be negative")
+    hashed = with_sample_hash(canonical)
+    others = hashed.filter(~F.col("is_fraud")).select("sample_hash", "source_row_id")
+    upper, left = _last_to_fill(others, F.shiftright("sample_hash", 16), target_rows)
+    if upper is None:
+        return canonical
+    lower, left = _last_to_fill(others.filter(F.shiftright("sample_hash", 16) == upper), F.col("sample_hash") % 65536, left)
+    last_hash = upper * 65536 + lower
+    tied = others.filter(F.col("sample_hash") == last_hash).orderBy("source_row_id").limit(left)
+    last_row = tied.agg(F.max("source_row_id")).first()[0]
+    kept = F.col("sample_hash") < last_hash
+    if last_row is not None:
+        kept = kept | ((F.col("sample_hash") == last_hash) & (F.col("source_row_id") <= last_row))
+    return hashed.filter(F.col("is_fraud") | kept).select(*canonical.columns)
+
+
+def _last_to_fill(rows: DataFrame, part: Column, wanted: int) -> tuple[int | None, int]:
+    """The value of ``part`` up to which rows are wanted, and how many of those with that value.
+
+    None if there are no more rows than wanted.  ``part`` has 65,536 values at most, whose running
+    total fits one task.
+    """
+    counts = rows.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("n"))
+    upto = counts.withColumn("upto", F.sum("n").over(Window.orderBy("part")))
+    first = upto.filter(F.col("upto") > wanted).orderBy("part").first()
+    return (None, 0) if first is None else (first["part"], wanted - (first["upto"] - first["n"]))

@@ -73,3 +73,40 @@ def latest_complete_versions(listing: DataFrame) -> DataFrame:
         F.coalesce(F.col("data_files"), F.lit(0)).cast("bigint").alias("data_files"),
         F.coalesce(F.col("data_bytes"), F.lit(0)).cast("bigint").alias("data_bytes"),
     )
+
+
+def expire_old_versions(listing: DataFrame, keep: int = 1, grace_hours: int = 12) -> DataFrame:
+    """Per version folder: whether it can be deleted without disturbing readers or running writes.
+
+    'current' are the ``keep`` highest complete versions of a table, which readers may use, and
+    'expired' the other complete ones.  An incomplete folder is 'abandoned' once nothing was written
+    to it for ``grace_hours`` before the newest file of the listing, and 'writing' until then.
+    Nothing is deleted here.
+    """
+    if keep < 1:
+        raise ValueError("keep must be at least 1, so that readers have a version")
+    folder = "^(warehouse/[^/]+/v=[0-9]+/)"
+    newest = listing.agg(F.max("modified_at").alias("newest"))  # one row
+    inside = listing.filter(F.col("file_path").rlike(VERSION_DIR))
+    folders = inside.groupBy(F.regexp_extract("file_path", folder, 1).alias("folder")).agg(
+        F.first(F.regexp_extract("file_path", VERSION_DIR, 1)).alias("table_name"),
+        F.first(F.regexp_extract("file_path", VERSION_DIR, 2)).cast("int").alias("version"),
+        F.count(F.lit(1)).alias("files"),
+        F.sum("size_bytes").cast("bigint").alias("size_bytes"),
+        F.max(F.regexp_extract("file_path", VERSION_DIR, 3) == "_SUCCESS").alias("complete"),
+        F.max("modified_at").alias("modified_at"),
+    )
+    # One row per version folder, so a table's versions are few.
+    place = F.dense_rank().over(Window.partitionBy("table_name", "complete").orderBy(F.desc("version")))
+    idle = F.col("modified_at") <= F.col("newest") - F.make_dt_interval(hours=F.lit(grace_hours))
+    state = (
+        F.when(F.col("complete") & (place <= keep), "current")
+        .when(F.col("complete"), "expired")
+        .when(idle, "abandoned")
+        .otherwise("writing")
+    )
+    return (
+        folders.crossJoin(F.broadcast(newest))
+        .withColumn("state", state)
+        .select("folder", "table_name", "version", "files", "size_bytes", "state", F.col("state").isin("expired", "abandoned").alias("can_delete"))
+    )

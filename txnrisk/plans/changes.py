@@ -13,10 +13,13 @@ the same loads again under a new number.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from txnrisk.operators import measures, overview, receivers, segments
-from txnrisk.plans import refresh, star_store, warehouse
+from txnrisk.operators import measures, overview, receivers, segments, validation
+from txnrisk.plans import load, refresh, star_store, warehouse
 
 _KEYS = {"hourly": ["step"], "segment": ["type_name", "amount_bucket", "amount_bucket_sort_order"]}
 
@@ -74,3 +77,50 @@ def refresh_from_changes(spark: SparkSession, star_root: str, out_root: str, nam
     ids = spark.createDataFrame([(load,) for load in sorted(committed)], "load_id string")
     ids.coalesce(1).write.mode("errorifexists").parquet(f"{out_root}/_counted/{refresh.AGGREGATES[name]}/v={version:04d}")
     return refresh.publish_version(merged, table_dir, version)
+
+
+def refresh_after_loads(
+    spark: SparkSession, feed_file: DataFrame, txn_raw: DataFrame, root: str, loads: int = 4
+) -> dict[str, DataFrame]:
+    """Load the accepted files in about ``loads`` groups of equal size, refreshing the aggregates after each.
+
+    Files are taken in order of file_id.  Returns the stored aggregates by name.
+    """
+    accepted = validation.audit_file_headers(feed_file).filter("accepted").select("file_id")
+    shares = [i / loads for i in range(1, loads)] + [1.0]
+    borders = accepted.agg(F.percentile_approx("file_id", F.array(*map(F.lit, shares)))).first()[0] or []
+    last = None
+    for border in sorted(set(borders)):
+        batch = accepted.filter(F.col("file_id") <= border)
+        batch = batch if last is None else batch.filter(F.col("file_id") > last)
+        load.incremental_star_load(spark, feed_file, txn_raw, f"{root}/star", batch, rate=1.0)
+        for name in refresh.REFRESH_ORDER:
+            refresh_from_changes(spark, f"{root}/star", f"{root}/warehouse", name)
+        last = border
+    if last is None:  # no accepted file: the aggregates exist but are empty
+        for name in refresh.REFRESH_ORDER:
+            refresh_from_changes(spark, f"{root}/star", f"{root}/warehouse", name)
+    return {name: refresh.read_aggregate(spark, f"{root}/warehouse", name) for name in refresh.REFRESH_ORDER}
+
+
+def stored_items(aggregates: dict[str, DataFrame]) -> DataFrame:
+    """All rows of the stored aggregates under one another: aggregate, item and their common figures."""
+    segment = F.concat_ws("|", "type_name", "amount_bucket")
+    nothing = F.lit(None).cast("bigint")
+    items = {
+        "hourly": (F.col("step").cast("string"), "total_amount", nothing),
+        "segment": (segment, "total_amount", nothing),
+        "velocity": (F.col("account_id"), "total_amount_sent", F.col("distinct_counterparties")),
+    }
+    parts = [
+        aggregates[name].select(
+            F.lit(name).alias("aggregate"),
+            item.alias("item"),
+            "total_transactions",
+            "fraud_transactions",
+            F.col(amount).alias("total_amount"),
+            distinct.alias("distinct_counterparties"),
+        )
+        for name, (item, amount, distinct) in items.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)

@@ -17,15 +17,17 @@ from txnrisk.operators import (
     patterns,
     quality,
     quantiles,
+    receivers,
     rules,
     sampling,
     segments,
     star,
+    statements,
     storage,
     validation,
     velocity,
 )
-from txnrisk.plans import dashboard, feed_load, findings, load, refresh, star_store, warehouse
+from txnrisk.plans import changes, dashboard, feed_load, findings, load, refresh, star_store, warehouse
 from txnrisk.runtime import checkpoint, fresh_dir, stage
 from txnrisk.schema import DEFAULT_SAMPLE_RATE
 from txnrisk.sources import feed
@@ -235,6 +237,11 @@ def sample_rate_for_budget(spark, tables_dir, target_rows: int = 850000):
     return sampling.sample_rate_for_budget(canonical_rows(spark, tables_dir), target_rows)
 
 
+def budget_sample(spark, tables_dir, target_rows: int = 850000):
+    """All fraud rows and exactly the wanted number of others, chosen by their sampling hash."""
+    return sampling.budget_sample(canonical_rows(spark, tables_dir), target_rows)
+
+
 def load_stats(spark, tables_dir, rate: float = DEFAULT_SAMPLE_RATE):
     """Rows scanned and kept by the sample, percent kept, distinct accounts kept."""
     return sampling.load_stats(canonical_rows(spark, tables_dir), rate)
@@ -370,6 +377,11 @@ def latest_complete_versions(spark, tables_dir):
     return storage.latest_complete_versions(feed.read_store_listing(spark, tables_dir))
 
 
+def expire_old_versions(spark, tables_dir, keep: int = 1, grace_hours: int = 12):
+    """Which stored version folders can be deleted without disturbing readers or running writes."""
+    return storage.expire_old_versions(feed.read_store_listing(spark, tables_dir), keep, grace_hours)
+
+
 # --- stored star schema ----------------------------------------------------------------------
 
 
@@ -425,6 +437,31 @@ def refresh_aggregates(spark, tables_dir, names: list[str] | None = None):
     return refresh.refresh_aggregates(spark, root, f"{root}/warehouse", names)
 
 
+def incremental_refresh_aggregates(spark, tables_dir, loads: int = 4):
+    """Load the feed in several steps, bring the aggregates up to date after each, and return their rows."""
+    aggregates = changes.refresh_after_loads(
+        spark, feed.read_feed_file(spark, tables_dir), feed.read_txn_raw(spark, tables_dir), fresh_dir(spark, "refreshed"), loads
+    )
+    return changes.stored_items(aggregates)
+
+
+def account_velocity_in_hours(spark, tables_dir, step_min: int = 1, step_max: int = 168):
+    """Sender profiles over a range of hours, from stored hourly parts with exact sets of receivers."""
+    root = _loaded_star(spark, tables_dir, rate=1.0)
+    parts = checkpoint(receivers.hourly_sender_parts(star_store.read_fact(spark, root)))
+    profiles = receivers.profiles_between(parts, star_store.read_accounts(spark, root), step_min, step_max)
+    return profiles.select(
+        "account_id",
+        "total_transactions",
+        "fraud_transactions",
+        "distinct_counterparties",
+        "total_amount_sent",
+        "max_amount_sent",
+        "first_step",
+        "last_step",
+    )
+
+
 def key_audit(spark, tables_dir):
     """Key uniqueness and reference checks over a loaded star and its refreshed aggregates."""
     root = _loaded_star(spark, tables_dir, rate=1.0)
@@ -485,6 +522,26 @@ def rule_backtest(spark, tables_dir):
     return rules.rule_backtest(canonical_rows(spark, tables_dir), feed.read_rule_catalog(spark, tables_dir))
 
 
+def find_amount_thresholds(spark, tables_dir, min_precision_pct: float = 50):
+    """Per type, the lowest amount from which reviewing everything is precise enough."""
+    return rules.find_amount_thresholds(canonical_rows(spark, tables_dir), min_precision_pct)
+
+
+def peak_account_velocity(spark, tables_dir, hours: int = 24):
+    """Each sender's busiest day-long stretch."""
+    return statements.peak_account_velocity(canonical_rows(spark, tables_dir), hours)
+
+
+def account_statements(spark, tables_dir):
+    """Every transaction of each looked-up account in time order, with breaks in its recorded balance."""
+    return statements.account_statements(feed.read_lookup_requests(spark, tables_dir), canonical_rows(spark, tables_dir))
+
+
+def trace_stolen_money(spark, tables_dir):
+    """All rows that money of a fraudulent transfer can pass through, to the points where it can leave."""
+    return statements.trace_stolen_money(canonical_rows(spark, tables_dir))
+
+
 def review_rule_order(spark, tables_dir):
     """Review rules in the order in which each adds the most precise new catches."""
     return rules.review_rule_order(canonical_rows(spark, tables_dir), feed.read_rule_catalog(spark, tables_dir))
@@ -561,6 +618,11 @@ def stream_account_velocity(spark, tables_dir):
     return feed_stream.stream_account_velocity(spark, _streamed(spark, tables_dir))
 
 
+def stream_star_load(spark, tables_dir, rate: float = DEFAULT_SAMPLE_RATE):
+    """The star schema kept loaded by a stream; returns its fact."""
+    return feed_stream.stream_star_load(spark, _streamed(spark, tables_dir), fresh_dir(spark, "star"), rate)
+
+
 def stream_rule_alerts(spark, tables_dir):
     """One alert per streamed transaction and matching review rule."""
     rules_table = feed.read_rule_catalog(spark, tables_dir)

@@ -109,15 +109,22 @@ def _refuse_filled(spark: SparkSession, root: str, reset: bool) -> None:
 
 
 def _write_load(
-    spark: SparkSession, rows: DataFrame, files: DataFrame, root: str, rate: float, replace: bool, expected_min_rows: int
+    spark: SparkSession,
+    rows: DataFrame,
+    files: DataFrame | None,
+    root: str,
+    rate: float,
+    replace: bool,
+    expected_min_rows: int,
+    load_id: str | None = None,
 ) -> DataFrame:
     """Sample canonical ``rows``, key them, write and verify the parts, and only then commit them.
 
-    ``files`` names the files that the load covers, those without kept rows included.  The load
-    replaces earlier accounts and facts, or appends to them with keys after their largest ones.
+    ``files`` names the files that the load covers, those without kept rows included; without it, the
+    ids of the kept rows are stored instead.  The load replaces earlier accounts and facts, or appends to them with keys after their largest ones.
     """
     types = _ensure_types(spark, root)
-    load_id = star_store.new_load_id()
+    load_id = load_id or star_store.new_load_id()
     seq = star_store.next_load_seq(spark, root)
     kept = _stage(sampling.stratified_sample(rows, rate), root, load_id, "kept")
 
@@ -131,14 +138,19 @@ def _write_load(
     keyed = star.assign_transaction_keys(kept, start=max_txn + 1, materialize=False)
     fact = star.build_fact_transactions(keyed, accounts, types)
     fact_path = star_store.write_part(_by_hour(fact), root, "fact_transactions", load_id)
-    star_store.write_part(files.distinct(), root, "_files", load_id)
+    names = spark.createDataFrame([], star_store.LOADED_FILE_SCHEMA) if files is None else files.distinct()
+    star_store.write_part(names, root, "_files", load_id)
+    last_row = None
+    if files is None:
+        star_store.write_part(kept.select("source_row_id").sortWithinPartitions("source_row_id"), root, "_rows", load_id)
+        last_row = kept.agg(F.max("source_row_id")).first()[0]
     _verify_part(spark, fact_path, accounts, types)
     # Earlier parts were verified by their own loads, and keys never change.
     new_fact = spark.read.schema(FACT_SCHEMA).parquet(fact_path)
     maxima = _part_maxima(new_accounts, new_fact, max_account, max_txn)
     if maxima[1] < expected_min_rows:
         logger.warning("the star at %s holds %d facts after the load, %d were expected", root, maxima[1], expected_min_rows)
-    star_store.commit_load(spark, root, load_id, seq, replace, *maxima)
+    star_store.commit_load(spark, root, load_id, seq, replace, *maxima, last_row)
     _drop_staging(spark, root, load_id)
     return star_store.read_fact(spark, root)
 
@@ -182,6 +194,19 @@ def incremental_star_load(
     return _write_load(spark, rows, files.select("file_name"), root, rate, False, 0)
 
 
+def load_stream_batch(rows: DataFrame, batch_id: int, root: str, rate: float = DEFAULT_SAMPLE_RATE) -> None:
+    """Append one micro-batch of canonical rows to the star, once, however often it is handed over.
+
+    The load is named by the batch, so a batch that was committed before a stop is not loaded again,
+    and rows that arrive in another batch a second time are left out.
+    """
+    spark, name = rows.sparkSession, f"stream-{batch_id}-"
+    if any(load_id.startswith(name) for load_id in star_store.committed_ids(spark, root)):
+        return
+    new = star_store.without_loaded_rows(rows, root)
+    _write_load(spark, new, None, root, rate, False, 0, f"{name}{star_store.new_load_id()}")
+
+
 def load_in_batches(
     spark: SparkSession,
     feed_file: DataFrame,

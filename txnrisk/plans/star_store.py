@@ -6,6 +6,7 @@ Layout under a star root::
     dim_account/load=<id>/           accounts first keyed by one load
     fact_transactions/load=<id>/     fact rows written by one load
     _files/load=<id>/                names of the feed files the load covered, one row each
+    _rows/load=<id>/                 for loads from a stream: ids of the source rows they hold
     _loads/load=<id>/                one-row commit record, written last
 
 A load becomes visible only when its commit record exists, so a job stopped half-way leaves
@@ -31,8 +32,10 @@ LOAD_RECORD_SCHEMA = StructType(
         StructField("reset", BooleanType()),
         StructField("max_account_key", LongType()),
         StructField("max_transaction_key", LongType()),
+        StructField("max_source_row_id", LongType()),  # only of loads that can be handed over twice
     ]
 )
+LOADED_ROW_SCHEMA = StructType([StructField("source_row_id", LongType())])
 LOADED_FILE_SCHEMA = StructType([StructField("file_name", StringType())])
 
 
@@ -106,6 +109,23 @@ def loaded_file_names(spark: SparkSession, root: str) -> DataFrame:
     return _read_parts(spark, root, "_files", LOADED_FILE_SCHEMA, committed_ids(spark, root)).distinct()
 
 
+def without_loaded_rows(rows: DataFrame, root: str) -> DataFrame:
+    """The rows that no load from the stream holds, each once.
+
+    Rows after the highest loaded one are new.  Only if there are others are the ids of the loads
+    read, and of those only the same range.
+    """
+    spark = rows.sparkSession
+    loads = load_records(spark, root).filter("max_source_row_id is not null").select("load_id", "max_source_row_id").collect()
+    top = max((r["max_source_row_id"] for r in loads), default=None)
+    rows = rows.dropDuplicates(["source_row_id"])
+    first = None if top is None else rows.filter(F.col("source_row_id") <= top).agg(F.min("source_row_id")).first()[0]
+    if first is None:
+        return rows
+    known = _read_parts(spark, root, "_rows", LOADED_ROW_SCHEMA, [r["load_id"] for r in loads])
+    return rows.join(known.filter(F.col("source_row_id") >= first), "source_row_id", "left_anti")
+
+
 def write_part(df: DataFrame, root: str, table: str, load_id: str) -> str:
     path = f"{root}/{table}/load={load_id}"
     df.write.mode("errorifexists").parquet(path)
@@ -119,12 +139,19 @@ def key_maxima(spark: SparkSession, root: str) -> tuple[int, int]:
 
 
 def commit_load(
-    spark: SparkSession, root: str, load_id: str, seq: int, reset: bool, max_account_key: int, max_transaction_key: int
+    spark: SparkSession,
+    root: str,
+    load_id: str,
+    seq: int,
+    reset: bool,
+    max_account_key: int,
+    max_transaction_key: int,
+    max_source_row_id: int | None = None,
 ) -> None:
     """Write the one-row commit record; until it exists the load's parts are invisible.
 
     The record keeps the key maxima after the load, so the next append numbers its new keys
     without scanning the dimension and fact.
     """
-    record = spark.createDataFrame([(seq, load_id, reset, max_account_key, max_transaction_key)], LOAD_RECORD_SCHEMA)
+    record = spark.createDataFrame([(seq, load_id, reset, max_account_key, max_transaction_key, max_source_row_id)], LOAD_RECORD_SCHEMA)
     record.coalesce(1).write.mode("errorifexists").parquet(f"{root}/_loads/load={load_id}")

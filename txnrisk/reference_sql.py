@@ -101,6 +101,14 @@ REFERENCE_QUERIES = [
     "fraud_feature_table",
     "inbound_then_outbound_velocity",
     "serve_dashboard_reads",
+    "expire_old_versions",
+    "budget_sample",
+    "find_amount_thresholds",
+    "peak_account_velocity",
+    "account_statements",
+    "incremental_refresh_aggregates",
+    "account_velocity_in_hours",
+    "stream_star_load",
 ]
 
 
