@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from txnrisk.operators import receivers, validation, velocity
-from txnrisk.plans import changes, load, refresh, star_store
+from txnrisk.plans import changes, dashboard, jobs, load, refresh, star_store
 from txnrisk.sources import feed
 
 
@@ -97,3 +97,18 @@ def test_refresh_in_place_leaves_one_version(spark, tables):
         refresh.refresh_aggregate(spark, root, f"{root}/warehouse", "hourly", keep_previous=False)
     assert refresh.version_numbers(spark, table) == [1, 3]
     assert refresh.read_aggregate(spark, f"{root}/warehouse", "hourly").count() > 1
+
+
+def test_dashboard_reads_of_stored_tables_equal_those_of_the_feed(spark, data_dir, tables):
+    root, requests = tempfile.mkdtemp(prefix="run-", dir="/tmp"), feed.read_lookup_requests(spark, f"{data_dir}/odd")
+    load.load_star_schema(spark, *tables, root, rate=1.0)
+    for name in refresh.REFRESH_ORDER:
+        refresh.refresh_aggregate(spark, root, f"{root}/warehouse", name)
+    stored = {
+        jobs.overview_kpis: dashboard.stored_kpis(spark, f"{root}/warehouse"),
+        jobs.filter_segments: dashboard.stored_segments(spark, f"{root}/warehouse"),
+        jobs.account_lookup: dashboard.stored_lookup(spark, root, f"{root}/warehouse", requests),
+    }
+    for job, read in stored.items():
+        assert not any("txn_raw" in file for file in read.inputFiles())
+        assert _rows(read) == _rows(job(spark, f"{data_dir}/odd"))

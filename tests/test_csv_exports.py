@@ -5,8 +5,8 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from txnrisk.operators import star
-from txnrisk.plans import load, star_store
+from txnrisk.operators import star, validation
+from txnrisk.plans import feed_load, load, star_store
 from txnrisk.schema import CSV_COLUMNS, CSV_EXPORT_SCHEMA, EXPECTED_HEADER
 from txnrisk.sources import csv, feed
 
@@ -71,3 +71,28 @@ def test_limit_counts_invalid_lines_of_accepted_files(spark):
     fact = star_store.read_fact(spark, f"{root}/3")
     back = star.fact_as_canonical(fact, star_store.read_accounts(spark, f"{root}/3"), star_store.read_types(spark, f"{root}/3"))
     assert [r["orig_account_id"] for r in back.collect()] == ["C1", "C1"]
+
+
+def test_files_are_recovered_by_the_names_in_their_header(spark):
+    names = EXPECTED_HEADER.split(",")
+    values = GOOD.split(",")
+    turned, more = names[::-1], [*names[:3], "note", *names[3:]]
+    # Headers damaged on purpose for the test.
+    files = [
+        f"{','.join(turned)}\n{','.join(values[::-1])}",
+        f"\ufeff{EXPECTED_HEADER.upper()}\r\n{GOOD}\r\n{GOOD},1",
+        ",".join(f'"{n}"' for n in more) + f"\n{','.join([*values[:3], 'a b', *values[3:]])}",
+        f"{EXPECTED_HEADER}\n{GOOD}",
+        f"{EXPECTED_HEADER.replace('step', 'stp')}\n{GOOD}",
+        f"{EXPECTED_HEADER},step\n{GOOD},1",
+        "",
+    ]
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    lines, rejected = feed_load.write_recovered_exports(_exports(spark, *files), f"{out}/apart")
+    assert _rows(rejected.select("file_id", "file_reason")) == [(5, "file_header"), (6, "file_header"), (7, "file_header")]
+    assert _rows(lines.select("file_id", "line_no", "reason").fillna("")) == [(1, 2, ""), (2, 2, ""), (2, 3, "fields"), (3, 2, "")]
+    whole = csv.classify_lines(_exports(spark, *files)).filter("reason is null")
+    expected = validation.to_canonical(whole).drop("source_row_id").first()
+    assert {tuple(r) for r in feed_load.canonical_rows(lines).drop("source_row_id").collect()} == {tuple(expected)}
+    _, again = feed_load.write_recovered_exports(_exports(spark, files[0], files[0], name="same"), f"{out}/repeated")
+    assert _rows(again.select("file_id", "file_reason")) == [(2, "repeat_delivery")]

@@ -15,9 +15,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.operators.sampling import with_sample_hash
+from txnrisk.operators.sampling import budget_sample, with_sample_hash
 from txnrisk.schema import TRANSACTION_TYPES
 
+MAX_OTHERS = 20_000_000
 FEATURES = [
     *[f"is_{t.lower()}" for t in TRANSACTION_TYPES],
     "amount_d",
@@ -61,12 +62,22 @@ def split_holdout(canonical: DataFrame) -> tuple[DataFrame, DataFrame]:
     return hashed.filter(~held).drop("sample_hash"), hashed.filter(held).drop("sample_hash")
 
 
-def train_fraud_classifier(canonical: DataFrame, max_iter: int = 20, max_depth: int = 5, seed: int = 7) -> DataFrame:
-    """Train on the non-held-out rows and score every held-out row with P(fraud)."""
+def train_fraud_classifier(
+    canonical: DataFrame, max_iter: int = 20, max_depth: int = 5, seed: int = 7, max_others: int = MAX_OTHERS
+) -> DataFrame:
+    """Train on the non-held-out rows and score every held-out row with P(fraud).
+
+    All fraud is learned from, and at most ``max_others`` other rows, chosen by their sampling hash.
+    Those then stand for all others by their weight.
+    """
     train, test = split_holdout(canonical)
+    others = train.filter("not is_fraud").count()
+    train = budget_sample(train, max_others) if others > max_others else train
+    weight = F.when(F.col("is_fraud"), 1.0).otherwise(max(others / max_others, 1.0))
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
-    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=max_iter, maxDepth=max_depth, seed=seed)
-    model = Pipeline(stages=[assembler, gbt]).fit(features(train).withColumn("label", F.col("is_fraud").cast("double")))
+    gbt = GBTClassifier(labelCol="label", featuresCol="features", weightCol="weight", maxIter=max_iter, maxDepth=max_depth, seed=seed)
+    labelled = features(train).withColumns({"label": F.col("is_fraud").cast("double"), "weight": weight})
+    model = Pipeline(stages=[assembler, gbt]).fit(labelled)
     scored = model.transform(features(test))
     return scored.select(
         "source_row_id",

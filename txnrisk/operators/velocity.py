@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions import account_type, round_ratio, strip_unicode_space
 from txnrisk.operators.measures import measures_by
-from txnrisk.runtime import checkpoint
+from txnrisk.runtime import broadcast_if_small, checkpoint
 
 
 def _pair_then_account(rows: DataFrame, account: str, other: str) -> DataFrame:
@@ -59,6 +59,12 @@ def sender_profiles(canonical: DataFrame) -> DataFrame:
     )
 
 
+def fraud_sender_profiles(canonical: DataFrame) -> DataFrame:
+    """``sender_profiles`` of the accounts that sent any fraud, without summing up the others' rows."""
+    senders = checkpoint(canonical.filter("is_fraud").select("orig_account_id").distinct())
+    return sender_profiles(canonical.join(broadcast_if_small(senders), "orig_account_id", "left_semi"))
+
+
 def account_velocity(canonical: DataFrame, accounts: DataFrame) -> DataFrame:
     """Sender profiles with the account dimension's key and type.
 

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.functions import strip_unicode_space
-from txnrisk.operators import overview, segments
-from txnrisk.plans import refresh
+from txnrisk.operators import overview, segments, velocity
+from txnrisk.plans import refresh, star_store
 
 
 def dashboard_reads(spark: SparkSession, out_root: str, requests: DataFrame) -> DataFrame:
@@ -45,3 +45,21 @@ def _figures(
         F.col(fraud).cast("bigint").alias("fraud_transactions"),
         F.col(amount).cast("decimal(28,2)").alias("total_amount"),
     )
+
+
+def stored_kpis(spark: SparkSession, out_root: str) -> DataFrame:
+    """The headline figures from the stored hourly table."""
+    return overview.overview_kpis(refresh.read_aggregate(spark, out_root, "hourly"))
+
+
+def stored_segments(
+    spark: SparkSession, out_root: str, type_name: str | None = None, amount_bucket: str | None = None, min_fraud_rate_pct: float | None = None
+) -> DataFrame:
+    """The segment explorer over the stored segment table."""
+    return segments.filter_segments(refresh.read_aggregate(spark, out_root, "segment"), type_name, amount_bucket, min_fraud_rate_pct)
+
+
+def stored_lookup(spark: SparkSession, star_root: str, out_root: str, requests: DataFrame) -> DataFrame:
+    """Account look-ups from the stored profiles and the account dimension."""
+    profiles = refresh.read_aggregate(spark, out_root, "velocity")
+    return velocity.account_lookup(requests, profiles, star_store.read_accounts(spark, star_root))

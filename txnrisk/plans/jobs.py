@@ -18,6 +18,7 @@ from txnrisk.operators import (
     quality,
     quantiles,
     receivers,
+    review_queue,
     rules,
     sampling,
     segments,
@@ -29,7 +30,7 @@ from txnrisk.operators import (
 )
 from txnrisk.plans import changes, dashboard, feed_load, findings, load, refresh, star_store, warehouse
 from txnrisk.runtime import checkpoint, fresh_dir, stage
-from txnrisk.schema import DEFAULT_SAMPLE_RATE
+from txnrisk.schema import CANONICAL_SCHEMA, DEFAULT_SAMPLE_RATE
 from txnrisk.sources import feed
 from txnrisk.streaming import feed_stream
 
@@ -67,11 +68,10 @@ def velocity_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_feed(spark, tables_dir):
     """Validate the feed, write the canonical table and quarantine, and return the canonical rows."""
-    out = fresh_dir(spark, "validated-feed")
-    canonical_path, _ = feed_load.write_validated_feed(
-        feed.read_feed_file(spark, tables_dir), feed.read_txn_raw(spark, tables_dir), out
+    written = feed_load.write_validated_feed(
+        feed.read_feed_file(spark, tables_dir), feed.read_txn_raw(spark, tables_dir), fresh_dir(spark, "validated-feed")
     )
-    return feed_load.read_canonical(spark, canonical_path)
+    return feed_load.canonical_rows(written)
 
 
 def audit_file_headers(spark, tables_dir):
@@ -93,9 +93,19 @@ def source_prefix(spark, tables_dir, limit: int | None = None):
 def csv_feed_validate(spark, tables_dir):
     """Validate CSV exports, write their lines and quarantine, and return the canonical rows by file and line."""
     lines = feed_load.write_validated_exports(feed.read_csv_export(spark, tables_dir), fresh_dir(spark, "csv-exports"))
-    place = ["file_id", "line_no"]
-    rows = validation.to_canonical(lines.filter("valid"), extra=place)
-    return rows.select(*place, *(c for c in rows.columns if c not in ("source_row_id", *place)))
+    return _rows_by_line(lines)
+
+
+def recover_rejected_exports(spark, tables_dir):
+    """Recover the rows of CSV exports refused for a header that still names every column."""
+    lines, _ = feed_load.write_recovered_exports(feed.read_csv_export(spark, tables_dir), fresh_dir(spark, "csv-exports"))
+    return _rows_by_line(lines)
+
+
+def _rows_by_line(lines: DataFrame) -> DataFrame:
+    """Valid lines by file and line number instead of feed position."""
+    values = [c for c in CANONICAL_SCHEMA.fieldNames() if c != "source_row_id"]
+    return lines.filter("valid").select("file_id", "line_no", *values)
 
 
 # --- hourly overview -------------------------------------------------------------------------
@@ -311,12 +321,12 @@ def account_lookup(spark, tables_dir):
 
 def top_fraud_accounts(spark, tables_dir, limit: int = 10):
     """Accounts sending the most fraud, a mule-account signal."""
-    return velocity.top_fraud_accounts(velocity.sender_profiles(canonical_rows(spark, tables_dir)), limit)
+    return velocity.top_fraud_accounts(velocity.fraud_sender_profiles(canonical_rows(spark, tables_dir)), limit)
 
 
 def one_shot_fraud_accounts(spark, tables_dir, min_amount: float = 1000000):
     """Fraud senders with one large transaction to one receiver (account-takeover drains)."""
-    return velocity.one_shot_fraud_accounts(velocity.sender_profiles(canonical_rows(spark, tables_dir)), min_amount)
+    return velocity.one_shot_fraud_accounts(velocity.fraud_sender_profiles(canonical_rows(spark, tables_dir)), min_amount)
 
 
 def inbound_account_profile(spark, tables_dir):
@@ -637,6 +647,11 @@ def quantile_amount_buckets(spark, tables_dir):
     return quantiles.quantile_amount_buckets(canonical_rows(spark, tables_dir))
 
 
+def daily_review_queue(spark, tables_dir, review_pct: float = 2, history_days: int = 7):
+    """A ranked queue for each day, scored by fraud rates of earlier days only."""
+    return review_queue.daily_review_queue(canonical_rows(spark, tables_dir), review_pct, history_days)
+
+
 def train_fraud_classifier(spark, tables_dir):
     """A gradient-boosted fraud classifier trained on non-held-out rows, scoring the held-out rows."""
     return model.train_fraud_classifier(canonical_rows(spark, tables_dir))

@@ -97,9 +97,9 @@ def load_csv_exports(
     """
     _refuse_filled(spark, root, reset)
     lines = feed_load.write_validated_exports(exports, f"{root}/csv_lines/{star_store.new_load_id()}")
-    accepted = feed.source_prefix(lines.filter("file_reason is null"), limit)
+    accepted = feed.source_prefix(lines.filter("file_reason is null"), limit, "source_row_id")
     files = exports.select("file_id", "file_name").join(accepted.select("file_id").distinct(), "file_id")
-    rows = validation.to_canonical(accepted.filter("valid"))
+    rows = feed_load.canonical_rows(accepted)
     return _write_load(spark, rows, files.select("file_name"), root, rate, True, 0)
 
 

@@ -56,8 +56,8 @@ def read_store_listing(spark: SparkSession, root: str) -> DataFrame:
     return _read(spark, root, "store_listing", STORE_LISTING_SCHEMA)
 
 
-def source_prefix(txn_raw: DataFrame, limit: int | None = None) -> DataFrame:
-    """The first ``limit`` raw rows by feed position, before any validation or sampling.
+def source_prefix(txn_raw: DataFrame, limit: int | None = None, position: str = "row_no") -> DataFrame:
+    """The first ``limit`` raw rows by the column of their feed position, before any validation or sampling.
 
     0 or None means no limit.  Rows are numbered in parallel blocks of positions, so a large
     limit is never gathered in one task.
@@ -66,7 +66,7 @@ def source_prefix(txn_raw: DataFrame, limit: int | None = None) -> DataFrame:
         return txn_raw
     if limit < 0:
         raise ValueError("limit must be 0, None or positive")
-    numbered = dense_number(txn_raw, "row_no", "_place", materialize=False)
+    numbered = dense_number(txn_raw, position, "_place", materialize=False)
     return numbered.filter(F.col("_place") <= limit).select(txn_raw.columns)
 
 
