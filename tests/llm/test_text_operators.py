@@ -272,6 +272,20 @@ def test_wrappers_named_like_furniture_keep_the_article(spark):
     assert main_texts(spark, pages) == [kept] * len(pages)
 
 
+def test_links_and_headings_inside_an_article_stay(spark):
+    story = "The mill by the river was sold last week after many years without an owner or a tenant."
+    menu, foot = "<nav><a>Home</a> <a>News</a></nav>", "<footer><a>About us</a></footer>"
+    linked = [f"<p><a>{story}</a></p>", "<h2><a>Who bought it</a></h2>", "<ul><li><a>Ann Miller</a></li><li><a>Bob</a></li></ul>", "<p><a>The new owner of the mill</a> is here.</p>"]
+    texts = [story, "Who bought it", "Ann Miller\n\nBob", "The new owner of the mill is here."]
+    for tag in ("article", "main"):
+        for _ in range(len(linked)):
+            linked, texts = linked[1:] + linked[:1], texts[1:] + texts[:1]
+            page = f"{menu}<{tag}><h1>Mill sold</h1>{''.join(linked)}<p>{story}</p></{tag}>{foot}"
+            assert main_texts(spark, [page]) == ["\n\n".join(["Mill sold", *texts, story])]
+    plain = [f"<div><h1>Mill sold</h1></div><div><p>{story * 3}</p></div>", "<div><h1>Mill sold</h1></div>"]
+    assert main_texts(spark, plain) == [f"Mill sold\n\n{story * 3}", "Mill sold"]
+
+
 def test_only_the_content_of_skipped_elements_is_dropped(spark):
     story = "The mill by the river was sold last week after many years without an owner or a tenant."
     opened = ["<svg viewBox='0 0 1 1'/>", "<svg/>", "<math/>", "<button>", "<object data=x>", "<svg><svg/><text>no</text></svg>", "<object><object>no</object>no</object>"]

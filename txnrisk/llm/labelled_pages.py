@@ -21,7 +21,7 @@ LABELLED_PAGES = [
     "<main><p>+90</p><p>+14 <a>+2</a></p><p>+14</p><nav><a>-2</a><a>-2</a></nav></main><p>-5</p>",
     "<div>-40</div><article><p>+2</p><p>+1</p><p>+130</p><p>+1</p><p>+11</p><p>+1</p><p>+9</p></article><div>-60</div><div>-12</div>",
     "<div>-15</div><div class=post><p>+25</p><p>+1</p><p>+70</p><p>+10</p><p>+1</p><p>+55</p><p>+3</p></div><div>-90</div><div>-2</div>",
-    "<article><h1>+5</h1><p>+2</p><p>+160</p><p>+4</p><p>+1</p><p>+210</p><ul><li><a>-4</a></li><li><a>-6</a></li></ul></article><div>-30</div>",
+    "<article><h1>+5</h1><p>+2</p><p>+160</p><p>+4</p><p>+1</p><p>+210</p><ul><li><a>+4</a></li><li><a>+6</a></li></ul></article><div>-30</div>",
     "<nav><a>-2</a></nav><article><h1>+6</h1><p>+20</p><p>+3</p></article>",
     "<article><p>+40</p></article>",
     "<article><p>+1</p><p>+5</p></article>",
@@ -29,4 +29,10 @@ LABELLED_PAGES = [
     "<div>-3</div><div>-6</div><h1>+7</h1><p>+75</p><p>+120</p><p>+48</p><p>+95</p><div>-5</div><div>-2</div>",
     "<div class=content-sidebar-wrap><main><h1>+6</h1><p>+30</p><p>+2</p><p>+45</p></main><div class=sidebar><p>-20</p><a>-4</a></div></div>",
     "<form id=page><nav><a>-1</a><a>-2</a></nav><article class='post tag-social'><h1>+5</h1><p>+40</p><p>+3</p><p>+26</p></article><footer>-9</footer></form>",
+    "<nav><a>-2</a><a>-1</a></nav><article><h1><a>+6</a></h1><p><a>+9</a> +2</p><p>+50</p><h2><a>+4</a></h2><p>+3 <a>+20</a></p>"
+    "<ul><li><a>+2</a></li><li><a>+1</a></li><li><a>+3</a></li></ul><p>+31</p></article><div class=related><h2>-2</h2><a>-7</a></div>",
+    "<div class=menu><a>-1</a><a>-2</a></div><main><ul><li><a>+2</a></li><li><a>+2</a></li></ul><p><a>+14</a></p><p><a>+1</a></p></main><p><a>-4</a></p>",
+    "<div><a>-2</a></div><div><h1>+4</h1></div><div>+40</div><div><h2>+2</h2></div><div>+25</div><div>-2</div>",
+    "<div><h1>+5</h1></div>",
+    "<div><a>-1</a><a>-3</a></div><div><h1>+8</h1></div><div><p>+12</p><p>+70</p></div><div>-6</div>",
 ]

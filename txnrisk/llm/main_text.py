@@ -1,8 +1,8 @@
 """The main text of web pages, by classifying flat blocks of text.
 
 Markup cuts a page into blocks.  A block is described by its number of words and the share of
-them in links, the same of the blocks before and after it, and whether it stands inside an
-element that is marked as article or as page furniture (Kohlschuetter, Fankhauser and Nejdl,
+them in links, the same of the blocks before and after it, whether it is a heading, and whether it
+stands inside an element that is marked as article or as page furniture (Kohlschuetter, Fankhauser and Nejdl,
 "Boilerplate detection using shallow text features", 2010).  A decision tree trained on a few
 labelled pages decides which blocks make up the text.
 """
@@ -44,6 +44,7 @@ _INLINE = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _FURNITURE_TAGS = frozenset("nav footer aside form menu dialog".split())
+_HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _ARTICLE_TAGS = frozenset(["article", "main"])
 _FURNITURE_NAMES = frozenset(
     """ad ads adsense advert advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent
@@ -63,6 +64,7 @@ class Block:
     link_share: float
     in_article: bool
     in_furniture: bool
+    heading: bool
 
 
 @dataclass(slots=True)
@@ -157,7 +159,7 @@ def text_blocks(page: str) -> list[Block]:
         if text:
             linked = len("".join(piece for piece, link in pieces if link).split())
             words = text.count(" ") + 1
-            blocks.append(Block(text, words, min(linked / words, 1.0), False, False))
+            blocks.append(Block(text, words, min(linked / words, 1.0), False, False, elements[open_elements[-1]].tag in _HEADING_TAGS))
             owners.append(open_elements[-1])
             elements[open_elements[-1]].words += words
         pieces.clear()
@@ -212,7 +214,7 @@ def describe_blocks(blocks: list[Block]) -> list[tuple[float, ...]]:
     outside = -float(any(b.in_article for b in blocks))
     shallow = [(0.0, 0.0), *((float(b.words), b.link_share) for b in blocks), (0.0, 0.0)]
     return [
-        (*shallow[i + 1], *shallow[i], *shallow[i + 2], 1.0 if b.in_article else outside, float(b.in_furniture))
+        (*shallow[i + 1], *shallow[i], *shallow[i + 2], 1.0 if b.in_article else outside, float(b.in_furniture), float(b.heading))
         for i, b in enumerate(blocks)
     ]
 
