@@ -125,6 +125,10 @@ def test_exact_copies_within_and_across_runs(spark, docs, rows, empty):
             900: next(i for i, text in normal.items() if text == "one"), 901: 901, 902: 901
         }
     assert exact_dedup.deduplicate(empty, index).count() == 0
+    for parts in (2, 5):
+        in_parts = exact_dedup.deduplicate(docs, f"{index}_{parts}", parts)
+        assert by_id(in_parts) == found
+        assert exact_dedup.deduplicate(empty, f"{index}_{parts}_empty", parts).count() == 0
 
 
 def test_near_copies_equal_brute_force(docs, rows, empty):
@@ -230,6 +234,26 @@ def test_url_rules(spark):
     found = {row["page_id"]: row for row in url_rules.judge_urls(pages, rules).collect()}
     assert [found[i][1:] for i in range(len(cases))] == list(cases.values())
     assert url_rules.judge_urls(pages.limit(0), rules).count() == 0
+    assert [row["rule"] for row in url_rules.judge_urls(pages, rules.limit(0)).collect()] == [None] * len(cases)
+
+
+def test_url_rules_equal_trying_every_rule(spark):
+    draw = random.Random(6)
+    host = lambda: ".".join(draw.choices(["a", "b", "ab", ""], k=draw.randint(1, 4)))
+    path = lambda: "".join(draw.choices(["/", "x", "y", "/x/"], k=draw.randint(0, 6)))
+    rules = [(host(), draw.choice(["/", "/x/", "/x/y", "/x//", "/y/x/x/"]), draw.choice(["allow", "block"])) for _ in range(40)]
+    urls = [(f"s://{host()}{'/' if draw.random() < 0.9 else ''}{path()}") for _ in range(300)] + ["s://a.b/" + "x/" * 20_000]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    for row in url_rules.judge_urls(pages, spark.createDataFrame(rules, "host string, path string, verdict string")).collect():
+        where, _, rest = urls[row["page_id"]][4:].partition("/")
+        whole = "/" + rest if "/" in urls[row["page_id"]][4:] else ""
+        fits = [
+            (len(h + p), len(h), v == "block", h + p, v)
+            for h, p, v in rules
+            if where and (where == h or where.endswith("." + h)) and whole.startswith(p)
+        ]
+        best = max(fits, default=(0, 0, False, None, "allow"))
+        assert (row["host"], row["path"], row["rule"], row["verdict"]) == (where, whole, *best[3:]), urls[row["page_id"]]
 
 
 def test_main_text_of_made_up_pages(spark):

@@ -52,8 +52,11 @@ def source_mix_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def exact_copies_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Deduplicate all documents against a new digest index in the warehouse."""
-    return exact_dedup.deduplicate(read_table(spark, tables_dir, "documents"), f"digest_index_{uuid.uuid4().hex}")
+    """Deduplicate all documents in two parts, the second against the index of the first."""
+    index = f"digest_index_{uuid.uuid4().hex}"
+    verdicts = exact_dedup.deduplicate(read_table(spark, tables_dir, "documents"), index, parts=2)
+    spark.sql(f"DROP TABLE {index}")  # made above; the verdicts are written out
+    return verdicts
 
 
 def token_files_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Allow and block rules for URLs, looked up by hash.
 
-Every URL is expanded into the host suffixes and path prefixes that a rule could name.  These
+Every URL is expanded into the host suffixes and path prefixes that a rule can name.  These
 expressions meet the rules in an equi-join on a short prefix of their SHA-256 digest; full
 digest and path then confirm a match, and the longest rule decides.
 """
@@ -30,19 +30,21 @@ def _digest(host: Column, folder: Column) -> Column:
     return F.sha2(F.concat(host, F.lit("\n"), folder), 256)
 
 
-def _host_suffixes(host: Column) -> Column:
-    """The host and every parent domain."""
+def _host_suffixes(host: Column, most: int) -> Column:
+    """The host and its parent domains, up to ``most`` labels."""
     labels = F.split(host, r"\.", -1)
-    return F.transform(
-        F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), ".")
+    first = F.greatest(F.size(labels) - most + 1, F.lit(1))
+    return F.when(
+        first <= F.size(labels),
+        F.transform(F.sequence(first, F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), ".")),
     )
 
 
-def _folders(path: Column) -> Column:
-    """The empty path and every prefix of the path that ends in a slash."""
-    parts = F.split(path, "/", -1)
+def _folders(path: Column, most: int) -> Column:
+    """The empty path and the prefixes of the path that end in one of its first ``most`` slashes."""
+    parts = F.split(path, "/", most + 2)
     return F.transform(
-        F.sequence(F.lit(1), F.size(parts)),
+        F.sequence(F.lit(1), F.least(F.size(parts), F.lit(most + 1))),
         lambda i: F.when(i == 1, F.lit("")).otherwise(F.concat(F.array_join(F.slice(parts, 1, i - 1), "/"), F.lit("/"))),
     )
 
@@ -67,12 +69,16 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") ->
     keyed_rules = keyed_rules.withColumn("rule_digest", _digest(F.col("rule_host"), folder)).withColumn(
         "prefix", F.substring("rule_digest", 1, PREFIX_HEX_DIGITS)
     )
+    # URLs are expanded only as far as some rule reaches, so a long one costs no more than a short one.
+    labels, folders = keyed_rules.agg(
+        F.coalesce(F.max(F.size(F.split("rule_host", r"\.", -1))), F.lit(0)), F.coalesce(F.max(F.size(F.split(folder, "/", -1)) - 1), F.lit(0))
+    ).first()
     expressions = (
         urls.filter("host != ''")
         .select("host", "path")
         .distinct()
-        .withColumn("suffix", F.explode(_host_suffixes(F.col("host"))))
-        .withColumn("digest", F.explode(F.transform(_folders(F.col("path")), lambda f: _digest(F.col("suffix"), f))))
+        .withColumn("suffix", F.explode(_host_suffixes(F.col("host"), labels)))
+        .withColumn("digest", F.explode(F.transform(_folders(F.col("path"), folders), lambda f: _digest(F.col("suffix"), f))))
         .withColumn("prefix", F.substring("digest", 1, PREFIX_HEX_DIGITS))
     )
     rule = F.concat("rule_host", "rule_path")
