@@ -463,3 +463,24 @@ def test_token_files_order_rows_with_equal_ids_by_text(spark):
         token_files.write_tokens(spark.createDataFrame(order, "doc_id long, text string").repartition(3), path)
         starts.append(sorted((r["start"], r["n_tokens"]) for r in token_files.token_checksums(token_files.read_tokens(spark, path)).collect()))
     assert starts[0] == starts[1] == [(0, 2), (2, 2), (4, 4), (8, 3)]
+
+
+def test_quality_learns_what_words_mean():
+    draw = random.Random(1)
+    words_of = ["".join(draw.choices("aeinorst", k=6)) for _ in range(300)]  # the same letters in good and bad texts
+
+    def sample(count):
+        labels = np.array([draw.random() < 0.5 for _ in range(count)], np.float32)
+        texts = [" ".join(draw.choices(words_of[:150] if good else words_of[150:], k=draw.randint(40, 200))) for good in labels]
+        return *quality_model.encode_passages(*text_buffer(pa.array(texts))), labels
+
+    model = quality_model.train(*sample(600))
+    features, firsts, labels = sample(300)
+    assert ((model.score(features, firsts) > 0.5) == labels).mean() > 0.95
+
+
+def test_quality_learns_from_a_bounded_part_of_long_texts(spark):
+    texts = spark.createDataFrame([(i, ("good words here. " if i % 2 else "BAD! | ") * (20_000 if i < 4 else 30)) for i in range(40)], "doc_id long, text string")
+    labels = texts.selectExpr("doc_id", "cast(doc_id % 2 as int) AS quality")
+    model = quality_model.fit(texts, labels, max_passages=3)
+    assert all((r["score"] > 0.5) == (r["doc_id"] % 2 == 1) for r in quality_model.score_documents(texts, model).collect())

@@ -23,6 +23,9 @@ SLICE_BYTES = 1 << 20
 MAX_TRAINING_DOCS = 4000
 HIDDEN = 12
 STEPS = 300
+DECAY = 1e-3
+WORD_SCALE = 3.0  # rare words stay faint
+MAX_PASSAGES = 32
 
 # Kinds of bytes whose share describes a passage; all others are the last kind.
 _KINDS = [
@@ -38,7 +41,9 @@ _KINDS = [
 ]
 _COUNT_BITS = 10  # holds PASSAGE_BYTES
 _PER_WORD = 6
-FEATURES = len(_KINDS) + 2
+_SHAPES = len(_KINDS) + 2
+WORD_CELLS = 128
+FEATURES = _SHAPES + WORD_CELLS
 
 
 def _kind_tables() -> list[np.ndarray]:
@@ -56,8 +61,9 @@ def encode_passages(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
     """Features of every passage of every text, and the first passage of each text.
 
     A passage is a run of PASSAGE_BYTES bytes (the last one is shorter); an empty text has one
-    passage of zeros.  Features are the shares of the kinds of bytes, words per byte and the
-    share of words equal to the word before.
+    passage of zeros.  Features are the shares of the kinds of bytes, words per byte, the share of
+    words equal to the word before, and how often words of each of WORD_CELLS hash cells occur,
+    relative to the square root of the number of words.
     """
     passages = np.maximum(-(-np.diff(offsets) // PASSAGE_BYTES), 1)
     firsts = np.concatenate([[0], np.cumsum(passages)])
@@ -79,8 +85,10 @@ def encode_passages(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
     repeats = np.concatenate([[False], hashes[1:] == hashes[:-1]]) if len(hashes) else np.zeros(0, bool)
     words = np.bincount(owner, minlength=len(begins))
     features /= np.maximum(lengths, 1)[:, None]
-    features[:, -2] = words / np.maximum(lengths, 1)
-    features[:, -1] = np.bincount(owner[repeats], minlength=len(begins)) / np.maximum(words, 1)
+    features[:, _SHAPES - 2] = words / np.maximum(lengths, 1)
+    features[:, _SHAPES - 1] = np.bincount(owner[repeats], minlength=len(begins)) / np.maximum(words, 1)
+    cells = np.bincount(owner * WORD_CELLS + (hashes % np.uint64(WORD_CELLS)).astype(np.int64), minlength=len(begins) * WORD_CELLS)
+    features[:, _SHAPES:] = cells.reshape(-1, WORD_CELLS) / np.sqrt(np.maximum(words, 1))[:, None]
     return features, firsts
 
 
@@ -146,20 +154,23 @@ def train(features: np.ndarray, firsts: np.ndarray, labels: np.ndarray, steps: i
     shapes = [(FEATURES, HIDDEN), (HIDDEN,), (HIDDEN, HIDDEN), (HIDDEN, HIDDEN), (HIDDEN,), (HIDDEN,), (1,)]
     weights = [draw.normal(0, 0.3, shape).astype(np.float32) for shape in shapes]
     model = QualityModel(features.mean(axis=0), features.std(axis=0) + 1e-3, weights)
+    model.scale[_SHAPES:] = np.maximum(model.scale[_SHAPES:], WORD_SCALE)
+    weights[0][_SHAPES:] *= 0.1  # what single words mean has to be learned
     means, squares = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
     for step in range(1, steps + 1):
         for w, g, m, v in zip(weights, _gradients(model, features, firsts, labels), means, squares, strict=True):
             m += 0.1 * (g - m)
             v += 0.01 * (g * g - v)
+            w *= 1 - DECAY
             w -= 0.03 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
     return model
 
 
-def fit(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TRAINING_DOCS) -> QualityModel:
+def fit(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TRAINING_DOCS, max_passages: int = MAX_PASSAGES) -> QualityModel:
     """Learn from the labelled documents: ``labels`` has doc_id and quality (1 good, 0 bad).
 
-    At most ``max_docs`` of them are used, chosen by a hash of doc_id, so what reaches the driver
-    is bounded.  Rows without doc_id or label are left out, and of several labels the lowest holds.
+    At most ``max_docs`` of them are used, chosen by a hash of doc_id, and at most ``max_passages`` of
+    each, evenly spread, so what reaches the driver is bounded.  Rows without doc_id or label are left out, and of several labels the lowest holds.
     """
     chosen = (
         labels.dropna(subset=["doc_id", "quality"])
@@ -172,7 +183,8 @@ def fit(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TRAINING_DOCS) -
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             features, firsts = encode_passages(*text_buffer(batch.column("text")))
-            packed = [features[a:b].tobytes() for a, b in zip(firsts[:-1], firsts[1:], strict=True)]
+            spread = lambda a, b: np.linspace(a, b - 1, min(b - a, max_passages)).round().astype(np.int64)
+            packed = [features[spread(a, b)].tobytes() for a, b in zip(firsts[:-1], firsts[1:], strict=True)]
             columns = [batch.column("doc_id"), batch.column("label"), pa.array(packed, pa.binary())]
             yield pa.record_batch(columns, ["doc_id", "label", "features"])
 
