@@ -17,7 +17,9 @@ from collections.abc import Iterable
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-MAX_REMEMBERED = 650_000  # just below where the table doubles its size
+# Pieces that a worker remembers, just below where the table doubles its size.
+MAX_REMEMBERED = 650_000
+MAX_REMEMBERED_IDS = 340_000  # these take more memory each
 BATCH_BYTES = 1 << 20
 LAST_LATIN = "\u024f"
 
@@ -79,7 +81,7 @@ class PieceIds(dict[str, bytes]):
         self._as_bytes = {code: as_bytes(chr(code))[0][0] for code in range(ord("a"), ord(LAST_LATIN) + 1)}
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) > MAX_REMEMBERED:
+        if len(self) > MAX_REMEMBERED_IDS:
             self.clear()
         word = piece.lower()
         if word.isalpha() and max(word) <= LAST_LATIN:
