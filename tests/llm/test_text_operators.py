@@ -157,6 +157,16 @@ def test_large_blocks_are_cut_into_parts(docs, monkeypatch):
     assert {i: row["component_id"] for i, row in by_id(near_copies.find_near_copies(docs)).items()} == whole
 
 
+@pytest.mark.parametrize("members", [1, 1000, 300_000])
+def test_few_texts_outside_blocks_are_shuffled_at_any_size(spark, members):
+    texts = spark.range(members * 10).select(F.col("id").alias("node"), F.lit("some text").alias("text"))
+    texts = texts.unionByName(spark.createDataFrame([(None, "no id")], "node long, text string"))
+    kept = near_copies._drop_others(texts, texts.filter("node % 10 = 3").select("node"))
+    assert kept.columns == ["node", "text"]
+    assert kept.filter("node % 10 = 3").count() == members
+    assert kept.filter("node % 10 != 3").count() <= members * 9 * 0.07 + 1
+
+
 def test_benchmark_items_are_found_and_other_texts_kept(spark, docs, empty):
     item = "which river runs past the old mill near the northern gate the answer is the silver river of course"
     items = spark.createDataFrame([(7, item), (8, None), (9, ""), (10, "word")], "item_id long, text string")

@@ -33,7 +33,9 @@ EXACT_SIZE = 36  # a linked set has at most 48 n-grams, so both samples are the
 SHARED_SAMPLES = 16
 PART_SETS = 1000
 PART_NGRAMS = 2_000_000
-FILTER_CELLS = 1 << 20
+FILTER_BITS_PER_SET = 16
+MOST_FILTER_BITS = 1 << 30  # 128 MB
+_PAGE_BITS = 15  # a bitmap that Spark builds holds this power of two of bits
 _TILE_ROWS, _TILE_COLUMNS = 256, 2048
 
 
@@ -125,6 +127,22 @@ def _connect(links: np.ndarray) -> np.ndarray:
         labels = lowest
 
 
+def _drop_others(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose node is in ``members``, and at most one in 16 of the others.
+
+    Most documents are in no block, and their texts need no shuffle.  The filter grows with the number
+    of members and is always small enough to broadcast.  Above 67 million members it has reached its
+    full size and lets more of the others through; no member is ever dropped.
+    """
+    bits = min(max(members.count(), 1) * FILTER_BITS_PER_SET, MOST_FILTER_BITS)
+    place = F.pmod(F.xxhash64("node"), F.lit(bits))
+    page, bit = F.shiftright(place, _PAGE_BITS).alias("page"), place.bitwiseAND((1 << _PAGE_BITS) - 1).alias("bit")
+    pages = members.select(page, bit).groupBy("page").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", F.shiftright("bit", 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = texts.select("*", page, bit).join(F.broadcast(pages), "page")
+    return found.filter(F.getbit(byte, F.col("bit").bitwiseAND(7).cast("int")) == 1).select(texts.columns)
+
+
 def _linked_edges(docs: DataFrame, candidates: DataFrame) -> DataFrame:
     """Edges (a, b) that connect all linked sets, from the texts of one document per set."""
     blocks = candidates.groupBy("component").agg(
@@ -144,11 +162,7 @@ def _linked_edges(docs: DataFrame, candidates: DataFrame) -> DataFrame:
         linked = labels != np.arange(len(nodes))
         return pa.table({"a": nodes[linked], "b": nodes[labels[linked]]})
 
-    # Most documents are in no block.  A table of at most FILTER_CELLS hash cells, small enough to
-    # broadcast at any size, drops nearly all of them before texts are shuffled.
-    cell = F.pmod(F.xxhash64("node"), F.lit(FILTER_CELLS)).alias("cell")
-    cells = F.broadcast(members.select(cell).distinct())
-    texts = docs.select(F.col("doc_id").alias("node"), "text").withColumn("cell", cell).join(cells, "cell", "left_semi").drop("cell").join(members, "node")
+    texts = _drop_others(docs.select(F.col("doc_id").alias("node"), "text"), members).join(members, "node")
     sets = texts.mapInArrow(gather, "node long, component long, parts long, ngrams binary")
     own = F.pmod(F.xxhash64("node"), F.col("parts"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
@@ -188,10 +202,10 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
     candidate_edges = checkpoint(_candidate_edges(sets))
     nodes = sets.select("node", "n_shingles")
     members = candidate_edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    candidates = checkpoint(connected_components(members, candidate_edges, split_hubs=False).join(nodes, "node"))
+    candidates = checkpoint(connected_components(members, candidate_edges).join(nodes, "node"))
     edges = checkpoint(_linked_edges(docs, candidates))
     # Written out, so that Spark can split the join when copies are a large part of all rows.
-    components = checkpoint(connected_components(sets.select("node"), edges, split_hubs=False).join(sets.drop("samples"), "node"))
+    components = checkpoint(connected_components(sets.select("node"), edges).join(sets.drop("samples"), "node"))
     return described.drop("samples").join(components, digest, "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
     )
