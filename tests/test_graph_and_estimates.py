@@ -47,7 +47,9 @@ def test_components_match_union_find(canonical):
     assert all(got[a].component_fraud_rows == per_comp.get(roots[a], 0) for a in roots)
 
 
-def test_components_of_a_chain_and_a_self_loop(spark):
+@pytest.mark.parametrize("splittable", [0, graph.SPLITTABLE_EDGES])
+def test_components_of_a_chain_and_a_self_loop(spark, monkeypatch, splittable):
+    monkeypatch.setattr(graph, "SPLITTABLE_EDGES", splittable)
     # A made-up path longer than one round can collapse, plus a self-transfer.
     edges = spark.createDataFrame([("C5", "C4"), ("C4", "C3"), ("C3", "C2"), ("C2", "C1"), ("M9", "M9")], "a string, b string")
     nodes = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()

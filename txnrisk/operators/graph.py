@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from txnrisk.runtime import checkpoint, discard, stage
 
+# Spark splits a shuffle partition only if it holds 256 MB or more, which fewer edges never fill.
+SPLITTABLE_EDGES = 5_000_000
+
 
 def money_edges(canonical: DataFrame) -> DataFrame:
     """Distinct directed (src, dst) account pairs, one per sender-receiver pair."""
@@ -53,21 +56,21 @@ def _is_star_forest(edges: DataFrame) -> bool:
     Star rounds keep every edge pointing from a larger to a smaller node and keep the
     components, so a star forest means each component is one star around its minimum.
     """
-    two_centres = edges.groupBy("a").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    chained = edges.select(F.col("b").alias("a")).join(edges.select("a"), "a", "left_semi")
-    return two_centres.isEmpty() and chained.isEmpty()
+    leaves = edges.select(F.col("a").alias("node"), F.lit(1).alias("centres"), F.lit(False).alias("is_centre"))
+    centres = edges.select(F.col("b").alias("node"), F.lit(0).alias("centres"), F.lit(True).alias("is_centre"))
+    roles = leaves.unionByName(centres).groupBy("node").agg(F.sum("centres").alias("centres"), F.max("is_centre").alias("is_centre"))
+    return roles.filter("centres > 1 or (centres = 1 and is_centre)").isEmpty()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, split_hubs: bool = True) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component) for every node, the component named by its smallest node.
 
     Alternating large-star and small-star rounds (Kiveris et al., "Connected Components in
     MapReduce and Beyond", 2014) turn every component into a star around its minimum in a
     logarithmic number of rounds.  ``edges`` has columns (a, b); direction is ignored.
 
-    With ``split_hubs`` each round writes out the summed side of its joins.  Both sides are then
-    plain tables, and Spark can split the key of a node that holds a large part of all edges;
-    graphs without such nodes are faster without.
+    From SPLITTABLE_EDGES edges on, a round writes out the summed side of its joins.  Both sides are
+    then plain tables, and Spark can split the key of a node that holds a large part of all edges.
     """
     current = checkpoint(
         edges.filter(F.col("a") != F.col("b"))
@@ -77,6 +80,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, split_hubs: bool =
     spark = edges.sparkSession
     previous = None
     while not _is_star_forest(current):
+        split_hubs = current.count() >= SPLITTABLE_EDGES
         current, path = stage(_small_star(_large_star(current, split_hubs), split_hubs), "components")
         if previous is not None:
             discard(spark, previous)
