@@ -5,7 +5,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from txnrisk.operators import quality, star, validation
+from txnrisk.operators import quality, sampling, star, validation
 from txnrisk.plans import load, refresh, star_store
 from txnrisk.sources import feed
 
@@ -33,6 +33,17 @@ def test_incremental_equals_full_load(spark, tables):
     assert inc.count() > 0
 
 
+def test_loads_record_their_statistics(spark, tables):
+    feed_file, txn_raw = tables
+    root = _new_root()
+    assert _rows(load.recorded_load_stats(spark, root)) == [(0, 0, 0, 0)]
+    load.load_in_batches(spark, feed_file, txn_raw, root, batches=2, rerun_each=True, rate=0.5)
+    expected = _rows(sampling.load_stats(validation.validate_feed(feed_file, txn_raw), 0.5))
+    assert _rows(load.recorded_load_stats(spark, root)) == expected
+    load.load_star_schema(spark, feed_file, txn_raw, root, rate=0.5, reset=True)
+    assert _rows(load.recorded_load_stats(spark, root)) == expected
+
+
 def test_stopped_load_leaves_no_duplicates(spark, tables):
     feed_file, txn_raw = tables
     root = _new_root()

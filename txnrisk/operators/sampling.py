@@ -74,6 +74,14 @@ def sample_composition(kept: DataFrame) -> DataFrame:
     return agg.select("total_rows", "fraud_rows", rate.alias("sample_fraud_rate_pct"))
 
 
+def with_share_kept(stats: DataFrame) -> DataFrame:
+    """Add the percentage of scanned rows that were kept: 0 without rows, null if their number is unknown."""
+    share = F.when(F.col("rows_scanned") > 0, pct(F.col("rows_kept"), F.col("rows_scanned"), 2)).when(
+        F.col("rows_scanned") == 0, F.lit(0)
+    )
+    return stats.select("rows_scanned", "rows_kept", share.cast("decimal(10,2)").alias("pct_kept"), "distinct_accounts")
+
+
 def load_stats(canonical: DataFrame, rate: float = DEFAULT_SAMPLE_RATE) -> DataFrame:
     """Rows scanned and kept, percent kept, and distinct accounts among kept rows; one row.
 
@@ -89,15 +97,7 @@ def load_stats(canonical: DataFrame, rate: float = DEFAULT_SAMPLE_RATE) -> DataF
         .agg(F.count(F.lit(1)).alias("distinct_accounts"))
     )
     # Both sides are single-row aggregates.
-    return counts.crossJoin(ids).select(
-        "rows_scanned",
-        "rows_kept",
-        F.when(F.col("rows_scanned") > 0, pct(F.col("rows_kept"), F.col("rows_scanned"), 2))
-        .otherwise(F.lit(0))
-        .cast("decimal(10,2)")
-        .alias("pct_kept"),
-        "distinct_accounts",
-    )
+    return with_share_kept(counts.crossJoin(ids))
 
 
 def sample_enrichment(canonical: DataFrame, rate: float = DEFAULT_SAMPLE_RATE) -> DataFrame:

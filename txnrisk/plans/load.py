@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.operators import quality, sampling, star, validation
@@ -126,6 +126,9 @@ def _write_load(
     types = _ensure_types(spark, root)
     load_id = load_id or star_store.new_load_id()
     seq = star_store.next_load_seq(spark, root)
+    # Counted while the sample is written, in the same tasks.
+    scan = Observation()
+    rows = rows.observe(scan, F.count(F.lit(1)).alias("rows_scanned"))
     kept = _stage(sampling.stratified_sample(rows, rate), root, load_id, "kept")
 
     old_accounts = None if replace else star_store.read_accounts(spark, root)
@@ -150,7 +153,7 @@ def _write_load(
     maxima = _part_maxima(new_accounts, new_fact, max_account, max_txn)
     if maxima[1] < expected_min_rows:
         logger.warning("the star at %s holds %d facts after the load, %d were expected", root, maxima[1], expected_min_rows)
-    star_store.commit_load(spark, root, load_id, seq, replace, *maxima, last_row)
+    star_store.commit_load(spark, root, load_id, seq, replace, *maxima, last_row, scan.get.get("rows_scanned", 0))
     _drop_staging(spark, root, load_id)
     return star_store.read_fact(spark, root)
 
@@ -164,6 +167,20 @@ def _verify_part(spark: SparkSession, fact_path: str, accounts: DataFrame, types
         raise LoadVerificationFailed(f"{found} transaction types instead of {len(TRANSACTION_TYPES)}")
 
 
+def recorded_load_stats(spark: SparkSession, root: str) -> DataFrame:
+    """``sampling.load_stats`` of the rows that the star at ``root`` was loaded from, without reading them.
+
+    Keys are dense, so the largest ones are the numbers of kept rows and of their accounts.
+    ``rows_scanned`` and ``pct_kept`` are null if a load did not record what it scanned.
+    """
+    loads = star_store.load_records(spark, root).agg(
+        F.when(F.count_if(F.col("rows_scanned").isNull()) == 0, F.coalesce(F.sum("rows_scanned"), F.lit(0))).alias("rows_scanned"),
+        F.coalesce(F.max("max_transaction_key"), F.lit(0)).alias("rows_kept"),
+        F.coalesce(F.max("max_account_key"), F.lit(0)).alias("distinct_accounts"),
+    )
+    return sampling.with_share_kept(loads)
+
+
 def incremental_star_load(
     spark: SparkSession,
     feed_file: DataFrame,

@@ -33,6 +33,7 @@ LOAD_RECORD_SCHEMA = StructType(
         StructField("max_account_key", LongType()),
         StructField("max_transaction_key", LongType()),
         StructField("max_source_row_id", LongType()),  # only of loads that can be handed over twice
+        StructField("rows_scanned", LongType()),
     ]
 )
 LOADED_ROW_SCHEMA = StructType([StructField("source_row_id", LongType())])
@@ -147,11 +148,13 @@ def commit_load(
     max_account_key: int,
     max_transaction_key: int,
     max_source_row_id: int | None = None,
+    rows_scanned: int | None = None,
 ) -> None:
     """Write the one-row commit record; until it exists the load's parts are invisible.
 
     The record keeps the key maxima after the load, so the next append numbers its new keys
-    without scanning the dimension and fact.
+    without scanning the dimension and fact, and the number of valid rows the load was sampled from.
     """
-    record = spark.createDataFrame([(seq, load_id, reset, max_account_key, max_transaction_key, max_source_row_id)], LOAD_RECORD_SCHEMA)
+    values = (seq, load_id, reset, max_account_key, max_transaction_key, max_source_row_id, rows_scanned)
+    record = spark.createDataFrame([values], LOAD_RECORD_SCHEMA)
     record.coalesce(1).write.mode("errorifexists").parquet(f"{root}/_loads/load={load_id}")
