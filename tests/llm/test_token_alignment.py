@@ -6,10 +6,12 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
+from txnrisk import runtime
 from txnrisk.llm import token_alignment
 from txnrisk.llm.tables import share_package
 
@@ -80,3 +82,23 @@ def test_the_tokenizers_forget_and_learn_again(monkeypatch):
     pair = token_alignment.TokenizerPair(f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
     first, _, last = (pair.encode([text]) for text in ("one two three four", "five six seven", "one two three four"))
     assert all(np.array_equal(x, y) for x, y in zip(first, last, strict=True))
+
+
+def test_a_task_never_holds_many_blocks_before_it_writes_them(spark, monkeypatch):
+    share_package(spark)
+    paths = []
+
+    def recording(df, options=None):
+        frame, path = runtime.stage(df, options=options)
+        paths.append(path)
+        return frame
+
+    monkeypatch.setattr(token_alignment, "checkpoint", recording)
+    monkeypatch.setattr(token_alignment, "BLOCK_BYTES", 64 << 10)
+    monkeypatch.setattr(token_alignment, "BLOCK_TABLE_OPTIONS", token_alignment.BLOCK_TABLE_OPTIONS | {"parquet.block.size": 16 << 10})
+    docs = spark.range(4000).selectExpr("id as doc_id", "concat_ws(' ', transform(sequence(1, 150), i -> hash(id, i) % 5000)) as text")
+    assert token_alignment.align_tokens(docs.coalesce(1)).count() == 4000
+    footers = [pq.read_metadata(f"{paths[0]}/{name}") for name in os.listdir(paths[0]) if name.endswith(".parquet")]
+    groups = [footer.row_group(i).num_rows for footer in footers for i in range(footer.num_row_groups)]
+    assert sum(groups) > 30
+    assert max(groups) < 5

@@ -30,6 +30,9 @@ from txnrisk.runtime import checkpoint
 BLOCK_BYTES = 4 << 20
 PIECE_ENDS = 1 << 18
 MAX_REMEMBERED = 400_000
+# A block is a row of many MB, and a row group is read into memory at once.  Parquet is therefore told to look at
+# the size after every row, not only after 100, and to end the row group at about each.
+BLOCK_TABLE_OPTIONS = {"parquet.page.size.row.check.min": 1, "parquet.block.size": 1 << 20}
 _SEPARATORS = ",|;"
 
 # Byte-level vocabularies write visible Latin-1 characters as they are, and the other bytes, in order, from U+0100.
@@ -295,7 +298,8 @@ def align_tokens(docs: DataFrame, a_vocabulary: str | None = None, b_vocabulary:
                 made += 1
 
     blocks = checkpoint(
-        docs.select("doc_id", "text", F.spark_partition_id().alias("task")).mapInArrow(align, _BLOCK.format(id_type=id_type))
+        docs.select("doc_id", "text", F.spark_partition_id().alias("task")).mapInArrow(align, _BLOCK.format(id_type=id_type)),
+        BLOCK_TABLE_OPTIONS,
     )
     links = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "holders")).alias("place", "link")).select("block", "place", "link.*")
     counts = checkpoint(links.groupBy("pairs").agg(F.sum("holders").alias("count")))
