@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.runtime import checkpoint, discard, stage
+from txnrisk.runtime import checkpoint, discard, join_with_unique, stage
 
-# Spark splits a shuffle partition only if it holds 256 MB or more, which fewer edges never fill.
+# From this number of edges on, the edges of one busy node can fill a task's memory.
 SPLITTABLE_EDGES = 5_000_000
 
 
@@ -27,25 +27,33 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     )
 
 
-def _large_star(edges: DataFrame, split_hubs: bool) -> DataFrame:
+def _with_lowest(rows: DataFrame, lowest: DataFrame, edge_count: int) -> DataFrame:
+    """``rows`` (u, v) with ``m``, the node that ``lowest`` names for u.
+
+    In later rounds the centre of a large component holds most of all edges.
+    """
+    if edge_count < SPLITTABLE_EDGES:
+        return rows.join(lowest.drop("degree"), "u")
+    return join_with_unique(rows, lowest, "u", "degree", 2 * edge_count)
+
+
+def _large_star(edges: DataFrame, edge_count: int) -> DataFrame:
     """Link every neighbour larger than a node to the smallest member of its neighbourhood."""
     adj = _both_ways(edges)
-    low = adj.groupBy("u").agg(F.min("v").alias("_m")).select("u", F.least("u", "_m").alias("m"))
-    low = checkpoint(low) if split_hubs else low
+    low = adj.groupBy("u").agg(F.min("v").alias("_m"), F.count(F.lit(1)).alias("degree"))
+    low = low.select("u", F.least("u", "_m").alias("m"), "degree")
+    low = checkpoint(low) if edge_count >= SPLITTABLE_EDGES else low
     # Duplicates are left for the small-star round, which ends with one distinct.
-    return adj.filter(F.col("v") > F.col("u")).join(low, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
+    return _with_lowest(adj.filter(F.col("v") > F.col("u")), low, edge_count).select(F.col("v").alias("a"), F.col("m").alias("b"))
 
 
-def _small_star(edges: DataFrame, split_hubs: bool) -> DataFrame:
+def _small_star(edges: DataFrame, edge_count: int) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
+    edges = checkpoint(edges) if edge_count >= SPLITTABLE_EDGES else edges
     smaller = _both_ways(edges).filter(F.col("v") < F.col("u"))
-    low = smaller.groupBy("u").agg(F.min("v").alias("m"))
-    low = checkpoint(low) if split_hubs else low
-    leaves = (
-        smaller.join(low, "u")
-        .select(F.col("v").alias("a"), F.col("m").alias("b"))
-        .filter(F.col("a") != F.col("b"))
-    )
+    low = smaller.groupBy("u").agg(F.min("v").alias("m"), F.count(F.lit(1)).alias("degree"))
+    low = checkpoint(low) if edge_count >= SPLITTABLE_EDGES else low
+    leaves = _with_lowest(smaller, low, edge_count).select(F.col("v").alias("a"), F.col("m").alias("b")).filter(F.col("a") != F.col("b"))
     centres = low.select(F.col("u").alias("a"), F.col("m").alias("b"))
     return leaves.unionByName(centres).distinct()
 
@@ -69,8 +77,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     MapReduce and Beyond", 2014) turn every component into a star around its minimum in a
     logarithmic number of rounds.  ``edges`` has columns (a, b); direction is ignored.
 
-    From SPLITTABLE_EDGES edges on, a round writes out the summed side of its joins.  Both sides are
-    then plain tables, and Spark can split the key of a node that holds a large part of all edges.
+    From SPLITTABLE_EDGES edges on, a round writes out what it joins with, and nodes that hold a large
+    part of all edges are joined by broadcast.  Their edges repeat one node, so they shrink to a few
+    bytes each in a shuffle, where Spark would not split them, but take their full size in memory.
     """
     current = checkpoint(
         edges.filter(F.col("a") != F.col("b"))
@@ -80,8 +89,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     spark = edges.sparkSession
     previous = None
     while not _is_star_forest(current):
-        split_hubs = current.count() >= SPLITTABLE_EDGES
-        current, path = stage(_small_star(_large_star(current, split_hubs), split_hubs), "components")
+        edge_count = current.count()
+        current, path = stage(_small_star(_large_star(current, edge_count), edge_count), "components")
         if previous is not None:
             discard(spark, previous)
         previous = path
@@ -96,24 +105,19 @@ def account_components(canonical: DataFrame) -> DataFrame:
     edges = money_edges(canonical).select(F.col("src").alias("a"), F.col("dst").alias("b"))
     nodes = canonical.select(F.explode(F.array("orig_account_id", "dest_account_id")).alias("node")).distinct()
     comp = checkpoint(connected_components(nodes, edges))
-    sizes = checkpoint(comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size")))
+    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     fraud_by_sender = (
         canonical.filter("is_fraud")
         .groupBy(F.col("orig_account_id").alias("node"))
         .agg(F.count(F.lit(1)).alias("_f"))
     )
-    fraud = checkpoint(
-        comp.join(fraud_by_sender, "node").groupBy("component").agg(F.sum("_f").alias("component_fraud_rows"))
-    )
-    return (
-        comp.join(sizes, "component")
-        .join(fraud, "component", "left")
-        .select(
-            F.col("node").alias("account_id"),
-            F.col("component").alias("component_id"),
-            F.col("component_size").cast("bigint"),
-            F.coalesce(F.col("component_fraud_rows"), F.lit(0)).cast("bigint").alias("component_fraud_rows"),
-        )
+    fraud = comp.join(fraud_by_sender, "node").groupBy("component").agg(F.sum("_f").alias("component_fraud_rows"))
+    totals = checkpoint(sizes.join(fraud, "component", "left").withColumn("members", F.col("component_size")))
+    return join_with_unique(comp, totals, "component", "members", comp.count()).select(
+        F.col("node").alias("account_id"),
+        F.col("component").alias("component_id"),
+        F.col("component_size").cast("bigint"),
+        F.coalesce(F.col("component_fraud_rows"), F.lit(0)).cast("bigint").alias("component_fraud_rows"),
     )
 
 
