@@ -95,3 +95,11 @@ def test_classifier_ranks_held_out_fraud(canonical):
     neg = len(scored) - pos
     auc = (ranks[scored.is_fraud].sum() - pos * (pos + 1) / 2) / (pos * neg)
     assert auc >= 0.9
+
+
+def test_training_rows_are_dealt_into_small_partitions(spark, monkeypatch):
+    monkeypatch.setattr(model, "ROWS_PER_PARTITION", 500)
+    rows = spark.range(5000).withColumnRenamed("id", "source_row_id").coalesce(1)
+    sizes = model.in_small_partitions(rows).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in sizes) == 5000
+    assert max(r["count"] for r in sizes) < 1000
