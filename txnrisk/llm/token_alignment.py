@@ -32,7 +32,7 @@ PIECE_ENDS = 1 << 18
 MAX_REMEMBERED = 400_000
 # A block is a row of many MB, and a row group is read into memory at once.  Parquet is therefore told to look at
 # the size after every row, not only after 100, and to end the row group at about each.
-BLOCK_TABLE_OPTIONS = {"parquet.page.size.row.check.min": 1, "parquet.block.size": 1 << 20}
+BLOCK_TABLE_OPTIONS = {"parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1, "parquet.block.size": 1 << 20}
 _SEPARATORS = ",|;"
 
 # Byte-level vocabularies write visible Latin-1 characters as they are, and the other bytes, in order, from U+0100.
