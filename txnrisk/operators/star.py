@@ -1,9 +1,10 @@
 """Star schema: account and type dimensions with dense surrogate keys, and the fact table.
 
-Dense keys in source order are numbered without a global single-task window: the order column
-is cut into fixed-width blocks, rows are numbered inside each block in parallel, and each block
-adds the running total of the sizes of the blocks before it.  The block-offset table has at
-most ``MAX_BLOCKS`` rows, which is the proven bound that lets it be broadcast.
+Dense keys in source order are numbered without a global single-task window.  The values of the order
+column are gathered as sets of bits, 256 neighbouring values a row, with the number of values before each
+set.  These sets are broadcast, and every row counts the bits below its own where it lies, so that no
+row is moved.  Values too scattered for that are cut into fixed-width blocks instead: rows are numbered
+inside each block, and each block adds the sizes of the blocks before it.
 """
 
 from __future__ import annotations
@@ -14,22 +15,60 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions import account_type
-from txnrisk.runtime import broadcast_if_small, checkpoint
+from txnrisk.runtime import BROADCAST_MAX_ROWS, COMPACT, broadcast_if_small, checkpoint
 from txnrisk.schema import TRANSACTION_TYPES
 
 MAX_BLOCKS = 1 << 20
 MIN_BLOCK_WIDTH = 1 << 16
+WORDS_PER_SET = 4
+
+
+def _value_sets(df: DataFrame, order_col: str) -> DataFrame:
+    """The values of ``order_col`` as bits: one row for 256 neighbouring values, with the number of its rows."""
+    value = F.col(order_col).cast("long")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), value.bitwiseAND(63).cast("int"))
+    word = F.shiftright(value, 6).bitwiseAND(WORDS_PER_SET - 1)
+    words = [F.coalesce(F.bit_or(F.when(word == k, bit)), F.lit(0).cast("long")).alias(f"_word{k}") for k in range(WORDS_PER_SET)]
+    return df.filter(value.isNotNull()).groupBy(F.shiftright(value, 8).alias("_set")).agg(F.count(F.lit(1)).alias("_rows"), *words)
+
+
+def _number_in_place(df: DataFrame, order_col: str, key_name: str, start: int) -> DataFrame | None:
+    """``dense_number`` without moving a row; None if there are too many sets, or a value twice."""
+    sets = checkpoint(_value_sets(df, order_col), COMPACT)
+    words = [F.col(f"_word{k}") for k in range(WORDS_PER_SET)]
+    repeated = F.col("_rows") != sum((F.bit_count(w) for w in words), F.lit(0))
+    found, twice = sets.agg(F.count(F.lit(1)), F.count_if(repeated)).first()
+    if found > BROADCAST_MAX_ROWS or twice:
+        return None
+    # At most BROADCAST_MAX_ROWS rows: the running total is cheap on one task.
+    earlier = Window.orderBy("_set").rowsBetween(Window.unboundedPreceding, -1)
+    sets = sets.withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0))).drop("_rows")
+    value = F.col(order_col).cast("long")
+    own = F.shiftright(value, 6).bitwiseAND(WORDS_PER_SET - 1)
+    lower = F.bitwise_not(F.call_function("shiftleft", F.lit(-1).cast("long"), value.bitwiseAND(63).cast("int")))
+    below = [
+        F.when(own > k, F.bit_count(w)).when(own == k, F.bit_count(w.bitwiseAND(lower))).otherwise(0) for k, w in enumerate(words)
+    ]
+    return (
+        df.withColumn("_set", F.shiftright(value, 8))
+        .join(F.broadcast(sets), "_set")
+        .withColumn(key_name, (F.col("_before") + sum(below, F.lit(start))).cast("long"))
+        .select(*df.columns, key_name)
+    )
 
 
 def dense_number(df: DataFrame, order_col: str, key_name: str, start: int = 1, materialize: bool = True) -> DataFrame:
     """Add ``key_name`` numbering rows ``start``, ``start + 1``, ... by a unique ``order_col``.
 
-    The result does not depend on partitioning.  The input is read three times (range, block
-    sizes, numbering), so by default it is first checkpointed to the shared folder; pass
-    ``materialize=False`` for an input that is already a stored table.
+    The result does not depend on partitioning.  The input is read several times, so by default it is
+    first checkpointed to the shared folder; pass ``materialize=False`` for an input that is already a
+    stored table.
     """
     if materialize:
-        df = checkpoint(df)
+        df = checkpoint(df, COMPACT)
+    numbered = _number_in_place(df, order_col, key_name, start)
+    if numbered is not None:
+        return numbered
     lo, hi = df.agg(F.min(order_col), F.max(order_col)).first()
     if lo is None:
         return df.withColumn(key_name, F.lit(None).cast("long"))
