@@ -52,3 +52,8 @@ def test_repeated_values_get_keys_of_their_own(spark):
     stored = checkpoint(spark.createDataFrame([(i // 2,) for i in range(100)], "id long"))
     numbered = star.dense_number(stored, "id", "key", materialize=False).orderBy("key").collect()
     assert [(r.id, r.key) for r in numbered] == [(i // 2, i + 1) for i in range(100)]
+
+
+def test_profiles_are_sorted_without_another_shuffle(spark):
+    profiles = spark.range(1000).selectExpr("concat('C', id) AS account_id", "id AS total_transactions")
+    assert "rangepartitioning" not in _plan(refresh.by_account(profiles))

@@ -18,7 +18,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from txnrisk.operators import overview, receivers, segments
 from txnrisk.plans import star_store, warehouse
-from txnrisk.runtime import discard
+from txnrisk.runtime import COMPACT, discard
 
 logger = logging.getLogger(__name__)
 
@@ -52,9 +52,12 @@ def velocity_from_fact(fact: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def by_account(profiles: DataFrame) -> DataFrame:
-    """Range-partitioned and sorted by account ID, so that a look-up reads only the files and row groups
-    whose range of IDs covers it."""
-    return profiles.repartitionByRange("account_id").sortWithinPartitions("account_id")
+    """Each written file sorted by account ID, so that a look-up has one small row group a file to consider,
+    and reads it only if its Bloom filter may hold the ID.
+
+    Files that share no range of IDs would need the profiles computed twice and shuffled once more.
+    """
+    return profiles.sortWithinPartitions("account_id")
 
 
 def compute_aggregate(spark: SparkSession, star_root: str, name: str) -> DataFrame:
@@ -102,7 +105,7 @@ def publish_version(df: DataFrame, table_dir: str, version: int) -> str:
     file.
     """
     path = f"{table_dir}/v={version:04d}"
-    writer = df.write.mode("errorifexists")
+    writer = df.write.mode("errorifexists").options(**COMPACT)
     if "account_id" in df.columns:
         writer = writer.options(**ACCOUNT_TABLE_OPTIONS)
     writer.parquet(path)
