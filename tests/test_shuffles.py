@@ -54,6 +54,14 @@ def test_repeated_values_get_keys_of_their_own(spark):
     assert [(r.id, r.key) for r in numbered] == [(i // 2, i + 1) for i in range(100)]
 
 
+def test_fact_rows_are_shuffled_without_type_names(spark, rows, no_broadcast):
+    accounts = checkpoint(star.build_account_dimension(rows))
+    fact = star.build_fact_transactions(star.assign_transaction_keys(rows), accounts, star.seed_transaction_types(spark))
+    moved = _shuffled(fact, "orig_account_id")
+    assert moved and not any("type_name" in columns for columns in moved)
+    assert fact.count() == 600
+
+
 def test_profiles_are_sorted_without_another_shuffle(spark):
     profiles = spark.range(1000).selectExpr("concat('C', id) AS account_id", "id AS total_transactions")
     assert "rangepartitioning" not in _plan(refresh.by_account(profiles))

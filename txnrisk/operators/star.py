@@ -162,10 +162,12 @@ def build_fact_transactions(keyed_rows: DataFrame, accounts: DataFrame, types: D
     orig = accounts.select(F.col("account_id").alias("orig_account_id"), F.col("account_key").alias("orig_account_key"))
     dest = accounts.select(F.col("account_id").alias("dest_account_id"), F.col("account_key").alias("dest_account_key"))
     type_keys = broadcast_if_small(types.select("type_name", "transaction_type_key"), 10_000)
+    # The type comes first, so that the shuffles for the accounts carry its key instead of its name.
     joined = (
-        keyed_rows.join(orig, "orig_account_id", "left")
+        keyed_rows.join(type_keys, "type_name", "left")
+        .drop("type_name", "source_row_id")
+        .join(orig, "orig_account_id", "left")
         .join(dest, "dest_account_id", "left")
-        .join(type_keys, "type_name", "left")
     )
     return joined.select(
         F.col("transaction_key").cast("long"),
