@@ -65,3 +65,9 @@ def test_fact_rows_are_shuffled_without_type_names(spark, rows, no_broadcast):
 def test_profiles_are_sorted_without_another_shuffle(spark):
     profiles = spark.range(1000).selectExpr("concat('C', id) AS account_id", "id AS total_transactions")
     assert "rangepartitioning" not in _plan(refresh.by_account(profiles))
+
+
+def test_facts_are_stored_compactly(spark, tmp_path):
+    path = star_store.write_part(spark.createDataFrame([], FACT_SCHEMA), str(tmp_path), "fact_transactions", "a")
+    files = spark.read.parquet(path).inputFiles()
+    assert files and all(".zstd." in file for file in files)

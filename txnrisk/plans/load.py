@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.operators import quality, sampling, star, validation
 from txnrisk.plans import feed_load, star_store
-from txnrisk.runtime import broadcast_if_small, checkpoint, discard
+from txnrisk.runtime import COMPACT, broadcast_if_small, checkpoint, discard
 from txnrisk.schema import DEFAULT_SAMPLE_RATE, DIM_ACCOUNT_SCHEMA, FACT_SCHEMA, TRANSACTION_TYPES
 from txnrisk.sources import feed
 
@@ -31,7 +31,7 @@ class LoadVerificationFailed(RuntimeError):
 
 def _stage(df: DataFrame, root: str, load_id: str, name: str) -> DataFrame:
     path = f"{root}/_staging/load={load_id}/{name}"
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").options(**COMPACT).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from txnrisk.plans import warehouse
+from txnrisk.runtime import COMPACT
 from txnrisk.schema import DIM_ACCOUNT_SCHEMA, DIM_TRANSACTION_TYPE_SCHEMA, FACT_SCHEMA
 
 LOAD_RECORD_SCHEMA = StructType(
@@ -128,8 +129,13 @@ def without_loaded_rows(rows: DataFrame, root: str) -> DataFrame:
 
 
 def write_part(df: DataFrame, root: str, table: str, load_id: str) -> str:
+    """Write one part of a load.
+
+    Only the fact is compressed more than by default: Spark judges by a file's size what to broadcast, and
+    accounts take many times more memory than their file.
+    """
     path = f"{root}/{table}/load={load_id}"
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").options(**(COMPACT if table == "fact_transactions" else {})).parquet(path)
     return path
 
 
