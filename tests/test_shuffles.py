@@ -71,3 +71,17 @@ def test_facts_are_stored_compactly(spark, tmp_path):
     path = star_store.write_part(spark.createDataFrame([], FACT_SCHEMA), str(tmp_path), "fact_transactions", "a")
     files = spark.read.parquet(path).inputFiles()
     assert files and all(".zstd." in file for file in files)
+
+
+def test_features_are_joined_without_balances(rows, no_broadcast):
+    features = patterns.fraud_feature_table(rows, 3)
+    moved = [columns for key in ("orig_account_id", "dest_account_id") for columns in _shuffled(features, key)]
+    assert any("drains_sender" in columns for columns in moved)
+    values = rows.collect()
+    for got in features.filter(F.col("source_row_id") % 37 == 0).collect():
+        row = values[[r.source_row_id for r in values].index(got.source_row_id)]
+        window = [r for r in values if row.step - 3 <= r.step < row.step]
+        sent = [r.amount for r in window if r.orig_account_id == row.orig_account_id]
+        received = [r.amount for r in window if r.dest_account_id == row.orig_account_id]
+        inbound = [r.amount for r in window if r.dest_account_id == row.dest_account_id]
+        assert got[1:7] == (len(sent), sum(sent), len(received), sum(received), len(inbound), sum(inbound))

@@ -251,23 +251,30 @@ def fraud_feature_table(canonical: DataFrame, window_steps: int = 24) -> DataFra
     if window_steps < 1:
         raise ValueError("window_steps must be at least 1")
     zero = F.lit(Decimal("0.00")).cast("decimal(18,2)")
-    one, none = F.lit(1), F.lit(0)
-    sent = [one.alias("sent"), F.col("amount").alias("sent_amount"), none.alias("received"), zero.alias("received_amount")]
-    received = [none.alias("sent"), zero.alias("sent_amount"), one.alias("received"), F.col("amount").alias("received_amount")]
     sides = canonical.select(
         "step",
+        "amount",
         F.inline(
             F.array(
-                F.struct(F.col("orig_account_id").alias("account_id"), *sent),
-                F.struct(F.col("dest_account_id").alias("account_id"), *received),
+                F.struct(F.col("orig_account_id").alias("account_id"), F.lit(True).alias("sends")),
+                F.struct(F.col("dest_account_id").alias("account_id"), F.lit(False).alias("sends")),
             )
         ),
     )
-    sums = ["sent", "sent_amount", "received", "received_amount"]
-    per_step = sides.groupBy("account_id", "step").agg(*(F.sum(c).alias(c) for c in sums))
+    per_step = sides.groupBy("account_id", "step", "sends").agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount"))
     before = Window.partitionBy("account_id").orderBy("step").rangeBetween(-window_steps, -1)
+    sends = F.col("sends")
+    sums = {
+        "sent": F.when(sends, F.col("n")),
+        "sent_amount": F.when(sends, F.col("amount")),
+        "received": F.when(~sends, F.col("n")),
+        "received_amount": F.when(~sends, F.col("amount")),
+    }
+    # An hour in which an account sends and receives has two rows with the same history.
     history = checkpoint(
-        per_step.select("account_id", "step", *(F.sum(c).over(before).alias(c) for c in sums)).filter("sent is not null")
+        per_step.select("account_id", "step", *(F.sum(c).over(before).alias(name) for name, c in sums.items()))
+        .filter("sent is not null or received is not null")
+        .dropDuplicates(["account_id", "step"])
     )
     first_steps = checkpoint(
         canonical.groupBy("orig_account_id", "dest_account_id")
@@ -285,9 +292,18 @@ def fraud_feature_table(canonical: DataFrame, window_steps: int = 24) -> DataFra
     def amount(name: str) -> Column:
         return F.coalesce(name, zero).cast("decimal(28,2)").alias(name)
 
+    # Only what the result needs goes through the shuffles, and the wider history is joined last.
+    rows = canonical.select(
+        "source_row_id",
+        "step",
+        "orig_account_id",
+        "dest_account_id",
+        ((F.col("old_balance_orig") > 0) & (F.col("new_balance_orig") == 0)).alias("drains_sender"),
+        "is_fraud",
+    )
     return (
-        canonical.join(of("sender", "orig_account_id", sums), ["orig_account_id", "step"], "left")
-        .join(of("receiver", "dest_account_id", sums[2:]), ["dest_account_id", "step"], "left")
+        rows.join(of("receiver", "dest_account_id", ["received", "received_amount"]), ["dest_account_id", "step"], "left")
+        .join(of("sender", "orig_account_id", list(sums)), ["orig_account_id", "step"], "left")
         .join(first_steps, ["orig_account_id", "dest_account_id"], "left")
         .select(
             "source_row_id",
@@ -298,7 +314,7 @@ def fraud_feature_table(canonical: DataFrame, window_steps: int = 24) -> DataFra
             count("receiver_received").alias("receiver_received_rows"),
             amount("receiver_received_amount"),
             (F.col("_first").isNull() | (F.col("_first") == F.col("step"))).alias("first_contact"),
-            ((F.col("old_balance_orig") > 0) & (F.col("new_balance_orig") == 0)).alias("drains_sender"),
+            "drains_sender",
             "is_fraud",
         )
     )
