@@ -29,19 +29,20 @@ def _value_sets(df: DataFrame, order_col: str) -> DataFrame:
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), value.bitwiseAND(63).cast("int"))
     word = F.shiftright(value, 6).bitwiseAND(WORDS_PER_SET - 1)
     words = [F.coalesce(F.bit_or(F.when(word == k, bit)), F.lit(0).cast("long")).alias(f"_word{k}") for k in range(WORDS_PER_SET)]
-    return df.filter(value.isNotNull()).groupBy(F.shiftright(value, 8).alias("_set")).agg(F.count(F.lit(1)).alias("_rows"), *words)
+    blocks = df.filter(value.isNotNull()).withColumn("_blk", F.shiftright(value, 8))
+    return blocks.groupBy("_blk").agg(F.count(F.lit(1)).alias("_rows"), *words)
 
 
 def _number_in_place(df: DataFrame, order_col: str, key_name: str, start: int) -> DataFrame | None:
     """``dense_number`` without moving a row; None if there are too many sets, or a value twice."""
-    sets = checkpoint(_value_sets(df, order_col), COMPACT)
+    sets = _value_sets(df, order_col)
     words = [F.col(f"_word{k}") for k in range(WORDS_PER_SET)]
     repeated = F.col("_rows") != sum((F.bit_count(w) for w in words), F.lit(0))
     found, twice = sets.agg(F.count(F.lit(1)), F.count_if(repeated)).first()
     if found > BROADCAST_MAX_ROWS or twice:
         return None
     # At most BROADCAST_MAX_ROWS rows: the running total is cheap on one task.
-    earlier = Window.orderBy("_set").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     sets = sets.withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0))).drop("_rows")
     value = F.col(order_col).cast("long")
     own = F.shiftright(value, 6).bitwiseAND(WORDS_PER_SET - 1)
@@ -50,8 +51,8 @@ def _number_in_place(df: DataFrame, order_col: str, key_name: str, start: int) -
         F.when(own > k, F.bit_count(w)).when(own == k, F.bit_count(w.bitwiseAND(lower))).otherwise(0) for k, w in enumerate(words)
     ]
     return (
-        df.withColumn("_set", F.shiftright(value, 8))
-        .join(F.broadcast(sets), "_set")
+        df.withColumn("_blk", F.shiftright(value, 8))
+        .join(F.broadcast(sets), "_blk")
         .withColumn(key_name, (F.col("_before") + sum(below, F.lit(start))).cast("long"))
         .select(*df.columns, key_name)
     )
