@@ -2,11 +2,13 @@
 
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from txnrisk.operators import patterns, star
-from txnrisk.plans import refresh, star_store
+from txnrisk.functions import round_ratio
+from txnrisk.operators import patterns, quality, star
+from txnrisk.plans import load, refresh, star_store
 from txnrisk.runtime import checkpoint
 from txnrisk.schema import CANONICAL_SCHEMA, FACT_SCHEMA
 
@@ -85,3 +87,31 @@ def test_features_are_joined_without_balances(rows, no_broadcast):
         received = [r.amount for r in window if r.dest_account_id == row.orig_account_id]
         inbound = [r.amount for r in window if r.dest_account_id == row.dest_account_id]
         assert got[1:7] == (len(sent), sum(sent), len(received), sum(received), len(inbound), sum(inbound))
+
+
+def test_all_tasks_can_read_the_staged_rows_of_one_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setitem(load.STAGED_ROWS_OPTIONS, "parquet.block.size", 64 << 10)  # as many groups as a large load has
+    staged = load._stage(spark.range(200_000).selectExpr("hash(id) AS h").coalesce(1), str(tmp_path), "a", "kept")
+    (file,) = staged.inputFiles()
+    assert pq.ParquetFile(file.removeprefix("file://")).num_row_groups > 4
+
+
+def test_unresolved_keys_are_counted_by_side(spark):
+    keys = "orig_account_key long, dest_account_key long, transaction_type_key smallint"
+    fact = spark.createDataFrame([(1, 2, 1), (9, 2, 1), (9, 9, 7), (2, None, 1)], keys)
+    accounts = spark.createDataFrame([(1,), (2,)], "account_key long")
+    types = spark.createDataFrame([(1,)], "transaction_type_key smallint")
+    found = quality.unresolved_fact_rows(fact, accounts, types)
+    assert found == {"orig_account_key": 2, "dest_account_key": 2, "transaction_type_key": 1}
+    assert not any(quality.unresolved_fact_rows(fact.limit(0), accounts, types).values())
+
+
+def test_ratios_by_longs_equal_those_by_decimals(spark):
+    # Halves, negative amounts, and amounts and counts on both sides of what a long can hold.
+    amounts = ["0.01", "-0.01", "0.03", "12345.67", "9999999999999999.99", "-9999999999999999.99", "10000000000000000.00", None]
+    counts = [1, 2, 3, 7, 10**12, 10**18 - 1, 10**18, None]
+    rows = spark.createDataFrame([(a and Decimal(a), n) for a in amounts for n in counts], "a decimal(28,2), n long")
+    by_decimals, by_longs = (round_ratio(F.col("a"), F.col("n"), 2, precision=28, places=p) for p in (None, 2))
+    assert rows.filter(~by_decimals.eqNullSafe(by_longs)).count() == 0
+    averages = rows.select(by_longs.alias("avg")).limit(2).collect()
+    assert [r.avg for r in averages] == [Decimal("0.01"), Decimal("0.01")]  # 0.01 / 2 is half a cent

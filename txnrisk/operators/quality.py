@@ -168,13 +168,17 @@ def orphan_fact_rows(fact: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def unresolved_fact_rows(fact: DataFrame, accounts: DataFrame, types: DataFrame) -> dict[str, int]:
-    """Fact rows whose sender, receiver or type key has no dimension row, by key column."""
-    references = [
-        ("orig_account_key", accounts, "account_key"),
-        ("dest_account_key", accounts, "account_key"),
-        ("transaction_type_key", types, "transaction_type_key"),
-    ]
-    return {fk: _missing_refs(fact, fk, dim, pk).first()[0] for fk, dim, pk in references}
+    """Fact rows whose sender, receiver or type key has no dimension row, by key column.
+
+    Senders and receivers are looked up together, so that the accounts are read and sorted once.
+    """
+    sides = ["orig_account_key", "dest_account_key"]
+    uses = fact.select(F.posexplode(F.array(*sides)).alias("side", "account_key")).groupBy("account_key")
+    counted = uses.agg(*(F.count_if(F.col("side") == i).alias(side) for i, side in enumerate(sides)))
+    missing = counted.join(accounts.select("account_key"), "account_key", "left_anti")
+    found = missing.agg(*(F.coalesce(F.sum(side), F.lit(0)).alias(side) for side in sides)).first().asDict()
+    type_key = "transaction_type_key"
+    return found | {type_key: _missing_refs(fact, type_key, types, type_key).first()[0]}
 
 
 def verify_load(fact: DataFrame, accounts: DataFrame, types: DataFrame, expected_min_rows: int = 0) -> DataFrame:

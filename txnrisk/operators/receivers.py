@@ -104,10 +104,10 @@ def finish_profiles(sums: DataFrame, accounts: DataFrame) -> DataFrame:
         "fraud_transactions",
         "distinct_counterparties",
         F.col("total_amount_sent").cast("decimal(28,2)").alias("total_amount_sent"),
-        round_ratio(F.col("total_amount_sent"), n, 2).alias("avg_amount_sent"),
+        round_ratio(F.col("total_amount_sent"), n, 2, places=2).alias("avg_amount_sent"),
         "max_amount_sent",
         F.col("first_step").cast("int").alias("first_step"),
         F.col("last_step").cast("int").alias("last_step"),
         span.alias("active_step_span"),
-        round_ratio(n, F.greatest(span, F.lit(1)), 4).alias("avg_transactions_per_step"),
+        round_ratio(n, F.greatest(span, F.lit(1)), 4, places=0).alias("avg_transactions_per_step"),
     )

@@ -29,9 +29,13 @@ class LoadVerificationFailed(RuntimeError):
     """The written star has orphan keys or a wrong type count."""
 
 
+# A load often lies in few files of the feed, so few tasks write its rows.  Small row groups let all tasks read them.
+STAGED_ROWS_OPTIONS = {**COMPACT, "parquet.block.size": 16 << 20}
+
+
 def _stage(df: DataFrame, root: str, load_id: str, name: str) -> DataFrame:
     path = f"{root}/_staging/load={load_id}/{name}"
-    df.write.mode("errorifexists").options(**COMPACT).parquet(path)
+    df.write.mode("errorifexists").options(**STAGED_ROWS_OPTIONS).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
